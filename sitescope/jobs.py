@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 
 from sitescope.ml import evaluation
 from sitescope.ml.models import PROB_COLUMNS, BoostedSuccessModel, ForestSuccessModel
+from sitescope.operators.merge import upsert_newest
 from sitescope.operators.ranking import top_k_per_group
 from sitescope.operators.sampling import TEST, TRAIN, with_holdout
 from sitescope.plans import features as feats
-from sitescope.plans import scoring, views
+from sitescope.plans import profiling, quality, scoring, views
+from sitescope.sources.feeds import FEEDS, feed_path
+from sitescope.streaming import feeds as streams
 from sitescope.plans import warehouse as wh_plans
 from sitescope.sources.store import Warehouse
 
@@ -543,3 +546,195 @@ def site_scoring_run(spark: SparkSession, raw_dir: str) -> DataFrame:
     build_property_fact(spark, raw_dir)
     counts["property_fact"] = merge_rescored_fact(spark, raw_dir).count()
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
+
+
+# profiles ------------------------------------------------------------------
+def _labelled_view(wh: Warehouse) -> DataFrame:
+    return feats.with_success_label(_competitor_view(wh))
+
+
+def describe_competitor_measures(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, extremes and interpolated quartiles of
+    the competitor review measures."""
+    return profiling.describe(_competitor_view(open_warehouse(spark, raw_dir)))
+
+
+def approx_competitor_quartiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Approximate quartiles of the review measures per category."""
+    return profiling.approx_quartiles(_competitor_view(open_warehouse(spark, raw_dir)),
+                                      "category_name")
+
+
+def _age_as_zero(df: DataFrame) -> DataFrame:
+    return df.withColumn("business_age", F.coalesce(F.col("business_age"), F.lit(0.0)))
+
+
+def success_group_stats(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mean, sample deviation and median of review measures per success label."""
+    view = _age_as_zero(_labelled_view(open_warehouse(spark, raw_dir)))
+    return profiling.group_stats(view, "success_label")
+
+
+def review_correlations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pearson correlations of rating, sentiment, review count and age."""
+    view = _age_as_zero(_competitor_view(open_warehouse(spark, raw_dir)))
+    return profiling.correlation_matrix(view)
+
+
+def rating_histogram(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Competitor star ratings in 20 equal-width bins."""
+    return profiling.histogram(_competitor_view(open_warehouse(spark, raw_dir)), "rating", 20)
+
+
+def sentiment_density_curve(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Gaussian kernel density of aggregate sentiment at 200 points."""
+    return profiling.density_curve(_competitor_view(open_warehouse(spark, raw_dir)),
+                                   "aggregate_sentiment", 200)
+
+
+def suitability_heatmap(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Properties and summed business score per 0.01-degree grid cell."""
+    scores = _scores(spark, raw_dir).where(F.col("business_score").isNotNull())
+    return profiling.grid_cells(scores.select("latitude", "longitude", "business_score"),
+                                "business_score", 0.01)
+
+
+def suitability_map_centre(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mean location of the properties whose business score is defined."""
+    pf = open_warehouse(spark, raw_dir).table("property_features")
+    scored = pf.where((F.col("price_per_sqft") > 0) & (F.col("competitor_count") > 0)
+                      & F.col("total_aadt").isNotNull() & F.col("foot_traffic_proxy").isNotNull())
+    return profiling.map_centre(scored)
+
+
+def score_vs_competition_bins(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Business score against scaled competitor density, 20 × 20 bins, with
+    mean category fit per bin."""
+    return profiling.binned_2d(_scores(spark, raw_dir), "competitor_density_scaled",
+                               "business_score", "category_fit_score", 20)
+
+
+def competitors_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Competitors, properties, ratings and successful share per category."""
+    return profiling.competitors_by_category(_labelled_view(open_warehouse(spark, raw_dir)))
+
+
+def tract_market_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per tract: properties, prices, nearby competitors, income and density."""
+    wh = open_warehouse(spark, raw_dir)
+    return profiling.tract_market_summary(wh.table("dim_properties"),
+                                          wh.table("dim_demographics"), wh.table("competitors"))
+
+
+# feed quality --------------------------------------------------------------
+def validate_listings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Check raw listings; write passing rows to listings_clean and failing
+    rows with their reasons to listings_quarantine; return the quarantine
+    summary per (property_id, listed_at)."""
+    wh = open_warehouse(spark, raw_dir)
+    valid, failing = quality.split_valid(wh.feed("listings"), quality.listing_rules())
+    wh.write("listings_clean", valid)
+    stored = wh.write("listings_quarantine", failing)
+    return quality.quarantine_summary(stored, ["property_id", "listed_at"])
+
+
+def validate_competitor_places(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Check raw competitor scrapes; write passing rows to
+    competitor_places_clean and failing rows with reasons to
+    competitor_places_quarantine; return the quarantine summary."""
+    wh = open_warehouse(spark, raw_dir)
+    valid, failing = quality.split_valid(wh.feed("competitor_places"),
+                                         quality.competitor_place_rules())
+    wh.write("competitor_places_clean", valid)
+    stored = wh.write("competitor_places_quarantine", failing)
+    return quality.quarantine_summary(stored, ["competitor_id", "scraped_at"])
+
+
+def taxonomy_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Place types missing from the taxonomy, with place counts and shares."""
+    wh = open_warehouse(spark, raw_dir)
+    return quality.taxonomy_coverage(wh.feed("competitor_places"), wh.feed("place_type_taxonomy"))
+
+
+def tract_area_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows per tract in demographics and competitor scrapes, and whether a
+    usable land area exists for it."""
+    wh = open_warehouse(spark, raw_dir)
+    return quality.tract_area_coverage(wh.feed("tract_demographics"), wh.feed("competitor_places"),
+                                       wh.feed("tract_areas"))
+
+
+def null_counts_per_feed(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows and nulls of every column of every raw feed (NaN is not null)."""
+    wh = open_warehouse(spark, raw_dir)
+    out = None
+    for name in FEEDS:
+        part = quality.null_counts(wh.feed(name, keep_nan=True), name)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+# incremental loads ---------------------------------------------------------
+MID_YEAR = datetime(2024, 7, 1)
+UPSERT_PROPERTY_COLUMNS = ("property_id", "price", "square_foot", "price_per_sqft", "category_id",
+                           "size_category", "listed_at")
+UPSERT_COMPETITOR_COLUMNS = ("competitor_id", "property_id", "rating", "user_ratings_total",
+                             "weighted_rating", "aggregate_sentiment", "census_tract", "scraped_at")
+
+
+def _load_then_merge(wh: Warehouse, table: str, first: DataFrame, second: DataFrame, key: str,
+                     ts: str) -> DataFrame:
+    """Load ``first`` into ``table``, then merge ``second`` into it by ``key``
+    (newest ``ts`` wins) and replace the table with the result."""
+    loaded = wh.write(table, upsert_newest(first.limit(0), first, key, ts))
+    merged = wh.write(f"{table}_merge", upsert_newest(loaded, second, key, ts))
+    return wh.write(table, merged)
+
+
+def upsert_properties(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Load listings seen before mid-year, then merge the later ones by
+    property id so the newest listing wins."""
+    wh = open_warehouse(spark, raw_dir)
+    listings = wh.feed("listings")
+    cleaned = wh_plans.clean_listings(listings, wh.table("categories")).select(*UPSERT_PROPERTY_COLUMNS)
+    early = F.col("listed_at") < F.lit(MID_YEAR)
+    return _load_then_merge(wh, "property_upserts", cleaned.where(early), cleaned.where(~early),
+                            "property_id", "listed_at")
+
+
+def upsert_competitors(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Load competitor scrapes from before mid-year, then merge the later
+    re-scrapes by competitor id so the newest scrape wins."""
+    wh = open_warehouse(spark, raw_dir)
+    rows = wh_plans.derive_competitor_rows(wh.feed("competitor_places"), wh.feed("tract_areas"),
+                                           wh.table("business_types")).select(*UPSERT_COMPETITOR_COLUMNS)
+    early = F.col("scraped_at") < F.lit(MID_YEAR)
+    return _load_then_merge(wh, "competitor_upserts", rows.where(early), rows.where(~early),
+                            "competitor_id", "scraped_at")
+
+
+# streams -------------------------------------------------------------------
+def competitor_stream_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Read competitor scrapes as a stream and keep the per-property rollup
+    table current; runs until the available input is consumed and returns
+    the rollup. Progress and state are checkpointed, so a rerun resumes."""
+    wh = open_warehouse(spark, raw_dir)
+    output = wh.path("competitor_rollup_stream")
+    query = streams.start_competitor_rollup(
+        spark, feed_path(raw_dir, "competitor_places"), output,
+        f"{wh.root}/streams/competitor_rollup")
+    query.awaitTermination()
+    return spark.read.parquet(output)
+
+
+def listing_stream_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Read listings as a stream: quarantine invalid rows, upsert valid rows
+    into current_listings (newest wins); returns the current listings."""
+    wh = open_warehouse(spark, raw_dir)
+    current = wh.path("current_listings")
+    queries = streams.start_listing_ingest(
+        spark, feed_path(raw_dir, "listings"), current, wh.path("listings_stream_quarantine"),
+        f"{wh.root}/streams/listing_ingest")
+    for q in queries:
+        q.awaitTermination()
+    return spark.read.parquet(current)
