@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitescope.ml import evaluation
-from sitescope.ml.models import PROB_COLUMNS, BoostedSuccessModel, ForestSuccessModel
+from sitescope.ml.models import PROB_COLUMNS, BoostedSuccessModel, ForestSuccessModel, tune_forest
+from sitescope.operators.smote import smote
 from sitescope.operators.merge import upsert_newest
 from sitescope.operators.ranking import top_k_per_group
 from sitescope.operators.sampling import TEST, TRAIN, with_holdout
@@ -293,12 +294,85 @@ def fit_gradient_boosting(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _test_predictions(wh, success_model(wh))
 
 
+def _forest(wh: Warehouse, name: str, features: tuple[str, ...], refit: bool = False) -> ForestSuccessModel:
+    """A 100-tree forest on ``features`` fitted on the training side, saved
+    under ``name`` and reused while the warehouse is current."""
+    if not refit and _model_ready(wh, name):
+        return ForestSuccessModel.load(wh.spark, wh.model_path(name))
+    train = _labelled(wh).where(F.col("split") == TRAIN)
+    model = ForestSuccessModel.fit(train, features)
+    model.save(wh.spark, wh.model_path(name))
+    return model
+
+
 def fit_random_forest(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Held-out predictions of a 100-tree forest on the review-based features."""
     wh = open_warehouse(spark, raw_dir)
+    return _test_predictions(wh, _forest(wh, "forest_review10", feats.REVIEW10, refit=True))
+
+
+TUNED_FOREST = "forest_tuned_site7"
+
+
+def _tuned_forest(wh: Warehouse, refit: bool = False) -> ForestSuccessModel:
+    if not refit and _model_ready(wh, TUNED_FOREST) and wh.has("forest_tuning"):
+        return ForestSuccessModel.load(wh.spark, wh.model_path(TUNED_FOREST))
     train = _labelled(wh).where(F.col("split") == TRAIN)
-    model = ForestSuccessModel.fit(train, feats.REVIEW10)
-    return _test_predictions(wh, model)
+    rows, model = tune_forest(train, feats.SITE7)
+    wh.write("forest_tuning", wh.spark.createDataFrame(
+        rows, "num_trees int, max_depth int, min_leaf int, mean_accuracy double, is_best boolean"))
+    model.save(wh.spark, wh.model_path(TUNED_FOREST))
+    return model
+
+
+def tune_random_forest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Grid search of forest size, depth and leaf size by stratified
+    three-fold accuracy on the site features; the winner is refit and saved."""
+    wh = open_warehouse(spark, raw_dir)
+    _tuned_forest(wh, refit=True)
+    return wh.read("forest_tuning")
+
+
+SMOTE_FEATURES = ("weighted_rating", "aggregate_sentiment", "foot_traffic_proxy", "total_aadt")
+
+
+def smote_oversample(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Grow every smaller success class to the largest one with synthetic
+    points between same-class nearest neighbours (k = 5) over four features."""
+    wh = open_warehouse(spark, raw_dir)
+    view = feats.with_success_label(_competitor_view(wh))
+    complete = view.dropna(subset=list(SMOTE_FEATURES))
+    return smote(complete, "competitor_id", "success_label", SMOTE_FEATURES, k=5, seed=42)
+
+
+def compare_models(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Held-out accuracy of the study's forests and boosted models, each with
+    its own feature set, on the same test rows."""
+    wh = open_warehouse(spark, raw_dir)
+    labelled = _labelled(wh)
+    train = labelled.where(F.col("split") == TRAIN)
+    test_rows = labelled.where(F.col("split") == TEST).count()
+    smote_name = "boosting_smote_site9"
+    if _model_ready(wh, smote_name):
+        smote_model = BoostedSuccessModel.load(spark, wh.model_path(smote_name))
+    else:
+        grown = smote(train, "competitor_id", "success_label", feats.SITE9, k=5, seed=42)
+        smote_model = BoostedSuccessModel.fit(grown, feats.SITE9)
+        smote_model.save(spark, wh.model_path(smote_name))
+    models = [
+        ("forest_review10", "review10", _forest(wh, "forest_review10", feats.REVIEW10)),
+        ("forest_site7", "site7", _forest(wh, "forest_site7", feats.SITE7)),
+        ("forest_tuned_site7", "site7", _tuned_forest(wh)),
+        ("boosting_site9", "site9", success_model(wh)),
+        (smote_name, "site9", smote_model),
+    ]
+    rows = []
+    for name, feature_set, model in models:
+        acc = evaluation.accuracy_value(_test_predictions(wh, model), "success_label",
+                                        "predicted_label")
+        rows.append((name, feature_set, test_rows, acc))
+    return spark.createDataFrame(rows, "model string, feature_set string, test_rows bigint, "
+                                       "accuracy double")
 
 
 def competitor_predictions(spark: SparkSession, raw_dir: str) -> DataFrame:

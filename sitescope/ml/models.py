@@ -174,6 +174,18 @@ class ForestSuccessModel:
         model = forest_estimator(trees, depth, min_leaf, seed).fit(data)
         return cls(features, medians, model)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.model.write().overwrite().save(f"{path}/forest")
+        meta = json.dumps({"features": self.features, "medians": self.medians, "classes": CLASSES})
+        spark.createDataFrame([(meta,)], "metadata string").coalesce(1) \
+             .write.mode("overwrite").text(f"{path}/metadata")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ForestSuccessModel:
+        meta = json.loads(spark.read.text(f"{path}/metadata").first()[0])
+        return cls(meta["features"], meta["medians"],
+                   RandomForestClassificationModel.load(f"{path}/forest"))
+
     def predict(self, df: DataFrame, label_col: str = "predicted_label") -> DataFrame:
         out = self.model.transform(assemble(df, self.features, self.medians))
         probs = vector_to_array("probability")
@@ -191,3 +203,52 @@ def forest_estimator(trees: int, depth: int | None, min_leaf: int, seed: int) ->
                                   maxDepth=MAX_TREE_DEPTH if depth is None else depth,
                                   minInstancesPerNode=min_leaf, featureSubsetStrategy="sqrt",
                                   seed=seed, cacheNodeIds=True)
+
+
+# The forest grid: trees × depth (None = unlimited) × minimum rows per leaf,
+# listed so that earlier points win ties (fewer trees, smaller depth, smaller
+# leaf; unlimited depth counts as the largest).
+FOREST_GRID = [(t, d, leaf) for t in (100, 200, 300) for d in (10, 20, None) for leaf in (1, 2, 4)]
+
+
+def stratified_folds(df: DataFrame, label: str, key: str, folds: int = 3, seed: int = 42,
+                     col: str = "fold") -> DataFrame:
+    """Fold 0..folds−1 per row, balanced within each label: rows of a label
+    are ordered by a seeded hash of ``key`` and dealt round-robin."""
+    from sitescope.operators.ranking import with_group_row_number
+    from sitescope.operators.sampling import uniform
+
+    hashed = df.withColumn("_fh", uniform(F.col(key), seed, "folds"))
+    numbered = with_group_row_number(hashed, [label], [F.col("_fh"), F.col(key)], "_fpos")
+    return numbered.withColumn(col, ((F.col("_fpos") - 1) % folds).cast("int")).drop("_fh", "_fpos")
+
+
+def tune_forest(train: DataFrame, features: Sequence[str], label: str = "success_label",
+                key: str = "competitor_id", folds: int = 3, seed: int = 42,
+                grid: Sequence[tuple] = FOREST_GRID, parallelism: int = 4):
+    """Grid search by stratified k-fold accuracy; returns (rows, winner).
+
+    ``rows`` lists (trees, depth, min_leaf, mean_accuracy, is_best); the
+    winner is refit on all training rows.
+    """
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    from pyspark.ml.tuning import CrossValidator
+
+    medians = training_medians(train, features)
+    data = assemble(stratified_folds(train, label, key, folds, seed)
+                    .withColumn(LABEL_INDEX, label_index(F.col(label))), features, medians) \
+        .select(FEATURES, LABEL_INDEX, "fold").persist()
+    try:
+        est = forest_estimator(100, None, 1, seed)
+        maps = [{est.numTrees: t, est.maxDepth: MAX_TREE_DEPTH if d is None else d,
+                 est.minInstancesPerNode: leaf} for t, d, leaf in grid]
+        evaluator = MulticlassClassificationEvaluator(labelCol=LABEL_INDEX, metricName="accuracy")
+        cv = CrossValidator(estimator=est, estimatorParamMaps=maps, evaluator=evaluator,
+                            numFolds=folds, foldCol="fold", parallelism=parallelism, seed=seed)
+        fitted = cv.fit(data)
+    finally:
+        data.unpersist()
+    scores = list(fitted.avgMetrics)
+    best = max(range(len(grid)), key=lambda i: (scores[i], -i))
+    rows = [(t, d, leaf, float(scores[i]), i == best) for i, (t, d, leaf) in enumerate(grid)]
+    return rows, ForestSuccessModel(features, medians, fitted.bestModel)
