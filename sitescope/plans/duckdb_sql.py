@@ -414,3 +414,164 @@ def _null_counts_sql() -> str:
 
 
 NULL_COUNTS_PER_FEED_SQL = _null_counts_sql()
+
+
+def _scaled(x: str, stats: str) -> str:
+    return (f"CASE WHEN {stats}.hi_{x} = {stats}.lo_{x} THEN CASE WHEN {x} IS NOT NULL THEN 0.0 END "
+            f"ELSE ({x} - {stats}.lo_{x}) / ({stats}.hi_{x} - {stats}.lo_{x}) END")
+
+
+def _minmax(cols: tuple[str, ...], source: str) -> str:
+    return "SELECT " + ", ".join(f"min({c}) AS lo_{c}, max({c}) AS hi_{c}" for c in cols) + f" FROM {source}"
+
+
+_PF_SCALED = ("spending_adjusted", "median_household_income", "total_aadt", "population_density",
+              "spending_per_capita", "traffic_weighted_spending")
+
+PROPERTY_FEATURES_CTE = f"""
+pf_codes AS (
+  SELECT property_category, CAST(row_number() OVER (ORDER BY property_category) - 1 AS INTEGER) AS code
+  FROM (SELECT DISTINCT property_category FROM property_view WHERE property_category IS NOT NULL)),
+pf_raw AS (
+  SELECT v.property_id, v.latitude, v.longitude, v.price_per_sqft, v.property_category,
+         v.total_population, v.foot_traffic_proxy, coalesce(v.competitor_count, 0) AS competitor_count,
+         coalesce(v.avg_competitor_rating, 0) AS avg_competitor_rating,
+         coalesce(v.avg_competitor_sentiment, 0) AS avg_competitor_sentiment,
+         coalesce(v.avg_competitor_age, 0) AS avg_competitor_age, v.avg_competitor_weighted_rating,
+         CAST(CASE WHEN v.competitor_count > 0 THEN 1 ELSE 0 END AS INTEGER) AS has_competitors,
+         coalesce(s.spend, 0) AS spending_adjusted,
+         coalesce(s.spend / (v.total_population + 1.0), 0) AS spending_per_capita,
+         coalesce(s.spend * v.foot_traffic_proxy, 0) AS traffic_weighted_spending,
+         coalesce(c.code, (SELECT CAST(count(*) AS INTEGER) FROM pf_codes)) AS business_type_encoded,
+         v.median_household_income, v.total_aadt, v.population_density
+  FROM property_view v
+  JOIN (SELECT property_id, {PROPERTY_SPENDING_EXPR} AS spend FROM property_view) s USING (property_id)
+  LEFT JOIN pf_codes c ON c.property_category = v.property_category),
+pf_stats AS ({_minmax(_PF_SCALED, 'pf_raw')}),
+property_features AS (
+  SELECT property_id, latitude, longitude, price_per_sqft, property_category, total_population,
+         foot_traffic_proxy, competitor_count, avg_competitor_rating, avg_competitor_sentiment,
+         avg_competitor_age, avg_competitor_weighted_rating, has_competitors,
+         {', '.join(f'{_scaled(c, "pf_stats")} AS {c}' for c in _PF_SCALED[:1] + _PF_SCALED[4:])},
+         business_type_encoded,
+         {', '.join(f'{_scaled(c, "pf_stats")} AS {c}' for c in _PF_SCALED[1:4])}
+  FROM pf_raw, pf_stats)"""
+
+_FEATURES = [*_WAREHOUSE, ROLLUP_CTE, PROPERTY_VIEW_CTE, PROPERTY_FEATURES_CTE]
+
+DENSITY_CTE = """
+pf_area AS (
+  SELECT *, coalesce(CASE WHEN population_density <> 0 THEN total_population / population_density END, 0.0)
+           AS estimated_area FROM property_features),
+pf_density AS (
+  SELECT *, coalesce(CASE WHEN estimated_area <> 0 THEN competitor_count / estimated_area END, 0.0) * 1000.0
+           AS competitor_density FROM pf_area),
+density_stats AS (SELECT min(competitor_density) AS lo_competitor_density,
+                         max(competitor_density) AS hi_competitor_density,
+                         min(avg_competitor_sentiment) AS lo_avg_competitor_sentiment,
+                         max(avg_competitor_sentiment) AS hi_avg_competitor_sentiment FROM pf_density),
+saturation AS (
+  SELECT property_id,
+         """ + _scaled("competitor_density", "density_stats") + """ AS competitor_density_scaled,
+         """ + _scaled("avg_competitor_sentiment", "density_stats") + """ AS sentiment_scaled
+  FROM pf_density, density_stats)"""
+
+PROPERTY_FEATURES_SQL = _with(*_FEATURES) + "SELECT * FROM property_features"
+COMPETITOR_DENSITY_SQL = _with(*_FEATURES, DENSITY_CTE) + """
+SELECT property_id, estimated_area, competitor_density FROM pf_density"""
+MARKET_SATURATION_SQL = _with(*_FEATURES, DENSITY_CTE) + """
+SELECT property_id, competitor_density_scaled, sentiment_scaled,
+       10.0 * competitor_density_scaled * (1.0 - sentiment_scaled) AS market_saturation_index
+FROM saturation"""
+TRANSFORMED_TRAFFIC_SQL = _with(*_FEATURES) + """
+SELECT property_id, ln(1 + total_aadt) * foot_traffic_proxy AS transformed_traffic FROM property_features"""
+EXPECTED_FOOT_TRAFFIC_SQL = _with(*_FEATURES) + """,
+eft AS (SELECT property_id, 0.4 * foot_traffic_proxy + 0.3 * ln(1 + total_aadt) + 0.2 * population_density
+               + 0.1 * competitor_count AS raw FROM property_features),
+eft_stats AS (SELECT min(raw) AS lo, max(raw) AS hi FROM eft)
+SELECT property_id, raw AS raw_expected_foot_traffic,
+       CASE WHEN hi > lo THEN 1 + (raw - lo) / (hi - lo) * 99 END AS expected_foot_traffic_score
+FROM eft, eft_stats"""
+_NO_COMPETITOR = """
+nc AS (SELECT *, CASE WHEN price_per_sqft <> 0 THEN 1.0 / ln(1 + price_per_sqft) END AS cheap
+       FROM property_features WHERE competitor_count = 0)"""
+
+
+def _clip(x: str, lo: int, hi: int) -> str:
+    return f"CASE WHEN ({x}) < {lo} THEN {lo}.0 WHEN ({x}) > {hi} THEN {hi}.0 ELSE ({x}) END"
+
+
+RESCORE_CLIPPED_SQL = _with(*_FEATURES, _NO_COMPETITOR) + f"""
+SELECT property_id,
+  {_clip('100.0 * (0.4 * cheap + 0.3 * median_household_income + 0.3 * foot_traffic_proxy)', 1, 100)}
+    AS recalc_business_suitability_score,
+  {_clip('10.0 * (0.5 * median_household_income + 0.3 * foot_traffic_proxy + 0.2 * total_aadt)', 1, 10)}
+    AS recalc_longevity_score,
+  0.5 * spending_adjusted + 0.3 * foot_traffic_proxy + 0.2 * median_household_income AS raw_category_fit_score,
+  {_clip('0.5 * spending_adjusted + 0.3 * foot_traffic_proxy + 0.2 * median_household_income', 1, 10)}
+    AS recalc_category_fit_score,
+  10.0 * (0.5 * population_density + 0.5 * spending_adjusted) AS recalc_market_saturation_index
+FROM nc"""
+_RAW_RESCORE = """
+raw_rescore AS (SELECT property_id, property_category,
+  100.0 * (0.35 * cheap + 0.25 * median_household_income + 0.2 * foot_traffic_proxy + 0.2 * population_density)
+    AS raw_business_suitability_score,
+  10.0 * (0.4 * median_household_income + 0.3 * foot_traffic_proxy + 0.2 * total_aadt + 0.1 * population_density)
+    AS raw_longevity_score,
+  10.0 * (0.4 * spending_adjusted + 0.3 * foot_traffic_proxy + 0.2 * median_household_income
+          + 0.1 * population_density) AS raw_category_fit_score,
+  0.5 * population_density + 0.5 * spending_adjusted AS raw_market_saturation_index
+FROM nc)"""
+RESCORE_RAW_SQL = _with(*_FEATURES, _NO_COMPETITOR, _RAW_RESCORE) + """
+SELECT property_id, raw_business_suitability_score, raw_longevity_score, raw_category_fit_score,
+       raw_market_saturation_index FROM raw_rescore"""
+NO_COMPETITOR_SHORTLIST_SQL = _with(*_FEATURES, _NO_COMPETITOR, _RAW_RESCORE) + """
+SELECT property_category, CAST(rank AS INTEGER) AS rank, property_id, raw_business_suitability_score FROM (
+  SELECT *, row_number() OVER (PARTITION BY property_category
+                               ORDER BY raw_business_suitability_score DESC, property_id) AS rank
+  FROM raw_rescore WHERE raw_business_suitability_score IS NOT NULL AND property_category IS NOT NULL)
+WHERE rank <= 10"""
+COMPETITOR_PRESENCE_SQL = _with(*_FEATURES) + """
+SELECT has_competitors, count(*) AS properties FROM property_features GROUP BY has_competitors"""
+MAP_CENTRE_SQL = _with(*_FEATURES) + """
+SELECT count(*) AS points, avg(latitude) AS centre_latitude, avg(longitude) AS centre_longitude
+FROM property_features
+WHERE price_per_sqft > 0 AND competitor_count > 0 AND total_aadt IS NOT NULL
+  AND foot_traffic_proxy IS NOT NULL AND NOT (latitude = 0 AND longitude = 0)"""
+
+_REVIEW = ("rating", "user_ratings_total", "aggregate_sentiment", "business_age", "weighted_rating")
+DESCRIBE_MEASURES_SQL = _with(*_WAREHOUSE, VIEW_CTE) + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS measure, count({m}) AS count, avg({m}) AS mean, stddev_samp({m}) AS stddev, "
+    f"min({m}) AS min, quantile_cont({m}, 0.25) AS q25, quantile_cont({m}, 0.5) AS q50, "
+    f"quantile_cont({m}, 0.75) AS q75, max({m}) AS max FROM competitor_view" for m in _REVIEW)
+_LABELLED = f"""
+labelled AS (SELECT {LABEL_EXPR} AS success_label, rating, aggregate_sentiment, user_ratings_total,
+                    coalesce(business_age, 0) AS business_age FROM competitor_view)"""
+_GROUP_MEASURES = ("rating", "aggregate_sentiment", "user_ratings_total", "business_age")
+SUCCESS_GROUP_STATS_SQL = _with(*_WAREHOUSE, VIEW_CTE, _LABELLED) + "\n" + "\nUNION ALL\n".join(
+    f"SELECT success_label, '{m}' AS measure, avg({m}) AS mean, stddev_samp({m}) AS stddev, "
+    f"quantile_cont({m}, 0.5) AS median FROM labelled GROUP BY success_label" for m in _GROUP_MEASURES)
+_AGE0 = """
+rc AS (SELECT rating, aggregate_sentiment, user_ratings_total, coalesce(business_age, 0) AS business_age
+       FROM competitor_view)"""
+
+
+def _corr(a: str, b: str) -> str:
+    both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+    defined = (f"count(*) FILTER (WHERE {both}) >= 2 AND var_samp({a}) FILTER (WHERE {both}) > 0 "
+               f"AND var_samp({b}) FILTER (WHERE {both}) > 0")
+    value = "1.0" if a == b else f"greatest(-1.0, least(1.0, corr({a}, {b}) FILTER (WHERE {both})))"
+    return f"SELECT '{a}' AS measure_a, '{b}' AS measure_b, CASE WHEN {defined} THEN {value} END FROM rc"
+
+
+REVIEW_CORRELATIONS_SQL = _with(*_WAREHOUSE, VIEW_CTE, _AGE0) + "\n" + "\nUNION ALL\n".join(
+    _corr(a, b) for a in _GROUP_MEASURES for b in _GROUP_MEASURES)
+FILL_DENSITY_MEDIAN_SQL = _with(*_WAREHOUSE, VIEW_CTE) + """,
+dens AS (SELECT v.competitor_id, v.census_tract,
+                CASE WHEN a.area > 0 THEN v.total_population / (a.area * 1e15) END AS density
+         FROM competitor_view v LEFT JOIN areas a USING (census_tract)),
+m AS (SELECT quantile_cont(density, 0.5) AS m FROM dens)
+SELECT competitor_id, CASE WHEN density IS NULL OR census_tract IS NULL THEN m.m ELSE density END
+         AS population_density,
+       (density IS NULL OR census_tract IS NULL) AS filled
+FROM dens, m"""

@@ -51,3 +51,31 @@ def test_job_matches_sql(spark, small_dir, odd_dir, which, job, sql):
     result = job(spark, raw)
     expected = duck(raw).execute(sql).fetchall()
     assert_same_rows(result.collect(), expected, result.columns)
+
+# Natural logarithms: Spark's log1p against ln(1 + x) in DuckDB differ in the
+# last digits, so these compare with a looser tolerance.
+LOG_CASES = [
+    (jobs.property_features, Q.PROPERTY_FEATURES_SQL),
+    (jobs.competitor_density_per_property, Q.COMPETITOR_DENSITY_SQL),
+    (jobs.market_saturation_index, Q.MARKET_SATURATION_SQL),
+    (jobs.transformed_traffic, Q.TRANSFORMED_TRAFFIC_SQL),
+    (jobs.expected_foot_traffic, Q.EXPECTED_FOOT_TRAFFIC_SQL),
+    (jobs.rescore_no_competitor_clipped, Q.RESCORE_CLIPPED_SQL),
+    (jobs.rescore_no_competitor_raw, Q.RESCORE_RAW_SQL),
+    (jobs.no_competitor_shortlist, Q.NO_COMPETITOR_SHORTLIST_SQL),
+    (jobs.competitor_presence_counts, Q.COMPETITOR_PRESENCE_SQL),
+    (jobs.suitability_map_centre, Q.MAP_CENTRE_SQL),
+    (jobs.describe_competitor_measures, Q.DESCRIBE_MEASURES_SQL),
+    (jobs.success_group_stats, Q.SUCCESS_GROUP_STATS_SQL),
+    (jobs.review_correlations, Q.REVIEW_CORRELATIONS_SQL),
+    (jobs.fill_density_median, Q.FILL_DENSITY_MEDIAN_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", LOG_CASES, ids=[c[0].__name__ for c in LOG_CASES])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_scoring_job_matches_sql(spark, small_dir, odd_dir, which, job, sql):
+    raw = small_dir if which == "small" else odd_dir
+    result = job(spark, raw)
+    expected = duck(raw).execute(sql).fetchall()
+    assert_same_rows(result.collect(), expected, result.columns, rel=1e-7)
