@@ -256,14 +256,19 @@ def _fit_success_model(wh: Warehouse) -> BoostedSuccessModel:
     train = _labelled(wh).where(F.col("split") == TRAIN)
     model = BoostedSuccessModel.fit(train, feats.SITE9)
     model.save(wh.spark, wh.model_path(SUCCESS_MODEL))
+    wh.models[SUCCESS_MODEL] = model
     return model
 
 
 def success_model(wh: Warehouse) -> BoostedSuccessModel:
-    """The saved success model, trained and saved first if there is none."""
-    if _model_ready(wh, SUCCESS_MODEL):
-        return BoostedSuccessModel.load(wh.spark, wh.model_path(SUCCESS_MODEL))
-    return _fit_success_model(wh)
+    """The saved success model (loaded once per job), trained and saved first
+    if there is none."""
+    if SUCCESS_MODEL not in wh.models:
+        if _model_ready(wh, SUCCESS_MODEL):
+            wh.models[SUCCESS_MODEL] = BoostedSuccessModel.load(wh.spark, wh.model_path(SUCCESS_MODEL))
+        else:
+            _fit_success_model(wh)
+    return wh.models[SUCCESS_MODEL]
 
 
 def _test_predictions(wh: Warehouse, model) -> DataFrame:
@@ -518,7 +523,7 @@ def category_fit_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
 def build_property_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Whole scoring job: score every property with the saved model and
     replace the property_fact table."""
-    started = datetime.now(timezone.utc).replace(tzinfo=None)
+    started = datetime.now(timezone.utc)
     wh = open_warehouse(spark, raw_dir)
     wh.write("property_predictions", _property_predictions(wh))
     scores = wh.write("property_scores", _property_scores(wh))
@@ -528,7 +533,7 @@ def build_property_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def _fact(wh: Warehouse) -> DataFrame:
     if not wh.has("property_fact"):
-        started = datetime.now(timezone.utc).replace(tzinfo=None)
+        started = datetime.now(timezone.utc)
         wh.write("property_fact", scoring.property_fact(wh.table("property_scores"),
                                                         wh.table("dim_properties"), started))
     return wh.read("property_fact")
@@ -549,7 +554,7 @@ def rescore_no_competitor_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def merge_rescored_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Merge the clipped rescores into property_fact, stamping updated_at."""
-    merged_at = datetime.now(timezone.utc).replace(tzinfo=None)
+    merged_at = datetime.now(timezone.utc)
     wh = open_warehouse(spark, raw_dir)
     fact = _fact(wh)
     rescore = scoring.rescore_no_competitor_clipped(wh.table("property_features"))
@@ -749,7 +754,7 @@ def null_counts_per_feed(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # incremental loads ---------------------------------------------------------
-MID_YEAR = datetime(2024, 7, 1)
+MID_YEAR = datetime(2024, 7, 1, tzinfo=timezone.utc)
 UPSERT_PROPERTY_COLUMNS = ("property_id", "price", "square_foot", "price_per_sqft", "category_id",
                            "size_category", "listed_at")
 UPSERT_COMPETITOR_COLUMNS = ("competitor_id", "property_id", "rating", "user_ratings_total",

@@ -78,6 +78,17 @@ def assemble(df: DataFrame, features: Sequence[str], medians: dict[str, float])
     return out.drop(*[f"_in_{c}" for c in features])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread training rows over the session's cores before fitting.
+
+    Tree learners make one aggregation pass per tree level; a small feature
+    table read from one file would run every pass as a single task.
+    Round-robin repartitioning sorts rows first, so the spread is
+    deterministic and a refit gives the same model.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+
+
 class BoostedSuccessModel:
     """Fitted one-per-class boosted trees over a fixed feature list."""
 
@@ -94,9 +105,8 @@ class BoostedSuccessModel:
             rounds: int = 200, depth: int = 10, rate: float = 0.1, seed: int = 42,
             parallel: bool = True) -> BoostedSuccessModel:
         medians = training_medians(train, features)
-        data = assemble(train.withColumn(LABEL_INDEX, label_index(F.col(label))),
-                        features, medians).select(FEATURES, LABEL_INDEX)
-        data = data.persist()
+        data = spread(assemble(train.withColumn(LABEL_INDEX, label_index(F.col(label))),
+                               features, medians).select(FEATURES, LABEL_INDEX)).persist()
         try:
             def fit_class(k: int) -> GBTClassificationModel:
                 binary = data.select(FEATURES, (F.col(LABEL_INDEX) == k).cast("double").alias("y"))
@@ -169,9 +179,12 @@ class ForestSuccessModel:
             trees: int = 100, depth: int | None = None, min_leaf: int = 1,
             seed: int = 42) -> ForestSuccessModel:
         medians = training_medians(train, features)
-        data = assemble(train.withColumn(LABEL_INDEX, label_index(F.col(label))),
-                        features, medians).select(FEATURES, LABEL_INDEX)
-        model = forest_estimator(trees, depth, min_leaf, seed).fit(data)
+        data = spread(assemble(train.withColumn(LABEL_INDEX, label_index(F.col(label))),
+                               features, medians).select(FEATURES, LABEL_INDEX)).persist()
+        try:
+            model = forest_estimator(trees, depth, min_leaf, seed).fit(data)
+        finally:
+            data.unpersist()
         return cls(features, medians, model)
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -235,9 +248,9 @@ def tune_forest(train: DataFrame, features: Sequence[str], label: str = "success
     from pyspark.ml.tuning import CrossValidator
 
     medians = training_medians(train, features)
-    data = assemble(stratified_folds(train, label, key, folds, seed)
-                    .withColumn(LABEL_INDEX, label_index(F.col(label))), features, medians) \
-        .select(FEATURES, LABEL_INDEX, "fold").persist()
+    data = spread(assemble(stratified_folds(train, label, key, folds, seed)
+                           .withColumn(LABEL_INDEX, label_index(F.col(label))), features, medians)
+                  .select(FEATURES, LABEL_INDEX, "fold")).persist()
     try:
         est = forest_estimator(100, None, 1, seed)
         maps = [{est.numTrees: t, est.maxDepth: MAX_TREE_DEPTH if d is None else d,

@@ -60,6 +60,7 @@ class Warehouse:
         self.raw_dir = raw_dir.rstrip("/")
         self.root = (root or default_root(spark, raw_dir)).rstrip("/")
         self._builders: dict[str, Callable[[Warehouse], DataFrame]] = {}
+        self.models: dict[str, object] = {}
 
     # raw feeds -------------------------------------------------------------
     def feed(self, name: str, *, keep_nan: bool = False) -> DataFrame:
