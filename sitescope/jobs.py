@@ -522,20 +522,30 @@ def category_fit_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def build_property_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Whole scoring job: score every property with the saved model and
-    replace the property_fact table."""
+    replace the property_fact table (a copy as built stays in
+    property_fact_scored for reports on the model-based scores)."""
     started = datetime.now(timezone.utc)
     wh = open_warehouse(spark, raw_dir)
     wh.write("property_predictions", _property_predictions(wh))
     scores = wh.write("property_scores", _property_scores(wh))
-    return wh.write("property_fact", scoring.property_fact(scores, wh.table("dim_properties"),
-                                                           started))
+    built = wh.write("property_fact_scored",
+                     scoring.property_fact(scores, wh.table("dim_properties"), started))
+    return wh.write("property_fact", built)
 
 
 def _fact(wh: Warehouse) -> DataFrame:
-    if not wh.has("property_fact"):
+    """The fact table as the scoring job built it (before any merge)."""
+    if not wh.has("property_fact_scored"):
         started = datetime.now(timezone.utc)
-        wh.write("property_fact", scoring.property_fact(wh.table("property_scores"),
-                                                        wh.table("dim_properties"), started))
+        built = wh.write("property_fact_scored", scoring.property_fact(
+            wh.table("property_scores"), wh.table("dim_properties"), started))
+        wh.write("property_fact", built)
+    return wh.read("property_fact_scored")
+
+
+def _current_fact(wh: Warehouse) -> DataFrame:
+    if not wh.has("property_fact"):
+        _fact(wh)
     return wh.read("property_fact")
 
 
@@ -556,7 +566,7 @@ def merge_rescored_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Merge the clipped rescores into property_fact, stamping updated_at."""
     merged_at = datetime.now(timezone.utc)
     wh = open_warehouse(spark, raw_dir)
-    fact = _fact(wh)
+    fact = _current_fact(wh)
     rescore = scoring.rescore_no_competitor_clipped(wh.table("property_features"))
     staged = wh.write("property_fact_merge", scoring.merge_rescored(fact, rescore, merged_at))
     return wh.write("property_fact", staged)

@@ -104,3 +104,35 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, s
                                upperBound=upper_bound, numPartitions=num_partitions,
                                properties=properties)
     return spark.read.jdbc(url, table, properties=properties)
+
+
+def snake_case(name: str) -> str:
+    """'Census Tract' → 'census_tract', 'Age 0-17' → 'age_0_17'."""
+    out = "".join(ch.lower() if ch.isalnum() else "_" for ch in name.strip())
+    while "__" in out:
+        out = out.replace("__", "_")
+    return out.strip("_")
+
+
+def standardize_columns(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
+    """Rename raw headers: by ``mapping`` where given, else to snake case."""
+    mapping = mapping or {}
+    return df.withColumnsRenamed({c: mapping.get(c, snake_case(c)) for c in df.columns})
+
+
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Select the schema's columns in order, cast with ``try_cast`` so a bad
+    value becomes null; a column the input lacks becomes all null."""
+    cols = set(df.columns)
+    return df.select(*[
+        (F.col(f.name).try_cast(f.dataType) if f.name in cols else F.lit(None).cast(f.dataType))
+        .alias(f.name) for f in schema.fields])
+
+
+def read_csv_feed(spark: SparkSession, path: str, name: str, *, recursive: bool = False,
+                  mapping: dict[str, str] | None = None) -> DataFrame:
+    """Read a feed exported as headed CSV (text columns, original headers) and
+    return it with the feed's declared names and types."""
+    raw = (spark.read.option("header", True).option("recursiveFileLookup", recursive)
+           .option("inferSchema", False).csv(path))
+    return nan_to_null(conform(standardize_columns(raw, mapping), SCHEMAS[name]))

@@ -130,3 +130,19 @@ def test_property_spending_mapping(spark):
                                 (None, 1.0, 2.0, 3.0, 4.0, 5.0), ("office", 1.0, 2.0, 3.0, 4.0, None)], cols)
     got = [r[0] for r in df.select(rules.property_spending(F.col("property_category"))).collect()]
     assert got == [1.0, 2.0, 3.0, 4.0, 5.0, None, None, None]
+
+
+def test_csv_feed_with_original_headers(spark, tmp_path):
+    from sitescope.sources.feeds import read_csv_feed, snake_case
+
+    assert snake_case("Distance to Nearest Traffic Point (m)") == "distance_to_nearest_traffic_point_m"
+    path = tmp_path / "areas.csv"
+    path.write_text("GEOID,Area Sq Miles\n06901638786,0.1398\n06901840416,not a number\n")
+    df = read_csv_feed(spark, str(path), "tract_areas", mapping={"Area Sq Miles": "area_sq_miles"})
+    assert df.columns == ["geoid", "area_sq_miles"]
+    assert [tuple(r) for r in df.collect()] == [("06901638786", "0.1398"), ("06901840416", "not a number")]
+    path2 = tmp_path / "traffic.csv"
+    path2.write_text("Property_ID,Nearest_Station,Back_AADT\n7,Station A,12.5\nx,,oops\n")
+    t = read_csv_feed(spark, str(path2), "traffic_counts").collect()
+    assert (t[0].property_id, t[0].nearest_station, t[0].back_aadt, t[0].ahead_aadt) == (7, "Station A", 12.5, None)
+    assert (t[1].property_id, t[1].back_aadt) == (None, None)
