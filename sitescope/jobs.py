@@ -341,13 +341,12 @@ def tune_random_forest(spark: SparkSession, raw_dir: str) -> DataFrame:
 SMOTE_FEATURES = ("weighted_rating", "aggregate_sentiment", "foot_traffic_proxy", "total_aadt")
 
 
-def smote_oversample(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Grow every smaller success class to the largest one with synthetic
-    points between same-class nearest neighbours (k = 5) over four features."""
-    wh = open_warehouse(spark, raw_dir)
-    view = feats.with_success_label(_competitor_view(wh))
-    complete = view.dropna(subset=list(SMOTE_FEATURES))
-    return smote(complete, "competitor_id", "success_label", SMOTE_FEATURES, k=5, seed=42)
+def oversample(rows: DataFrame, features: tuple[str, ...] = SMOTE_FEATURES, k: int = 5,
+               seed: int = 42) -> DataFrame:
+    """Grow every smaller success class of ``rows`` (competitor_id,
+    success_label and ``features``, all present) to the largest one with
+    synthetic points between same-class nearest neighbours."""
+    return smote(rows, "competitor_id", "success_label", features, k=k, seed=seed)
 
 
 def compare_models(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -423,24 +422,22 @@ def model_round_trip(spark: SparkSession, raw_dir: str) -> DataFrame:
                                              "successful_prob", "reloaded_successful_prob")
 
 
-def _stand_in_pairs(wh: Warehouse) -> DataFrame:
-    view = feats.with_success_label(_competitor_view(wh))
-    wr = F.col("weighted_rating")
-    guess = (F.when(wr >= 4, "Successful").when(wr >= 3, "Potential").otherwise("Not Successful"))
-    return view.select("success_label", guess.alias("prediction"))
+def classification_report_of(pairs: DataFrame, label: str = "success_label",
+                             prediction: str = "predicted_label") -> DataFrame:
+    """Per-class precision, recall, F-score and support of predicted against
+    true labels, with macro and weighted averages."""
+    return evaluation.classification_report(pairs, label, prediction)
 
 
-def classification_report(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Per-class precision, recall, F-score and support of a rating-threshold
-    classifier against the rule-based labels, with averages."""
-    pairs = _stand_in_pairs(open_warehouse(spark, raw_dir))
-    return evaluation.classification_report(pairs, "success_label", "prediction")
+def accuracy_of(pairs: DataFrame, label: str = "success_label",
+                prediction: str = "predicted_label") -> DataFrame:
+    """Pairs, correct pairs and accuracy of predicted against true labels."""
+    return evaluation.accuracy(pairs, label, prediction)
 
 
-def model_accuracy(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Accuracy of the rating-threshold classifier against the labels."""
-    pairs = _stand_in_pairs(open_warehouse(spark, raw_dir))
-    return evaluation.accuracy(pairs, "success_label", "prediction")
+def labelled_view(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The training view with each competitor's success label."""
+    return feats.with_success_label(_competitor_view(open_warehouse(spark, raw_dir)))
 
 
 # scoring -------------------------------------------------------------------
@@ -764,42 +761,61 @@ def null_counts_per_feed(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # incremental loads ---------------------------------------------------------
-MID_YEAR = datetime(2024, 7, 1, tzinfo=timezone.utc)
 UPSERT_PROPERTY_COLUMNS = ("property_id", "price", "square_foot", "price_per_sqft", "category_id",
                            "size_category", "listed_at")
 UPSERT_COMPETITOR_COLUMNS = ("competitor_id", "property_id", "rating", "user_ratings_total",
                              "weighted_rating", "aggregate_sentiment", "census_tract", "scraped_at")
 
 
-def _load_then_merge(wh: Warehouse, table: str, first: DataFrame, second: DataFrame, key: str,
-                     ts: str) -> DataFrame:
-    """Load ``first`` into ``table``, then merge ``second`` into it by ``key``
-    (newest ``ts`` wins) and replace the table with the result."""
-    loaded = wh.write(table, upsert_newest(first.limit(0), first, key, ts))
-    merged = wh.write(f"{table}_merge", upsert_newest(loaded, second, key, ts))
+def _clean_listing_batch(wh: Warehouse, batch: DataFrame) -> DataFrame:
+    return wh_plans.clean_listings(batch, wh.table("categories")).select(*UPSERT_PROPERTY_COLUMNS)
+
+
+def _competitor_batch(wh: Warehouse, batch: DataFrame) -> DataFrame:
+    return wh_plans.derive_competitor_rows(batch, wh.feed("tract_areas"),
+                                           wh.table("business_types")).select(*UPSERT_COMPETITOR_COLUMNS)
+
+
+def _load(wh: Warehouse, table: str, rows: DataFrame, key: str, ts: str) -> DataFrame:
+    return wh.write(table, upsert_newest(rows.limit(0), rows, key, ts))
+
+
+def _merge(wh: Warehouse, table: str, rows: DataFrame, key: str, ts: str) -> DataFrame:
+    merged = wh.write(f"{table}_merge", upsert_newest(wh.read(table), rows, key, ts))
     return wh.write(table, merged)
 
 
-def upsert_properties(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Load listings seen before mid-year, then merge the later ones by
-    property id so the newest listing wins."""
+def load_properties(spark: SparkSession, raw_dir: str, batch: DataFrame) -> DataFrame:
+    """Replace the property_upserts table with a batch of raw listing rows,
+    cleaned as the property table cleans them, newest listing per property."""
     wh = open_warehouse(spark, raw_dir)
-    listings = wh.feed("listings")
-    cleaned = wh_plans.clean_listings(listings, wh.table("categories")).select(*UPSERT_PROPERTY_COLUMNS)
-    early = F.col("listed_at") < F.lit(MID_YEAR)
-    return _load_then_merge(wh, "property_upserts", cleaned.where(early), cleaned.where(~early),
-                            "property_id", "listed_at")
+    return _load(wh, "property_upserts", _clean_listing_batch(wh, batch), "property_id", "listed_at")
 
 
-def upsert_competitors(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Load competitor scrapes from before mid-year, then merge the later
-    re-scrapes by competitor id so the newest scrape wins."""
+def merge_properties(spark: SparkSession, raw_dir: str, batch: DataFrame) -> DataFrame:
+    """Merge a batch of raw listing rows into property_upserts by property id;
+    a row replaces the stored one only if it is newer."""
     wh = open_warehouse(spark, raw_dir)
-    rows = wh_plans.derive_competitor_rows(wh.feed("competitor_places"), wh.feed("tract_areas"),
-                                           wh.table("business_types")).select(*UPSERT_COMPETITOR_COLUMNS)
-    early = F.col("scraped_at") < F.lit(MID_YEAR)
-    return _load_then_merge(wh, "competitor_upserts", rows.where(early), rows.where(~early),
-                            "competitor_id", "scraped_at")
+    return _merge(wh, "property_upserts", _clean_listing_batch(wh, batch), "property_id", "listed_at")
+
+
+def load_competitors(spark: SparkSession, raw_dir: str, batch: DataFrame) -> DataFrame:
+    """Replace the competitor_upserts table with a batch of raw scrapes,
+    derived as the competitor table derives them, newest scrape per place."""
+    wh = open_warehouse(spark, raw_dir)
+    return _load(wh, "competitor_upserts", _competitor_batch(wh, batch), "competitor_id", "scraped_at")
+
+
+def merge_competitors(spark: SparkSession, raw_dir: str, batch: DataFrame) -> DataFrame:
+    """Merge a batch of raw scrapes into competitor_upserts by competitor id;
+    a row replaces the stored one only if it is newer."""
+    wh = open_warehouse(spark, raw_dir)
+    return _merge(wh, "competitor_upserts", _competitor_batch(wh, batch), "competitor_id", "scraped_at")
+
+
+def raw_feed(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
+    """A raw feed read with its declared schema."""
+    return open_warehouse(spark, raw_dir).feed(name)
 
 
 # streams -------------------------------------------------------------------

@@ -238,33 +238,34 @@ LABEL_EXPR = """CASE
     OR (aggregate_sentiment >= 0.45 AND user_ratings_total >= 30) THEN 'Potential'
   ELSE 'Not Successful' END"""
 
-_WAREHOUSE = [CATEGORIES_CTE, BUSINESS_TYPES_CTE, AREAS_CTE, DEMOGRAPHICS_CTE, TRAFFIC_CTE,
+WAREHOUSE_CTES = [CATEGORIES_CTE, BUSINESS_TYPES_CTE, AREAS_CTE, DEMOGRAPHICS_CTE, TRAFFIC_CTE,
               PROPERTIES_CTE, COMPETITORS_CTE]
 
 
-def _with(*ctes: str) -> str:
+def with_ctes(*ctes: str) -> str:
+    """A WITH clause of the given common table expressions."""
     return "WITH " + ",".join(ctes) + "\n"
 
 
-CATEGORY_DIMENSION_SQL = _with(CATEGORIES_CTE) + "SELECT * FROM categories"
-BUSINESS_TYPE_DIMENSION_SQL = _with(CATEGORIES_CTE, BUSINESS_TYPES_CTE) + "SELECT * FROM business_types"
-TRACT_DIMENSION_SQL = _with(AREAS_CTE, DEMOGRAPHICS_CTE) + "SELECT * FROM dim_demographics"
-TRAFFIC_DIMENSION_SQL = _with(TRAFFIC_CTE) + "SELECT * FROM dim_traffic"
-PROPERTY_DIMENSION_SQL = _with(*_WAREHOUSE) + "SELECT * FROM dim_properties"
-COMPETITOR_TABLE_SQL = _with(*_WAREHOUSE) + "SELECT * FROM competitors"
-COMPETITOR_ROLLUP_SQL = _with(*_WAREHOUSE, ROLLUP_CTE) + "SELECT * FROM rollup"
-COMPETITOR_VIEW_SQL = _with(*_WAREHOUSE, VIEW_CTE) + "SELECT * FROM competitor_view"
-PROPERTY_VIEW_SQL = _with(*_WAREHOUSE, ROLLUP_CTE, PROPERTY_VIEW_CTE) + "SELECT * FROM property_view"
-PROPERTY_COST_AND_COMPETITION_SQL = _with(*_WAREHOUSE, ROLLUP_CTE) + """
+CATEGORY_DIMENSION_SQL = with_ctes(CATEGORIES_CTE) + "SELECT * FROM categories"
+BUSINESS_TYPE_DIMENSION_SQL = with_ctes(CATEGORIES_CTE, BUSINESS_TYPES_CTE) + "SELECT * FROM business_types"
+TRACT_DIMENSION_SQL = with_ctes(AREAS_CTE, DEMOGRAPHICS_CTE) + "SELECT * FROM dim_demographics"
+TRAFFIC_DIMENSION_SQL = with_ctes(TRAFFIC_CTE) + "SELECT * FROM dim_traffic"
+PROPERTY_DIMENSION_SQL = with_ctes(*WAREHOUSE_CTES) + "SELECT * FROM dim_properties"
+COMPETITOR_TABLE_SQL = with_ctes(*WAREHOUSE_CTES) + "SELECT * FROM competitors"
+COMPETITOR_ROLLUP_SQL = with_ctes(*WAREHOUSE_CTES, ROLLUP_CTE) + "SELECT * FROM rollup"
+COMPETITOR_VIEW_SQL = with_ctes(*WAREHOUSE_CTES, VIEW_CTE) + "SELECT * FROM competitor_view"
+PROPERTY_VIEW_SQL = with_ctes(*WAREHOUSE_CTES, ROLLUP_CTE, PROPERTY_VIEW_CTE) + "SELECT * FROM property_view"
+PROPERTY_COST_AND_COMPETITION_SQL = with_ctes(*WAREHOUSE_CTES, ROLLUP_CTE) + """
 SELECT p.property_id, p.price_per_sqft, p.size_category, coalesce(r.competitor_count, 0) AS competitor_count,
        r.avg_competitor_weighted_rating
 FROM dim_properties p LEFT JOIN rollup r USING (property_id)"""
-SUCCESS_LABELS_SQL = _with(*_WAREHOUSE, VIEW_CTE) + f"""
+SUCCESS_LABELS_SQL = with_ctes(*WAREHOUSE_CTES, VIEW_CTE) + f"""
 SELECT competitor_id, {LABEL_EXPR} AS success_label FROM competitor_view"""
-SUCCESS_LABEL_COUNTS_SQL = _with(*_WAREHOUSE, VIEW_CTE) + f"""
+SUCCESS_LABEL_COUNTS_SQL = with_ctes(*WAREHOUSE_CTES, VIEW_CTE) + f"""
 SELECT success_label, count(*) AS competitor_count, count(*) / sum(count(*)) OVER () AS share
 FROM (SELECT {LABEL_EXPR} AS success_label FROM competitor_view) GROUP BY success_label"""
-COMPETITOR_SPENDING_SQL = _with(*_WAREHOUSE, VIEW_CTE) + f"""
+COMPETITOR_SPENDING_SQL = with_ctes(*WAREHOUSE_CTES, VIEW_CTE) + f"""
 SELECT competitor_id, category_name, CASE {_label('category_name')}
   WHEN 'restaurant' THEN coalesce(food_and_beverages_adjusted, 0)
   WHEN 'retail' THEN coalesce(other_spending_adjusted, 0) + coalesce(total_spending_adjusted, 0)
@@ -278,51 +279,21 @@ PROPERTY_SPENDING_EXPR = f"""CASE {_label('property_category')}
   WHEN 'services' THEN demographic_healthcare_spending
   WHEN 'mixed use' THEN demographic_housing_spending
   WHEN 'office' THEN demographic_energy_spending END"""
-PROPERTY_SPENDING_SQL = _with(*_WAREHOUSE, ROLLUP_CTE, PROPERTY_VIEW_CTE) + f"""
+PROPERTY_SPENDING_SQL = with_ctes(*WAREHOUSE_CTES, ROLLUP_CTE, PROPERTY_VIEW_CTE) + f"""
 SELECT property_id, property_category, {PROPERTY_SPENDING_EXPR} AS spending_adjusted FROM property_view"""
-BUSINESS_TYPE_CODES_SQL = _with(*_WAREHOUSE, VIEW_CTE) + """
+BUSINESS_TYPE_CODES_SQL = with_ctes(*WAREHOUSE_CTES, VIEW_CTE) + """
 SELECT business_type_id, CAST(row_number() OVER (ORDER BY business_type_id) - 1 AS INTEGER) AS business_type_encoded
 FROM (SELECT DISTINCT business_type_id FROM competitor_view)"""
-COMPETITOR_COUNT_PER_ROW_SQL = _with(*_WAREHOUSE, VIEW_CTE) + """
+COMPETITOR_COUNT_PER_ROW_SQL = with_ctes(*WAREHOUSE_CTES, VIEW_CTE) + """
 SELECT competitor_id, property_id,
        CASE WHEN property_id IS NOT NULL THEN count(*) OVER (PARTITION BY property_id) END AS competitor_count
 FROM competitor_view"""
-_STAND_IN = f"""
-pairs AS (
-  SELECT {LABEL_EXPR} AS truth,
-         CASE WHEN weighted_rating >= 4 THEN 'Successful' WHEN weighted_rating >= 3 THEN 'Potential'
-              ELSE 'Not Successful' END AS prediction
-  FROM competitor_view)"""
-MODEL_ACCURACY_SQL = _with(*_WAREHOUSE, VIEW_CTE, _STAND_IN) + """
-SELECT count(*) AS pairs, count(*) FILTER (WHERE truth = prediction) AS correct,
-       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE truth = prediction)) / count(*) END AS accuracy
-FROM pairs"""
-CLASSIFICATION_REPORT_SQL = _with(*_WAREHOUSE, VIEW_CTE, _STAND_IN) + """,
-classes AS (SELECT truth AS label FROM pairs UNION SELECT prediction FROM pairs),
-per_class AS (
-  SELECT c.label,
-         (SELECT count(*) FROM pairs WHERE prediction = c.label AND truth = c.label) AS correct,
-         (SELECT count(*) FROM pairs WHERE prediction = c.label) AS predicted,
-         (SELECT count(*) FROM pairs WHERE truth = c.label) AS support
-  FROM classes c),
-scored AS (
-  SELECT label, CASE WHEN predicted > 0 THEN correct / predicted ELSE 0 END AS precision,
-         CASE WHEN support > 0 THEN correct / support ELSE 0 END AS recall, support
-  FROM per_class),
-rows AS (
-  SELECT label, precision, recall,
-         CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0 END AS f1,
-         support FROM scored)
-SELECT label, precision, recall, f1, support FROM rows
-UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support) FROM rows
-UNION ALL SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
-                 sum(f1 * support) / sum(support), sum(support) FROM rows"""
-COMPETITORS_BY_CATEGORY_SQL = _with(*_WAREHOUSE, VIEW_CTE) + f"""
+COMPETITORS_BY_CATEGORY_SQL = with_ctes(*WAREHOUSE_CTES, VIEW_CTE) + f"""
 SELECT category_name, count(*) AS competitors, count(DISTINCT property_id) AS properties,
        avg(rating) AS mean_rating, avg(weighted_rating) AS mean_weighted_rating,
        avg(CASE WHEN {LABEL_EXPR} = 'Successful' THEN 1.0 ELSE 0.0 END) AS successful_share
 FROM competitor_view GROUP BY category_name"""
-TRACT_MARKET_SUMMARY_SQL = _with(*_WAREHOUSE) + """,
+TRACT_MARKET_SUMMARY_SQL = with_ctes(*WAREHOUSE_CTES) + """,
 per_property AS (
   SELECT property_id, count(*) AS c, sum(weighted_rating) AS s, count(weighted_rating) AS n
   FROM competitors WHERE property_id IS NOT NULL GROUP BY property_id)
@@ -343,7 +314,7 @@ known AS (SELECT DISTINCT {_label('business_type_name')} AS business_type_name F
 SELECT business_type_name, count(*) AS places, count(*) / (SELECT count(*) FROM labelled) AS share
 FROM labelled WHERE business_type_name NOT IN (SELECT business_type_name FROM known)
 GROUP BY business_type_name"""
-TRACT_AREA_COVERAGE_SQL = _with(AREAS_CTE) + f""",
+TRACT_AREA_COVERAGE_SQL = with_ctes(AREAS_CTE) + f""",
 named AS (
   SELECT {_tract_from_number('census_tract')} AS census_tract, 1 AS d, 0 AS c FROM tract_demographics
   UNION ALL SELECT {_tract_from_text('census_tract')}, 0, 1 FROM competitor_places)
@@ -381,13 +352,7 @@ SELECT property_id, {_price('price')} AS price, CAST(abs(square_foot) AS INTEGER
        {_label('category')} AS category_name, latitude, longitude, listed_at
 FROM listings WHERE len({_LISTING_REASONS}) = 0
 QUALIFY row_number() OVER (PARTITION BY property_id ORDER BY listed_at DESC) = 1"""
-PROPERTY_UPSERT_SQL = _with(*_WAREHOUSE) + """
-SELECT property_id, price, square_foot, price_per_sqft, category_id, size_category, listed_at
-FROM dim_properties"""
-COMPETITOR_UPSERT_SQL = _with(*_WAREHOUSE) + """
-SELECT competitor_id, property_id, rating, user_ratings_total, weighted_rating, aggregate_sentiment,
-       census_tract, scraped_at FROM competitors"""
-RATING_HISTOGRAM_SQL = _with(*_WAREHOUSE, VIEW_CTE) + """,
+RATING_HISTOGRAM_SQL = with_ctes(*WAREHOUSE_CTES, VIEW_CTE) + """,
 r AS (SELECT rating FROM competitor_view WHERE rating IS NOT NULL),
 b AS (SELECT min(rating) AS lo, max(rating) AS hi, (max(rating) - min(rating)) / 20 AS w FROM r),
 bins AS (SELECT CAST(i AS INTEGER) AS bin FROM range(20) t(i)),
@@ -457,7 +422,7 @@ property_features AS (
          {', '.join(f'{_scaled(c, "pf_stats")} AS {c}' for c in _PF_SCALED[1:4])}
   FROM pf_raw, pf_stats)"""
 
-_FEATURES = [*_WAREHOUSE, ROLLUP_CTE, PROPERTY_VIEW_CTE, PROPERTY_FEATURES_CTE]
+_FEATURES = [*WAREHOUSE_CTES, ROLLUP_CTE, PROPERTY_VIEW_CTE, PROPERTY_FEATURES_CTE]
 
 DENSITY_CTE = """
 pf_area AS (
@@ -476,16 +441,16 @@ saturation AS (
          """ + _scaled("avg_competitor_sentiment", "density_stats") + """ AS sentiment_scaled
   FROM pf_density, density_stats)"""
 
-PROPERTY_FEATURES_SQL = _with(*_FEATURES) + "SELECT * FROM property_features"
-COMPETITOR_DENSITY_SQL = _with(*_FEATURES, DENSITY_CTE) + """
+PROPERTY_FEATURES_SQL = with_ctes(*_FEATURES) + "SELECT * FROM property_features"
+COMPETITOR_DENSITY_SQL = with_ctes(*_FEATURES, DENSITY_CTE) + """
 SELECT property_id, estimated_area, competitor_density FROM pf_density"""
-MARKET_SATURATION_SQL = _with(*_FEATURES, DENSITY_CTE) + """
+MARKET_SATURATION_SQL = with_ctes(*_FEATURES, DENSITY_CTE) + """
 SELECT property_id, competitor_density_scaled, sentiment_scaled,
        10.0 * competitor_density_scaled * (1.0 - sentiment_scaled) AS market_saturation_index
 FROM saturation"""
-TRANSFORMED_TRAFFIC_SQL = _with(*_FEATURES) + """
+TRANSFORMED_TRAFFIC_SQL = with_ctes(*_FEATURES) + """
 SELECT property_id, ln(1 + total_aadt) * foot_traffic_proxy AS transformed_traffic FROM property_features"""
-EXPECTED_FOOT_TRAFFIC_SQL = _with(*_FEATURES) + """,
+EXPECTED_FOOT_TRAFFIC_SQL = with_ctes(*_FEATURES) + """,
 eft AS (SELECT property_id, 0.4 * foot_traffic_proxy + 0.3 * ln(1 + total_aadt) + 0.2 * population_density
                + 0.1 * competitor_count AS raw FROM property_features),
 eft_stats AS (SELECT min(raw) AS lo, max(raw) AS hi FROM eft)
@@ -501,7 +466,7 @@ def _clip(x: str, lo: int, hi: int) -> str:
     return f"CASE WHEN ({x}) < {lo} THEN {lo}.0 WHEN ({x}) > {hi} THEN {hi}.0 ELSE ({x}) END"
 
 
-RESCORE_CLIPPED_SQL = _with(*_FEATURES, _NO_COMPETITOR) + f"""
+RESCORE_CLIPPED_SQL = with_ctes(*_FEATURES, _NO_COMPETITOR) + f"""
 SELECT property_id,
   {_clip('100.0 * (0.4 * cheap + 0.3 * median_household_income + 0.3 * foot_traffic_proxy)', 1, 100)}
     AS recalc_business_suitability_score,
@@ -522,25 +487,25 @@ raw_rescore AS (SELECT property_id, property_category,
           + 0.1 * population_density) AS raw_category_fit_score,
   0.5 * population_density + 0.5 * spending_adjusted AS raw_market_saturation_index
 FROM nc)"""
-RESCORE_RAW_SQL = _with(*_FEATURES, _NO_COMPETITOR, _RAW_RESCORE) + """
+RESCORE_RAW_SQL = with_ctes(*_FEATURES, _NO_COMPETITOR, _RAW_RESCORE) + """
 SELECT property_id, raw_business_suitability_score, raw_longevity_score, raw_category_fit_score,
        raw_market_saturation_index FROM raw_rescore"""
-NO_COMPETITOR_SHORTLIST_SQL = _with(*_FEATURES, _NO_COMPETITOR, _RAW_RESCORE) + """
+NO_COMPETITOR_SHORTLIST_SQL = with_ctes(*_FEATURES, _NO_COMPETITOR, _RAW_RESCORE) + """
 SELECT property_category, CAST(rank AS INTEGER) AS rank, property_id, raw_business_suitability_score FROM (
   SELECT *, row_number() OVER (PARTITION BY property_category
                                ORDER BY raw_business_suitability_score DESC, property_id) AS rank
   FROM raw_rescore WHERE raw_business_suitability_score IS NOT NULL AND property_category IS NOT NULL)
 WHERE rank <= 10"""
-COMPETITOR_PRESENCE_SQL = _with(*_FEATURES) + """
+COMPETITOR_PRESENCE_SQL = with_ctes(*_FEATURES) + """
 SELECT has_competitors, count(*) AS properties FROM property_features GROUP BY has_competitors"""
-MAP_CENTRE_SQL = _with(*_FEATURES) + """
+MAP_CENTRE_SQL = with_ctes(*_FEATURES) + """
 SELECT count(*) AS points, avg(latitude) AS centre_latitude, avg(longitude) AS centre_longitude
 FROM property_features
 WHERE price_per_sqft > 0 AND competitor_count > 0 AND total_aadt IS NOT NULL
   AND foot_traffic_proxy IS NOT NULL AND NOT (latitude = 0 AND longitude = 0)"""
 
 _REVIEW = ("rating", "user_ratings_total", "aggregate_sentiment", "business_age", "weighted_rating")
-DESCRIBE_MEASURES_SQL = _with(*_WAREHOUSE, VIEW_CTE) + "\n" + "\nUNION ALL\n".join(
+DESCRIBE_MEASURES_SQL = with_ctes(*WAREHOUSE_CTES, VIEW_CTE) + "\n" + "\nUNION ALL\n".join(
     f"SELECT '{m}' AS measure, count({m}) AS count, avg({m}) AS mean, stddev_samp({m}) AS stddev, "
     f"min({m}) AS min, quantile_cont({m}, 0.25) AS q25, quantile_cont({m}, 0.5) AS q50, "
     f"quantile_cont({m}, 0.75) AS q75, max({m}) AS max FROM competitor_view" for m in _REVIEW)
@@ -548,7 +513,7 @@ _LABELLED = f"""
 labelled AS (SELECT {LABEL_EXPR} AS success_label, rating, aggregate_sentiment, user_ratings_total,
                     coalesce(business_age, 0) AS business_age FROM competitor_view)"""
 _GROUP_MEASURES = ("rating", "aggregate_sentiment", "user_ratings_total", "business_age")
-SUCCESS_GROUP_STATS_SQL = _with(*_WAREHOUSE, VIEW_CTE, _LABELLED) + "\n" + "\nUNION ALL\n".join(
+SUCCESS_GROUP_STATS_SQL = with_ctes(*WAREHOUSE_CTES, VIEW_CTE, _LABELLED) + "\n" + "\nUNION ALL\n".join(
     f"SELECT success_label, '{m}' AS measure, avg({m}) AS mean, stddev_samp({m}) AS stddev, "
     f"quantile_cont({m}, 0.5) AS median FROM labelled GROUP BY success_label" for m in _GROUP_MEASURES)
 _AGE0 = """
@@ -564,9 +529,9 @@ def _corr(a: str, b: str) -> str:
     return f"SELECT '{a}' AS measure_a, '{b}' AS measure_b, CASE WHEN {defined} THEN {value} END FROM rc"
 
 
-REVIEW_CORRELATIONS_SQL = _with(*_WAREHOUSE, VIEW_CTE, _AGE0) + "\n" + "\nUNION ALL\n".join(
+REVIEW_CORRELATIONS_SQL = with_ctes(*WAREHOUSE_CTES, VIEW_CTE, _AGE0) + "\n" + "\nUNION ALL\n".join(
     _corr(a, b) for a in _GROUP_MEASURES for b in _GROUP_MEASURES)
-FILL_DENSITY_MEDIAN_SQL = _with(*_WAREHOUSE, VIEW_CTE) + """,
+FILL_DENSITY_MEDIAN_SQL = with_ctes(*WAREHOUSE_CTES, VIEW_CTE) + """,
 dens AS (SELECT v.competitor_id, v.census_tract,
                 CASE WHEN a.area > 0 THEN v.total_population / (a.area * 1e15) END AS density
          FROM competitor_view v LEFT JOIN areas a USING (census_tract)),

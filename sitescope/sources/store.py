@@ -103,5 +103,12 @@ class Warehouse:
             self.write(name, self._builders[name](self))
         return self.read(name)
 
+    def sql(self, query: str, tables: tuple[str, ...] = ()) -> DataFrame:
+        """Run Spark SQL over committed tables, each registered as a temporary
+        view under its own name (built first if missing)."""
+        for name in tables:
+            self.table(name).createOrReplaceTempView(name)
+        return self.spark.sql(query)
+
     def checkpoint_dir(self) -> str:
         return ensure_checkpoint_dir(self.spark, f"{self.root}/checkpoints")

@@ -27,8 +27,6 @@ CASES = [
     (jobs.property_spending, Q.PROPERTY_SPENDING_SQL),
     (jobs.label_encode_business_types, Q.BUSINESS_TYPE_CODES_SQL),
     (jobs.competitor_count_per_row, Q.COMPETITOR_COUNT_PER_ROW_SQL),
-    (jobs.model_accuracy, Q.MODEL_ACCURACY_SQL),
-    (jobs.classification_report, Q.CLASSIFICATION_REPORT_SQL),
     (jobs.competitors_by_category, Q.COMPETITORS_BY_CATEGORY_SQL),
     (jobs.tract_market_summary, Q.TRACT_MARKET_SUMMARY_SQL),
     (jobs.taxonomy_coverage, Q.TAXONOMY_COVERAGE_SQL),
@@ -36,8 +34,6 @@ CASES = [
     (jobs.validate_listings, Q.LISTING_QUARANTINE_SQL),
     (jobs.validate_competitor_places, Q.COMPETITOR_PLACE_QUARANTINE_SQL),
     (jobs.listing_stream_ingest, Q.CURRENT_LISTINGS_SQL),
-    (jobs.upsert_properties, Q.PROPERTY_UPSERT_SQL),
-    (jobs.upsert_competitors, Q.COMPETITOR_UPSERT_SQL),
     (jobs.competitor_stream_rollup, Q.COMPETITOR_ROLLUP_SQL),
     (jobs.rating_histogram, Q.RATING_HISTOGRAM_SQL),
     (jobs.null_counts_per_feed, Q.NULL_COUNTS_PER_FEED_SQL),

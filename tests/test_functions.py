@@ -146,3 +146,11 @@ def test_csv_feed_with_original_headers(spark, tmp_path):
     t = read_csv_feed(spark, str(path2), "traffic_counts").collect()
     assert (t[0].property_id, t[0].nearest_station, t[0].back_aadt, t[0].ahead_aadt) == (7, "Station A", 12.5, None)
     assert (t[1].property_id, t[1].back_aadt) == (None, None)
+
+
+def test_sql_over_committed_tables(spark, small_dir):
+    from sitescope.jobs import open_warehouse
+
+    wh = open_warehouse(spark, small_dir)
+    rows = wh.sql("SELECT count(*) AS n FROM categories", ("categories",)).first()
+    assert rows.n == wh.table("categories").count()

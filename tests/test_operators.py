@@ -163,3 +163,16 @@ def test_smote_balances_classes_with_points_between_neighbours(spark):
     assert len(synth) == 48 and all(r.id is None for r in synth)
     assert all(5 <= r.x <= 6 and 5 <= r.y <= 6 for r in synth)
     assert sum(1 for r in out if not r.synthetic) == len(rows)
+
+
+@pytest.mark.parametrize("cut", ["2024-04-01", "2024-10-01"])
+def test_load_then_merge_equals_whole_build(spark, odd_dir, cut):
+    from sitescope import jobs
+
+    listings = jobs.raw_feed(spark, odd_dir, "listings")
+    early = F.col("listed_at") < F.lit(cut).cast("timestamp")
+    jobs.load_properties(spark, odd_dir, listings.where(early))
+    once = jobs.merge_properties(spark, odd_dir, listings.where(~early)).collect()
+    twice = jobs.merge_properties(spark, odd_dir, listings.where(~early)).collect()
+    whole = jobs.build_properties(spark, odd_dir).select(*once[0].__fields__).collect()
+    assert sorted(map(tuple, once)) == sorted(map(tuple, whole)) == sorted(map(tuple, twice))
