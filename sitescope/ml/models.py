@@ -78,15 +78,26 @@ def assemble(df: DataFrame, features: Sequence[str], medians: dict[str, float])
     return out.drop(*[f"_in_{c}" for c in features])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread training rows over the session's cores before fitting.
+# Rows per partition when fitting. A single fit spreads its rows over the
+# cores. Each tree level also aggregates one histogram per open node from
+# every partition, even from partitions holding none of the node's rows, so
+# a grid search, which runs many fits at once, gives each fit few, full
+# partitions instead: less work in total for the same number of busy cores.
+FIT_ROWS_PER_PARTITION = 2_000
+GRID_ROWS_PER_PARTITION = 50_000
 
-    Tree learners make one aggregation pass per tree level; a small feature
-    table read from one file would run every pass as a single task.
-    Round-robin repartitioning sorts rows first, so the spread is
+
+def spread(df: DataFrame, rows_per_partition: int) -> DataFrame:
+    """Repartition training rows to about ``rows_per_partition`` rows per
+    partition, between 1 and the session's default parallelism.
+
+    Round-robin repartitioning sorts rows first, so the layout is
     deterministic and a refit gives the same model.
     """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    rows = df.count()
+    parts = max(1, min(parallelism, -(-rows // rows_per_partition)))
+    return df.repartition(parts)
 
 
 class BoostedSuccessModel:
@@ -106,7 +117,8 @@ class BoostedSuccessModel:
             parallel: bool = True) -> BoostedSuccessModel:
         medians = training_medians(train, features)
         data = spread(assemble(train.withColumn(LABEL_INDEX, label_index(F.col(label))),
-                               features, medians).select(FEATURES, LABEL_INDEX)).persist()
+                               features, medians).select(FEATURES, LABEL_INDEX),
+                      FIT_ROWS_PER_PARTITION).persist()
         try:
             def fit_class(k: int) -> GBTClassificationModel:
                 binary = data.select(FEATURES, (F.col(LABEL_INDEX) == k).cast("double").alias("y"))
@@ -180,7 +192,8 @@ class ForestSuccessModel:
             seed: int = 42) -> ForestSuccessModel:
         medians = training_medians(train, features)
         data = spread(assemble(train.withColumn(LABEL_INDEX, label_index(F.col(label))),
-                               features, medians).select(FEATURES, LABEL_INDEX)).persist()
+                               features, medians).select(FEATURES, LABEL_INDEX),
+                      FIT_ROWS_PER_PARTITION).persist()
         try:
             model = forest_estimator(trees, depth, min_leaf, seed).fit(data)
         finally:
@@ -238,7 +251,7 @@ def stratified_folds(df: DataFrame, label: str, key: str, folds: int = 3, seed:
 
 def tune_forest(train: DataFrame, features: Sequence[str], label: str = "success_label",
                 key: str = "competitor_id", folds: int = 3, seed: int = 42,
-                grid: Sequence[tuple] = FOREST_GRID, parallelism: int = 4):
+                grid: Sequence[tuple] = FOREST_GRID, parallelism: int | None = None):
     """Grid search by stratified k-fold accuracy; returns (rows, winner).
 
     ``rows`` lists (trees, depth, min_leaf, mean_accuracy, is_best); the
@@ -247,10 +260,12 @@ def tune_forest(train: DataFrame, features: Sequence[str], label: str = "success
     from pyspark.ml.evaluation import MulticlassClassificationEvaluator
     from pyspark.ml.tuning import CrossValidator
 
+    parallelism = parallelism or train.sparkSession.sparkContext.defaultParallelism
+
     medians = training_medians(train, features)
     data = spread(assemble(stratified_folds(train, label, key, folds, seed)
                            .withColumn(LABEL_INDEX, label_index(F.col(label))), features, medians)
-                  .select(FEATURES, LABEL_INDEX, "fold")).persist()
+                  .select(FEATURES, LABEL_INDEX, "fold"), GRID_ROWS_PER_PARTITION).persist()
     try:
         est = forest_estimator(100, None, 1, seed)
         maps = [{est.numTrees: t, est.maxDepth: MAX_TREE_DEPTH if d is None else d,
