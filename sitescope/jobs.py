@@ -255,7 +255,8 @@ def _model_ready(wh: Warehouse, name: str) -> bool:
 def _fit_success_model(wh: Warehouse) -> BoostedSuccessModel:
     train = _labelled(wh).where(F.col("split") == TRAIN)
     model = BoostedSuccessModel.fit(train, feats.SITE9)
-    model.save(wh.spark, wh.model_path(SUCCESS_MODEL))
+    codes = feats.business_type_codes(_competitor_view(wh))
+    model.save(wh.spark, wh.model_path(SUCCESS_MODEL), {"category_codes": codes})
     wh.models[SUCCESS_MODEL] = model
     return model
 

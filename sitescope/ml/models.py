@@ -162,11 +162,17 @@ class BoostedSuccessModel:
         return {f: s / len(self.class_models) for f, s in zip(self.features, sums)}
 
     # persistence ------------------------------------------------------------
-    def save(self, spark: SparkSession, path: str) -> None:
+    def save(self, spark: SparkSession, path: str, tables: dict[str, DataFrame] | None = None) -> None:
+        """Save the class models, a metadata row (features, medians, class
+        order, parameters) and any lookup ``tables`` (such as the category
+        codes the type feature was built with) as Parquet beside them."""
         for k, model in enumerate(self.class_models):
             model.write().overwrite().save(f"{path}/class_{k}")
+        for name, table in (tables or {}).items():
+            table.write.mode("overwrite").parquet(f"{path}/{name}")
         meta = json.dumps({"features": self.features, "medians": self.medians,
-                           "classes": CLASSES, "params": self.params})
+                           "classes": CLASSES, "params": self.params,
+                           "tables": sorted(tables or {})})
         spark.createDataFrame([(meta,)], "metadata string").coalesce(1) \
              .write.mode("overwrite").text(f"{path}/metadata")
 

@@ -7,7 +7,6 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from sitescope.functions.rules import CLASSES
 from sitescope.ml import evaluation
@@ -51,8 +50,10 @@ def test_boosted_model_learns_and_round_trips(spark, learnable, tmp_path):
     acc = sum(r.predicted_label == r.success_label for r in preds) / len(preds)
     assert acc > _majority_share(test)
 
-    model.save(spark, str(tmp_path / "boosted"))
+    codes = spark.createDataFrame([(1, 0), (7, 1)], "business_type_id long, business_type_encoded int")
+    model.save(spark, str(tmp_path / "boosted"), {"category_codes": codes})
     again = BoostedSuccessModel.load(spark, str(tmp_path / "boosted"))
+    assert spark.read.parquet(str(tmp_path / "boosted" / "category_codes")).count() == 2
     a = {r.competitor_id: (r.predicted_label, r.successful_prob) for r in preds}
     b = {r.competitor_id: (r.predicted_label, r.successful_prob) for r in again.predict(test).collect()}
     assert a == b
@@ -132,4 +133,3 @@ def test_label_counts_shares_sum_to_one(spark, learnable):
     rows = label_counts(learnable, "success_label", "n").collect()
     assert sum(r.share for r in rows) == pytest.approx(1.0)
     assert sum(r.n for r in rows) == 900
-    assert F is not None
