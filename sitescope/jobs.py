@@ -706,6 +706,13 @@ def competitors_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
     return profiling.competitors_by_category(_labelled_view(open_warehouse(spark, raw_dir)))
 
 
+def category_market_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per property category: properties, those without competitors, and mean
+    price per square foot, expected foot traffic and market saturation."""
+    pf = open_warehouse(spark, raw_dir).table("property_features")
+    return profiling.category_market_summary(scoring.score_properties(pf, None, None))
+
+
 def tract_market_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per tract: properties, prices, nearby competitors, income and density."""
     wh = open_warehouse(spark, raw_dir)

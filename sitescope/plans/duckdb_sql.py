@@ -540,3 +540,17 @@ SELECT competitor_id, CASE WHEN density IS NULL OR census_tract IS NULL THEN m.m
          AS population_density,
        (density IS NULL OR census_tract IS NULL) AS filled
 FROM dens, m"""
+
+CATEGORY_MARKET_SUMMARY_SQL = with_ctes(*_FEATURES, DENSITY_CTE) + """,
+eft AS (SELECT property_id, 0.4 * foot_traffic_proxy + 0.3 * ln(1 + total_aadt) + 0.2 * population_density
+               + 0.1 * competitor_count AS raw FROM property_features),
+eft_stats AS (SELECT min(raw) AS lo, max(raw) AS hi FROM eft),
+scored AS (
+  SELECT f.property_category, f.competitor_count, f.price_per_sqft,
+         CASE WHEN hi > lo THEN 1 + (e.raw - lo) / (hi - lo) * 99 END AS eft_score,
+         10.0 * s.competitor_density_scaled * (1.0 - s.sentiment_scaled) AS msi
+  FROM property_features f JOIN eft e USING (property_id) JOIN saturation s USING (property_id), eft_stats)
+SELECT property_category, count(*) AS properties, count(*) FILTER (WHERE competitor_count = 0)
+         AS without_competitors, avg(price_per_sqft) AS mean_price_per_sqft,
+       avg(eft_score) AS mean_expected_foot_traffic, avg(msi) AS mean_market_saturation
+FROM scored WHERE property_category IS NOT NULL GROUP BY property_category"""

@@ -230,3 +230,17 @@ def tract_market_summary(properties: DataFrame, demographics: DataFrame,
                   .select("census_tract", "properties", "priced_properties", "mean_price_per_sqft",
                           F.col("competitors").cast("bigint"), "mean_weighted_rating",
                           "median_household_income", "population_density"))
+
+
+def category_market_summary(scores: DataFrame) -> DataFrame:
+    """Per property category: candidate properties, those without any
+    competitor, and mean price per square foot, expected foot-traffic score
+    and market saturation (nulls skipped). Properties without a category are
+    left out."""
+    return (scores.where(F.col("property_category").isNotNull())
+            .groupBy("property_category")
+            .agg(F.count(F.lit(1)).alias("properties"),
+                 F.count_if(F.col("competitor_count") == 0).alias("without_competitors"),
+                 F.avg("price_per_sqft").alias("mean_price_per_sqft"),
+                 F.avg("expected_foot_traffic_score").alias("mean_expected_foot_traffic"),
+                 F.avg("market_saturation_index").alias("mean_market_saturation")))

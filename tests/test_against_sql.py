@@ -65,6 +65,7 @@ LOG_CASES = [
     (jobs.success_group_stats, Q.SUCCESS_GROUP_STATS_SQL),
     (jobs.review_correlations, Q.REVIEW_CORRELATIONS_SQL),
     (jobs.fill_density_median, Q.FILL_DENSITY_MEDIAN_SQL),
+    (jobs.category_market_summary, Q.CATEGORY_MARKET_SUMMARY_SQL),
 ]
 
 
