@@ -17,7 +17,7 @@ from sitescope.functions.rules import SPENDING_RATES
 from sitescope.operators.dedupe import first_per_key, latest_per_key
 from sitescope.operators.joins import sized_broadcast
 from sitescope.operators.ranking import dense_codes
-from sitescope.operators.stats import column_stats, fill_mean, fill_median_approx
+from sitescope.operators.stats import column_stats, fill_mean
 
 RACE_GROUPS = {
     "american": "white_alone",
