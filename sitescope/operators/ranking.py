@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitescope.operators.joins import sized_broadcast
+
 ColumnOrName = Column | str
 
 _PID, _IDX, _OFF, _CNT = "_rk_pid", "_rk_idx", "_rk_off", "_rk_cnt"
@@ -81,20 +83,69 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
 
 
 def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
-                    group: Sequence[str] = ()) -> DataFrame:
+                    group: Sequence[str] = (), accuracy: int = 10000) -> DataFrame:
     """Linearly interpolated quantiles of the non-null values, per group.
 
     The q-quantile of sorted values v0..v(n-1) lies at position q × (n − 1).
-    Computed from one distributed sort: only the (at most two) rows next to
-    each target position are kept, so no group is gathered in one task.
-    Returns one row per group with ``n`` and one column ``q_<i>`` per entry of
-    ``probs`` (null when the group has no value).
+    A first pass finds, with ``percentile_approx``, values bracketing each
+    target position; only the rows between them (a share of about
+    6 / ``accuracy`` of the rows, plus ties) are then ranked exactly, offset
+    by the count of rows below the bracket. If a bracket turns out not to
+    contain its target, the whole column is ranked instead, so the result is
+    exact either way. Returns one row per group with ``n`` and one column
+    ``q_<i>`` per entry of ``probs``.
     """
     keyed = list(group) or ["_qg"]
     if not group:
         df = df.withColumn("_qg", F.lit(0))
-    group = keyed
-    values = df.select(*group, F.col(value_col).alias("_qv")).where(F.col("_qv").isNotNull())
+    values = df.select(*keyed, F.col(value_col).cast("double").alias("_qv")).where(F.col("_qv").isNotNull())
+    eps = 3.0 / accuracy
+    lo_p = [max(0.0, q - eps) for q in probs]
+    hi_p = [min(1.0, q + eps) for q in probs]
+    stats = values.groupBy(*keyed).agg(
+        F.count(F.lit(1)).alias("n"), F.min("_qv").alias("_mn"), F.max("_qv").alias("_mx"),
+        F.percentile_approx("_qv", lo_p, accuracy).alias("_lo"),
+        F.percentile_approx("_qv", hi_p, accuracy).alias("_hi"))
+    brackets = []
+    for i, q in enumerate(probs):
+        pos = F.lit(float(q)) * (F.col("n") - 1)
+        brackets.append(F.struct(
+            F.lit(i).alias("i"), pos.alias("pos"),
+            F.floor(pos).cast("long").alias("p_lo"), F.ceil(pos).cast("long").alias("p_hi"),
+            (F.col("_mn") if lo_p[i] == 0.0 else F.col("_lo")[i]).alias("lo"),
+            (F.col("_mx") if hi_p[i] == 1.0 else F.col("_hi")[i]).alias("hi")))
+    windows = stats.select(*keyed, "n", F.explode(F.array(*brackets)).alias("b")).select(
+        *keyed, "n", "b.*").checkpoint(eager=True)
+    tagged = values.join(sized_broadcast(windows), keyed)
+    below = tagged.groupBy(*keyed, "i").agg(
+        F.count_if(F.col("_qv") < F.col("lo")).alias("below"),
+        F.count_if((F.col("_qv") >= F.col("lo")) & (F.col("_qv") <= F.col("hi"))).alias("inside"))
+    checked = windows.join(below, [*keyed, "i"], "left").fillna({"below": 0, "inside": 0})
+    covered = checked.where((F.col("below") > F.col("p_lo"))
+                            | (F.col("p_hi") > F.col("below") + F.col("inside") - 1)).limit(1).count() == 0
+    if not covered:
+        out = _quantiles_by_full_sort(values, keyed, probs)
+        return out.drop("_qg") if "_qg" in keyed else out
+    inside = tagged.where((F.col("_qv") >= F.col("lo")) & (F.col("_qv") <= F.col("hi"))) \
+                   .select(*keyed, "i", "_qv")
+    ranked = with_group_row_number(inside, [*keyed, "i"], [F.col("_qv").asc()], "_wpos")
+    picked = (ranked.join(sized_broadcast(checked.select(*keyed, "i", "pos", "p_lo", "p_hi", "below")),
+                          [*keyed, "i"])
+              .withColumn("_gpos", F.col("below") + F.col("_wpos") - 1)
+              .where((F.col("_gpos") == F.col("p_lo")) | (F.col("_gpos") == F.col("p_hi")))
+              .groupBy(*keyed, "i", "pos")
+              .agg(F.max(F.when(F.col("_gpos") == F.col("p_lo"), F.col("_qv"))).alias("vlo"),
+                   F.max(F.when(F.col("_gpos") == F.col("p_hi"), F.col("_qv"))).alias("vhi"))
+              .withColumn("q", F.col("vlo") + (F.col("pos") - F.floor("pos")) * (F.col("vhi") - F.col("vlo"))))
+    pivoted = picked.groupBy(*keyed).agg(
+        *[F.max(F.when(F.col("i") == i, F.col("q"))).alias(f"q_{i}") for i in range(len(probs))])
+    out = stats.select(*keyed, "n").join(pivoted, keyed, "left")
+    return out.drop("_qg") if "_qg" in keyed else out
+
+
+def _quantiles_by_full_sort(values: DataFrame, group: list[str], probs: Sequence[float]) -> DataFrame:
+    """Interpolated quantiles from a rank of every value (the exact fallback):
+    one distributed sort, keeping only the rows next to each target position."""
     ranked = with_group_row_number(values, group, [F.col("_qv").asc()], "_qpos")
     counts = values.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
     # Each value row checks its own position against the targets; only the
@@ -116,5 +167,4 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
                                 * (F.col("vhi") - F.col("vlo"))))
     pivoted = picked.groupBy(*group).agg(
         *[F.max(F.when(F.col("i") == i, F.col("q"))).alias(f"q_{i}") for i in range(len(probs))])
-    out = counts.join(pivoted, group, "left")
-    return out.drop("_qg") if "_qg" in group else out
+    return counts.join(pivoted, group, "left")
