@@ -260,29 +260,44 @@ def tune_forest(train: DataFrame, features: Sequence[str], label: str = "success
                 grid: Sequence[tuple] = FOREST_GRID, parallelism: int | None = None):
     """Grid search by stratified k-fold accuracy; returns (rows, winner).
 
-    ``rows`` lists (trees, depth, min_leaf, mean_accuracy, is_best); the
-    winner is refit on all training rows.
+    ``rows`` lists (trees, depth, min_leaf, mean_accuracy, is_best); ties go
+    to the earlier grid point. All (grid point, fold) fits run in one pool of
+    ``parallelism`` threads, largest forests first so that the pool stays
+    busy to the end; each fit gets few, full partitions. The winner is then
+    refit on all training rows, spread over the cores.
     """
     from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-    from pyspark.ml.tuning import CrossValidator
 
     parallelism = parallelism or train.sparkSession.sparkContext.defaultParallelism
-
     medians = training_medians(train, features)
     data = spread(assemble(stratified_folds(train, label, key, folds, seed)
                            .withColumn(LABEL_INDEX, label_index(F.col(label))), features, medians)
                   .select(FEATURES, LABEL_INDEX, "fold"), GRID_ROWS_PER_PARTITION).persist()
+    evaluator = MulticlassClassificationEvaluator(labelCol=LABEL_INDEX, metricName="accuracy")
+
+    def cost(point: tuple) -> tuple:
+        trees, depth, leaf = point
+        return (-trees, -(MAX_TREE_DEPTH if depth is None else depth), leaf)
+
+    def score(job: tuple[int, int]) -> tuple[int, int, float]:
+        i, fold = job
+        trees, depth, leaf = grid[i]
+        model = forest_estimator(trees, depth, leaf, seed).fit(data.where(F.col("fold") != fold))
+        return i, fold, evaluator.evaluate(model.transform(data.where(F.col("fold") == fold)))
+
+    jobs = sorted(((i, f) for i in range(len(grid)) for f in range(folds)),
+                  key=lambda job: cost(grid[job[0]]))
     try:
-        est = forest_estimator(100, None, 1, seed)
-        maps = [{est.numTrees: t, est.maxDepth: MAX_TREE_DEPTH if d is None else d,
-                 est.minInstancesPerNode: leaf} for t, d, leaf in grid]
-        evaluator = MulticlassClassificationEvaluator(labelCol=LABEL_INDEX, metricName="accuracy")
-        cv = CrossValidator(estimator=est, estimatorParamMaps=maps, evaluator=evaluator,
-                            numFolds=folds, foldCol="fold", parallelism=parallelism, seed=seed)
-        fitted = cv.fit(data)
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            results = list(pool.map(score, jobs))
     finally:
         data.unpersist()
-    scores = list(fitted.avgMetrics)
+    scores = [0.0] * len(grid)
+    for i, _, acc in results:
+        scores[i] += acc / folds
     best = max(range(len(grid)), key=lambda i: (scores[i], -i))
     rows = [(t, d, leaf, float(scores[i]), i == best) for i, (t, d, leaf) in enumerate(grid)]
-    return rows, ForestSuccessModel(features, medians, fitted.bestModel)
+    trees, depth, leaf = grid[best]
+    winner = ForestSuccessModel.fit(train, features, label, trees=trees, depth=depth,
+                                    min_leaf=leaf, seed=seed)
+    return rows, winner
