@@ -48,9 +48,11 @@ def _initial_side(ranges: dict[str, float], n: int, per_cell: int, max_split: in
 
 
 def knn_within(points: DataFrame, key: str, features: Sequence[str], k: int,
-               per_cell: int = 16, max_split: int = 3) -> DataFrame:
-    """For every point: ``neighbours``, an array of up to ``k`` structs
-    (key, distance, features…) of its nearest other points, nearest first.
+               per_cell: int = 16, max_split: int = 3,
+               probes: DataFrame | None = None) -> DataFrame:
+    """For every point (or every key in ``probes``): ``neighbours``, an array
+    of up to ``k`` structs (key, distance, features…) of its nearest other
+    points, nearest first.
 
     ``points`` holds one class: ``key`` and the numeric ``features``, all
     non-null.
@@ -68,7 +70,7 @@ def knn_within(points: DataFrame, key: str, features: Sequence[str], k: int,
     ranges = {f: float(st[f"hi_{f}"] - st[f"lo_{f}"]) for f in feats}
     side, split_dims = _initial_side(ranges, n, per_cell, max_split)
     pts = points.select(key, *[F.col(f).cast("double").alias(f) for f in feats])
-    remaining = pts
+    remaining = pts if probes is None else pts.join(probes.select(key), key, "left_semi")
     done: list[DataFrame] = []
     while True:
         active = [f for f in split_dims if ranges[f] > side]

@@ -42,12 +42,13 @@ def smote(df: DataFrame, key: str, label: str, features: Sequence[str], k: int =
         if need <= 0 or n < 2:
             continue
         members = base.where(F.col(label) == cls).drop(label)
-        neighbours = knn_within(members, key, feats, k)
         ordered = with_row_number(members.withColumn("_h", uniform(F.col(key), seed, "smote-order")),
                                   [F.col("_h"), F.col(key)], "_pos")
         copies = F.lit(need // n) + (F.col("_pos") <= F.lit(need % n)).cast("int")
-        seeds = (ordered.join(neighbours, key).withColumn("_copies", copies)
-                 .where(F.col("_copies") > 0)
+        chosen = ordered.withColumn("_copies", copies).where(F.col("_copies") > 0)
+        # Only the rows that seed synthetic points need their neighbours.
+        neighbours = knn_within(members, key, feats, k, probes=chosen)
+        seeds = (chosen.join(neighbours, key)
                  .withColumn("_j", F.explode(F.sequence(F.lit(1), F.col("_copies")))))
         pick = (F.floor(_draw(seed, "smote-pick", F.col(key), F.col("_j"))
                         * F.size("neighbours")) + 1).cast("int")
