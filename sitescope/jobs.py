@@ -351,7 +351,7 @@ def oversample(rows: DataFrame, features: tuple[str, ...] = SMOTE_FEATURES, k: i
 
 
 def compare_models(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Held-out accuracy of the study's forests and boosted models, each with
+    """Held-out accuracy of the forests and boosted models, each with
     its own feature set, on the same test rows."""
     wh = open_warehouse(spark, raw_dir)
     labelled = _labelled(wh)
