@@ -29,7 +29,6 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from sitescope.llm import repeats
 
 SPACE = " \t\n\v\f\r"
-_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 _RESULT = StructType([StructField("n_lines", LongType()), StructField("n_dropped", LongType()),
                       StructField("kept_text", StringType())])
 
@@ -39,7 +38,8 @@ def line_digest(line: str, min_chars: int) -> bytes | None:
     key = line.strip(SPACE)
     if len(key) < min_chars:
         return None
-    return hashlib.blake2b(key.translate(_LOWER).encode(), digest_size=16).digest()
+    # bytes.lower() changes A-Z only
+    return hashlib.blake2b(key.encode().lower(), digest_size=16).digest()
 
 
 def _digests(text: str | None, min_chars: int) -> list[bytes]:
@@ -61,8 +61,7 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = 10, document: str
     ``log_cells`` sets the size of the filters: 2**28 bits take 32 MB.
     """
     def keys_of(texts: pa.Array) -> Iterator[np.ndarray]:
-        for value in texts:
-            yield _short(_digests(value.as_py(), min_chars))
+        yield _short([key for value in texts for key in _digests(value.as_py(), min_chars)])
 
     shared = repeats.shared_keys(documents.select(text), keys_of, repeats.Shape(log_cells, 3, False))
 

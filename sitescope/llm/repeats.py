@@ -131,9 +131,12 @@ def later_occurrences(found: DataFrame, key: str, document: str) -> DataFrame:
     """For each document, the keys (column ``repeats``) that a document with a
     smaller id has too. ``found`` has one row for each key of a document.
 
-    The smallest id per key is a partial aggregate, and the join back is one
-    that Spark can split, so a key found in most documents strains no task.
+    The smallest id per key is a partial aggregate. Grouping by the key's hash
+    too makes Spark shuffle the result for the join, which it can then split
+    where one key is found in most documents.
     """
-    first = found.groupBy(key).agg(F.min(document).alias("first_document"))
+    first = (found.groupBy(key, F.hash(key).alias("key_hash"))
+             .agg(F.min(document).alias("first_document"), F.max(document).alias("last_document"))
+             .where("last_document > first_document").select(key, "first_document"))
     return (found.join(first, key).where(F.col(document) > F.col("first_document"))
             .groupBy(document).agg(F.collect_list(key).alias("repeats")))
