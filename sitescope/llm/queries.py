@@ -11,10 +11,12 @@ import os
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
-from sitescope.llm import lines, mixing, passages, tokens
+from sitescope.llm import lines, mixing, passages, tokens, toxicity
+from sitescope.llm.near_duplicates import near_duplicate_classes
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,7 +42,7 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(BinaryType())
 def _id_bytes(ids: pa.Array) -> pa.Array:
     """Ids as little-endian 32-bit integers."""
     return pa.array([np.asarray(x.values).astype("<i4").tobytes() for x in ids], pa.binary())
@@ -62,3 +64,23 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     the size and the target of its source."""
     mixed = mixing.mix_sources(_table(spark, folder, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near duplicates of every document (five-word runs, similarity
+    of 0.8 or more) and how many documents it is linked to."""
+    return near_duplicate_classes(_table(spark, folder, "documents"))
+
+
+def _fold(parts: int) -> Column:
+    """A document's part out of ``parts``, from the CRC-32 of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document. Labels of one third, the held-out documents, are not used."""
+    documents = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").where(_fold(3) != 1)
+    model = toxicity.train(documents, labels)
+    return toxicity.score(documents, model).select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
