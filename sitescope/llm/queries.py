@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from sitescope.llm import lines, mixing, passages, tokens, toxicity
+from sitescope.llm import fingerprints, lines, mixing, neighbours, passages, personal_data, quality, tokens, toxicity
 from sitescope.llm.near_duplicates import near_duplicate_classes
 
 
@@ -84,3 +84,31 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(documents, labels)
     return toxicity.score(documents, model).select(
         "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document. Labels of one fifth, the held-out documents, are not used."""
+    described = quality.describe(_table(spark, folder, "documents")).checkpoint()
+    model = quality.train(described, _table(spark, folder, "labels").where(_fold(5) != 0))
+    return quality.score(described, model).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version of it, and how
+    alike they are to each other and to the next document."""
+    return fingerprints.compare_with_edits(_table(spark, folder, "documents"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    return neighbours.nearest(_table(spark, folder, "embeddings"), "vec_id % 20 = 0")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of personal data in every document and their number by kind."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    counts = [personal_data.count_kind(F.col("base"), kind).alias(f"n_{kind}")
+              for kind in personal_data.RULES]
+    return found.select("doc_id", *counts, F.sha2(personal_data.span_list(F.col("base")), 256).alias("base_sha256"),
+                        personal_data.span_list(F.col("spans")).alias("spans"))

@@ -32,7 +32,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import DoubleType, LongType
 
 from sitescope.llm.words import Words, ngrams, pieces, split_words, text_of_word
 
@@ -354,15 +354,17 @@ def _matches(rows: DataFrame, matcher: Landmarks, keep: str) -> DataFrame:
     return rows.mapInArrow(run, f"`{keep}` {kind}, matches array<float>")
 
 
-def score(documents: DataFrame, model: ToxicityModel, document: str = "doc_id", text: str = "text") -> DataFrame:
-    """Return each document's id and ``score`` (0 to 1, higher: more likely toxic)."""
+def score_column(model: ToxicityModel):
+    """A column function: the toxicity of a text column (0 to 1, higher: more likely toxic)."""
     matcher = Landmarks(model.strings) if model.strings else None
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = matcher.describe(batch.column(1)) if matcher else np.zeros((batch.num_rows, 0))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.scores(found).astype(float))],
-                                             names=[document, "score"])
+    @F.arrow_udf(DoubleType())
+    def scores(texts: pa.Array) -> pa.Array:
+        found = matcher.describe(texts) if matcher else np.zeros((len(texts), 0))
+        return pa.array(model.scores(found).astype(float))
+    return scores
 
-    kind = documents.schema[document].dataType.simpleString()
-    return documents.select(document, text).mapInArrow(run, f"`{document}` {kind}, score double")
+
+def score(documents: DataFrame, model: ToxicityModel, document: str = "doc_id", text: str = "text") -> DataFrame:
+    """Return each document's id and ``score``."""
+    return documents.select(document, score_column(model)(text).alias("score"))
