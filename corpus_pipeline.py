@@ -12,9 +12,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitescope.llm import lines, mixing, queries, tokens
+from sitescope.llm import lines, mixing, near_duplicates, queries, tokens, toxicity
 from sitescope.session import ensure_checkpoint_dir, warehouse_dir
 
+TOXIC = 0.7   # score from which a document is rejected
+
+
+def without_toxic_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that the model trained on the folder's labels does not call toxic."""
+    model = toxicity.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return docs.withColumn("toxic_score", toxicity.score_column(model)("text")).where(
+        F.col("toxic_score") < TOXIC).select(*docs.columns)
+
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that an earlier document holds."""
@@ -24,6 +33,12 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
                          for c in docs.columns])
 
 
+def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The first document of each class of near duplicates, and all documents like no other."""
+    first = near_duplicates.near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id")
+    return docs.join(first, "doc_id").select(*docs.columns)
+
+
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as many times as the mix of sources takes it."""
     copies = mixing.mix_sources(docs).select("doc_id", "copies").where("copies > 0")
@@ -37,7 +52,9 @@ def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 STAGES = [
+    ("toxicity", without_toxic_documents),
     ("line_dedup", without_repeated_lines),
+    ("near_duplicates", without_near_duplicates),
     ("source_mix", mixed_sources),
     ("encode", encoded),
 ]
