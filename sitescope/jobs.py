@@ -249,14 +249,14 @@ def _labelled(wh: Warehouse) -> DataFrame:
 
 
 def _model_ready(wh: Warehouse, name: str) -> bool:
-    return wh.committed(f"{wh.model_path(name)}/metadata")
+    return wh.has_model(name)
 
 
 def _fit_success_model(wh: Warehouse) -> BoostedSuccessModel:
     train = _labelled(wh).where(F.col("split") == TRAIN)
     model = BoostedSuccessModel.fit(train, feats.SITE9)
     codes = feats.business_type_codes(_competitor_view(wh))
-    model.save(wh.spark, wh.model_path(SUCCESS_MODEL), {"category_codes": codes})
+    model.save(wh.spark, wh.new_model_path(SUCCESS_MODEL), {"category_codes": codes})
     wh.models[SUCCESS_MODEL] = model
     return model
 
@@ -307,7 +307,7 @@ def _forest(wh: Warehouse, name: str, features: tuple[str, ...], refit: bool = F
         return ForestSuccessModel.load(wh.spark, wh.model_path(name))
     train = _labelled(wh).where(F.col("split") == TRAIN)
     model = ForestSuccessModel.fit(train, features)
-    model.save(wh.spark, wh.model_path(name))
+    model.save(wh.spark, wh.new_model_path(name))
     return model
 
 
@@ -327,7 +327,7 @@ def _tuned_forest(wh: Warehouse, refit: bool = False) -> ForestSuccessModel:
     rows, model = tune_forest(train, feats.SITE7)
     wh.write("forest_tuning", wh.spark.createDataFrame(
         rows, "num_trees int, max_depth int, min_leaf int, mean_accuracy double, is_best boolean"))
-    model.save(wh.spark, wh.model_path(TUNED_FOREST))
+    model.save(wh.spark, wh.new_model_path(TUNED_FOREST))
     return model
 
 
@@ -363,7 +363,7 @@ def compare_models(spark: SparkSession, raw_dir: str) -> DataFrame:
     else:
         grown = smote(train, "competitor_id", "success_label", feats.SITE9, k=5, seed=42)
         smote_model = BoostedSuccessModel.fit(grown, feats.SITE9)
-        smote_model.save(spark, wh.model_path(smote_name))
+        smote_model.save(spark, wh.new_model_path(smote_name))
     models = [
         ("forest_review10", "review10", _forest(wh, "forest_review10", feats.REVIEW10)),
         ("forest_site7", "site7", _forest(wh, "forest_site7", feats.SITE7)),
@@ -543,7 +543,9 @@ def _fact(wh: Warehouse) -> DataFrame:
 
 def _current_fact(wh: Warehouse) -> DataFrame:
     if not wh.has("property_fact"):
-        _fact(wh)
+        built = _fact(wh)
+        if not wh.has("property_fact"):   # a stopped job wrote only the copy as built
+            wh.write("property_fact", built)
     return wh.read("property_fact")
 
 
@@ -562,12 +564,11 @@ def rescore_no_competitor_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def merge_rescored_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Merge the clipped rescores into property_fact, stamping updated_at."""
-    merged_at = datetime.now(timezone.utc)
     wh = open_warehouse(spark, raw_dir)
     fact = _current_fact(wh)
     rescore = scoring.rescore_no_competitor_clipped(wh.table("property_features"))
-    staged = wh.write("property_fact_merge", scoring.merge_rescored(fact, rescore, merged_at))
-    return wh.write("property_fact", staged)
+    merged_at = datetime.now(timezone.utc)   # later than a fact table built just now
+    return wh.write("property_fact", scoring.merge_rescored(fact, rescore, merged_at))
 
 
 def no_competitor_shortlist(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -789,8 +790,7 @@ def _load(wh: Warehouse, table: str, rows: DataFrame, key: str, ts: str) -> Data
 
 
 def _merge(wh: Warehouse, table: str, rows: DataFrame, key: str, ts: str) -> DataFrame:
-    merged = wh.write(f"{table}_merge", upsert_newest(wh.read(table), rows, key, ts))
-    return wh.write(table, merged)
+    return wh.write(table, upsert_newest(wh.read(table), rows, key, ts))
 
 
 def load_properties(spark: SparkSession, raw_dir: str, batch: DataFrame) -> DataFrame:

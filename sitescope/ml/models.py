@@ -78,26 +78,17 @@ def assemble(df: DataFrame, features: Sequence[str], medians: dict[str, float])
     return out.drop(*[f"_in_{c}" for c in features])
 
 
-# Rows per partition when fitting. A single fit spreads its rows over the
-# cores. Each tree level also aggregates one histogram per open node from
-# every partition, even from partitions holding none of the node's rows, so
-# a grid search, which runs many fits at once, gives each fit few, full
-# partitions instead: less work in total for the same number of busy cores.
-FIT_ROWS_PER_PARTITION = 2_000
-GRID_ROWS_PER_PARTITION = 50_000
+# Partitions of the training rows. Sampling in a forest depends on how rows are
+# laid out, so the layout is fixed: the same on any number of cores. The fits of
+# a grid search run side by side and get fewer partitions each.
+FIT_PARTITIONS = 8
+GRID_PARTITIONS = 2
 
 
-def spread(df: DataFrame, rows_per_partition: int) -> DataFrame:
-    """Repartition training rows to about ``rows_per_partition`` rows per
-    partition, between 1 and the session's default parallelism.
-
-    Round-robin repartitioning sorts rows first, so the layout is
-    deterministic and a refit gives the same model.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    rows = df.count()
-    parts = max(1, min(parallelism, -(-rows // rows_per_partition)))
-    return df.repartition(parts)
+def placed(df: DataFrame, columns: Sequence[str], partitions: int) -> DataFrame:
+    """Deal training rows to ``partitions`` by a hash of ``columns`` and sort
+    them, so that the layout depends on nothing but the rows."""
+    return df.repartition(partitions, *columns).sortWithinPartitions(*columns)
 
 
 class BoostedSuccessModel:
@@ -116,15 +107,15 @@ class BoostedSuccessModel:
             rounds: int = 200, depth: int = 10, rate: float = 0.1, seed: int = 42,
             parallel: bool = True) -> BoostedSuccessModel:
         medians = training_medians(train, features)
-        data = spread(assemble(train.withColumn(LABEL_INDEX, label_index(F.col(label))),
-                               features, medians).select(FEATURES, LABEL_INDEX),
-                      FIT_ROWS_PER_PARTITION).persist()
+        rows = placed(train.withColumn(LABEL_INDEX, label_index(F.col(label))),
+                      [*features, LABEL_INDEX], FIT_PARTITIONS)
+        data = assemble(rows, features, medians).select(FEATURES, LABEL_INDEX).persist()
         try:
             def fit_class(k: int) -> GBTClassificationModel:
                 binary = data.select(FEATURES, (F.col(LABEL_INDEX) == k).cast("double").alias("y"))
                 return GBTClassifier(featuresCol=FEATURES, labelCol="y", maxIter=rounds,
                                      maxDepth=depth, stepSize=rate, seed=seed,
-                                     cacheNodeIds=True, checkpointInterval=10).fit(binary)
+                                     checkpointInterval=-1).fit(binary)
 
             ks = range(len(CLASSES))
             if parallel:
@@ -197,9 +188,9 @@ class ForestSuccessModel:
             trees: int = 100, depth: int | None = None, min_leaf: int = 1,
             seed: int = 42) -> ForestSuccessModel:
         medians = training_medians(train, features)
-        data = spread(assemble(train.withColumn(LABEL_INDEX, label_index(F.col(label))),
-                               features, medians).select(FEATURES, LABEL_INDEX),
-                      FIT_ROWS_PER_PARTITION).persist()
+        rows = placed(train.withColumn(LABEL_INDEX, label_index(F.col(label))),
+                      [*features, LABEL_INDEX], FIT_PARTITIONS)
+        data = assemble(rows, features, medians).select(FEATURES, LABEL_INDEX).persist()
         try:
             model = forest_estimator(trees, depth, min_leaf, seed).fit(data)
         finally:
@@ -263,16 +254,17 @@ def tune_forest(train: DataFrame, features: Sequence[str], label: str = "success
     ``rows`` lists (trees, depth, min_leaf, mean_accuracy, is_best); ties go
     to the earlier grid point. All (grid point, fold) fits run in one pool of
     ``parallelism`` threads, largest forests first so that the pool stays
-    busy to the end; each fit gets few, full partitions. The winner is then
-    refit on all training rows, spread over the cores.
+    busy to the end; each fit gets few partitions. The winner is then
+    refit on all training rows.
     """
     from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
     parallelism = parallelism or train.sparkSession.sparkContext.defaultParallelism
     medians = training_medians(train, features)
-    data = spread(assemble(stratified_folds(train, label, key, folds, seed)
-                           .withColumn(LABEL_INDEX, label_index(F.col(label))), features, medians)
-                  .select(FEATURES, LABEL_INDEX, "fold"), GRID_ROWS_PER_PARTITION).persist()
+    rows = placed(stratified_folds(train, label, key, folds, seed)
+                  .withColumn(LABEL_INDEX, label_index(F.col(label))),
+                  [*features, LABEL_INDEX, "fold"], GRID_PARTITIONS)
+    data = assemble(rows, features, medians).select(FEATURES, LABEL_INDEX, "fold").persist()
     evaluator = MulticlassClassificationEvaluator(labelCol=LABEL_INDEX, metricName="accuracy")
 
     def cost(point: tuple) -> tuple:

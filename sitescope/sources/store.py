@@ -1,10 +1,11 @@
 """Table store: where the warehouse tables and the saved model live.
 
-A :class:`Warehouse` ties one raw-feed folder to one output folder. Tables are
-Parquet folders written with ``mode("overwrite")``, so a rerun replaces a table
-instead of appending to it, and a table counts as present only once Spark has
-committed it (its ``_SUCCESS`` marker exists). A job stopped half way therefore
-leaves no table that later jobs would trust, and a restart rebuilds it.
+A :class:`Warehouse` ties one raw-feed folder to one output folder. Every write
+of a table or model makes a new version folder; readers take the newest version
+that was committed. So a job stopped half way leaves the table as it was, tables
+can be rewritten from themselves, and DataFrames read earlier, also by other
+sessions, keep their files. Versions are never deleted by the library; old ones
+may be removed when no job uses them.
 
 Writing a table and reading it back also cuts the lineage: later stages start
 from committed files, not from a recomputation of every earlier step.
@@ -14,10 +15,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
+import uuid
 from collections.abc import Callable
 from pathlib import Path
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sitescope.session import ensure_checkpoint_dir, warehouse_dir
@@ -71,28 +73,45 @@ class Warehouse:
         return f"{self.root}/tables/{name}"
 
     def model_path(self, name: str) -> str:
-        return f"{self.root}/models/{name}"
+        """The newest saved version of a model; its metadata is written last."""
+        folder = f"{self.root}/models/{name}"
+        return self.newest(folder, "metadata/_SUCCESS") or f"{folder}/none"
+
+    def new_model_path(self, name: str) -> str:
+        return self.new_version(f"{self.root}/models/{name}")
 
     def scratch_path(self, name: str) -> str:
         return f"{self.root}/work/{name}"
 
-    def committed(self, path: str) -> bool:
-        try:
-            self.spark.read.format("text").load(f"{path}/_SUCCESS").schema
-            return True
-        except AnalysisException:
-            return False
+    def new_version(self, folder: str) -> str:
+        """A version folder that sorts after all those made before."""
+        return f"{folder}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+    def newest(self, folder: str, marker: str = "_SUCCESS") -> str | None:
+        """The newest version under ``folder`` that holds ``marker``."""
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{folder}/v*/{marker}")
+        files = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = [str(f.getPath()).removesuffix(f"/{marker}") for f in files.globStatus(pattern) or []]
+        return max(found, default=None)
 
     def has(self, name: str) -> bool:
-        return self.committed(self.path(name))
+        return self.newest(self.path(name)) is not None
+
+    def has_model(self, name: str) -> bool:
+        return self.newest(f"{self.root}/models/{name}", "metadata/_SUCCESS") is not None
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        version = self.newest(self.path(name))
+        if version is None:
+            raise FileNotFoundError(f"table {name} has no committed version under {self.path(name)}")
+        return self.spark.read.parquet(version)
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace table ``name`` with ``df`` and return the committed table."""
-        df.write.mode("overwrite").parquet(self.path(name))
-        return self.read(name)
+        """Replace table ``name`` with ``df`` and return what was written."""
+        version = self.new_version(self.path(name))
+        df.write.parquet(version)
+        return self.spark.read.parquet(version)
 
     def register(self, name: str, builder: Callable[[Warehouse], DataFrame]) -> None:
         self._builders[name] = builder

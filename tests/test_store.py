@@ -19,10 +19,22 @@ def test_refresh_replaces_and_recovers_a_half_written_table(spark, odd_dir, tmp_
     other = Warehouse(spark, odd_dir, root=str(tmp_path / "store"))
     for name, build in jobs.BUILDERS.items():
         other.register(name, build)
-    half = tmp_path / "store" / "tables" / "categories"
+    half = tmp_path / "store" / "tables" / "categories" / "v9"
     half.mkdir(parents=True)
-    spark.range(3).write.parquet(str(half / "part"))
+    (half / "part-00000.parquet").write_bytes(b"")
     assert not other.has("categories")
     rebuilt = other.table("categories")
     assert other.has("categories")
     assert rebuilt.count() == first["categories"]
+
+
+def test_readers_keep_their_version_and_tables_can_be_rewritten_from_themselves(spark, tmp_path):
+    one, two = (Warehouse(session, str(tmp_path), root=str(tmp_path / "store"))
+                for session in (spark, spark.newSession()))
+    first = one.write("numbers", spark.range(3))
+    two.write("numbers", two.read("numbers").selectExpr("id + 10 AS id"))
+    assert sorted(r.id for r in first.collect()) == [0, 1, 2]
+    assert sorted(r.id for r in one.read("numbers").collect()) == [10, 11, 12]
+    # a stopped write leaves a version without a commit marker, which readers pass over
+    (tmp_path / "store" / "tables" / "numbers" / one.new_version("x").split("/")[1]).mkdir()
+    assert one.read("numbers").count() == 3
