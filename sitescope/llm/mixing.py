@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-GROUP_ROWS = 20_000
+GROUP_ROWS = 2_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
