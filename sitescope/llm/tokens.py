@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-REMEMBERED = 1_000_000   # fragments or words kept per Python worker
+REMEMBERED = 700_000   # fragments or words kept per Python worker
 PLAIN_LIMIT = 0x300      # below it, lower-casing is all the normalising a text needs
 
 
