@@ -39,6 +39,7 @@ from sitescope.llm.words import Words, ngrams, pieces, split_words, text_of_word
 GRAM, ORDER, DECAY = 5, 3, 0.7
 LONGEST = 12
 SHARPNESS = 3   # power of the kernel, so that faint matches do not add up
+CHANCE = 14.0   # log-likelihood ratio that chance gives to about one of a million letter runs
 PIECE, STEP = 24, 16
 REMEMBERED = 2_000_000
 _STAND_INS = str.maketrans("013457@", "oieasta")
@@ -322,8 +323,11 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 6000, landmarks
                  starts, lambda i: F.substring(F.col("token"), i, F.lit(GRAM))))).alias("gram"))
              .groupBy("gram").agg(F.sum("in_toxic").alias("t"), F.sum("in_clean").alias("c")))
     ratio = (F.col("t") + 0.5) / count[1] / ((F.col("c") + 0.5) / count[0])
+    share = count[1] / (count[0] + count[1])
+    surprise = (F.col("t") * F.log(F.col("t") / ((F.col("t") + F.col("c")) * share))
+                + F.when(F.col("c") > 0, F.col("c") * F.log(F.col("c") / ((F.col("t") + F.col("c")) * (1 - share)))).otherwise(0))
     best = (grams.where(F.col("t") >= max(3, count[1] // 100)).withColumn("ratio", ratio).where("ratio >= 8")
-            .select("gram", (F.col("t") * F.log("ratio")).alias("score"))
+            .select("gram", surprise.alias("score")).where(F.col("score") >= CHANCE)
             .orderBy(F.desc("score"), "gram").limit(400).collect())
     if not best:
         return constant
