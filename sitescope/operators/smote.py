@@ -35,7 +35,7 @@ def smote(df: DataFrame, key: str, label: str, features: Sequence[str], k: int =
     counts = {r[label]: r["n"] for r in base.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     parts = [base.withColumn("synthetic", F.lit(False))]
     if not counts:
-        return parts[0]
+        return parts[0].select(key, *feats, label, "synthetic")
     largest = max(counts.values())
     for cls, n in sorted(counts.items(), key=lambda kv: str(kv[0])):
         need = largest - n
@@ -62,4 +62,4 @@ def smote(df: DataFrame, key: str, label: str, features: Sequence[str], k: int =
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.select(key, *feats, label, "synthetic")
