@@ -85,7 +85,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, document: s
 
     id_type = documents.schema[document].dataType.simpleString()
     found = documents.select(document, text).mapInArrow(suspects, f"window_hash long, `{document}` {id_type}")
-    later = repeats.later_occurrences(found, "window_hash", document)
+    later = repeats.later_occurrences(found, "window_hash", document, split=False)
 
     @F.arrow_udf(_RESULT)
     def keep(texts: pa.Array, repeated: pa.Array) -> pa.Array:

@@ -127,16 +127,20 @@ def shared_keys(texts: DataFrame, keys_of: Callable[[pa.Array], Iterator[np.ndar
     return texts.sparkSession.sparkContext.broadcast(found)
 
 
-def later_occurrences(found: DataFrame, key: str, document: str) -> DataFrame:
+def later_occurrences(found: DataFrame, key: str, document: str, split: bool = True) -> DataFrame:
     """For each document, the keys (column ``repeats``) that a document with a
     smaller id has too. ``found`` has one row for each key of a document.
 
-    The smallest id per key is a partial aggregate. Grouping by the key's hash
-    too makes Spark shuffle the result for the join, which it can then split
-    where one key is found in most documents.
+    The smallest id per key is a partial aggregate. With ``split``, grouping by
+    the key's hash too makes Spark shuffle the result for the join, which it can
+    then split where one key is found in most documents. Without it the join
+    needs one shuffle less, which suits keys so many that no single one weighs much.
     """
-    first = (found.groupBy(key, F.hash(key).alias("key_hash"))
-             .agg(F.min(document).alias("first_document"), F.max(document).alias("last_document"))
-             .where("last_document > first_document").select(key, "first_document"))
+    if split:
+        first = (found.groupBy(key, F.hash(key).alias("key_hash"))
+                 .agg(F.min(document).alias("first_document"), F.max(document).alias("last_document"))
+                 .where("last_document > first_document").select(key, "first_document"))
+    else:
+        first = found.groupBy(key).agg(F.min(document).alias("first_document"))
     return (found.join(first, key).where(F.col(document) > F.col("first_document"))
             .groupBy(document).agg(F.collect_list(key).alias("repeats")))
