@@ -1,16 +1,13 @@
-"""Success models: a three-class boosted-tree model and a random forest.
-
-Spark's ``GBTClassifier`` is binary only, and ``OneVsRest`` gives no class
-probabilities, which the property scores need. :class:`BoostedSuccessModel`
-therefore fits one binary boosted model per class (class k against the rest)
-and divides each positive-class probability by their sum. This approximates
-softmax boosting; the probabilities sum to 1 and the arg-max is the label.
-The three binary models are independent and are fitted in parallel threads,
-each one a sequence of distributed Spark jobs.
-
-A fitted model is saved as a folder: one sub-folder per class model, the
-fill medians and the feature list in a one-row metadata table, and any extra
-lookup tables (such as category codes) beside them.
+"""Success models: three-class boosted trees and a random forest.
+
+Spark's own boosted trees know two classes only and start over a dozen jobs per
+tree. :class:`BoostedSuccessModel` therefore fits softmax boosting in one task,
+on a table whose size is bounded by a parameter, and scores rows of any number
+in parallel.
+
+A fitted model is saved as a folder: its trees, any extra lookup tables (such
+as category codes) and, written last, one row with the feature list and the
+medians that fill missing values.
 """
 
 from __future__ import annotations
@@ -19,16 +16,19 @@ import json
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier,
-                                       RandomForestClassificationModel, RandomForestClassifier)
+import pandas as pd
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitescope.functions.rules import CLASSES
+from sitescope.ml import boosting
+from sitescope.operators.sampling import uniform
 
 PROB_COLUMNS = ("not_successful_prob", "potential_prob", "successful_prob")
+BOOSTING_ROWS = 50_000   # different rows that boosted trees are fitted on at most
 LABEL_INDEX = "label_index"
 FEATURES = "features"
 
@@ -63,16 +63,23 @@ def training_medians(df: DataFrame, features: Sequence[str], accuracy: int = 100
     return {c: (float(row[c]) if row[c] is not None else 0.0) for c in features}
 
 
-def assemble(df: DataFrame, features: Sequence[str], medians: dict[str, float]) -> DataFrame:
-    """Fill missing inputs with training medians and build the feature vector.
+def known(feature: str, median: float) -> Column:
+    """The feature as a number, or ``median`` where it is null or NaN."""
+    value = F.col(feature).cast("double")
+    return F.when(value.isNull() | F.isnan(value), F.lit(median)).otherwise(value)
 
-    Raises ``ValueError`` naming any feature column that ``df`` lacks.
-    """
+
+def require(df: DataFrame, features: Sequence[str]) -> None:
+    """Raise ``ValueError`` naming any feature column that ``df`` lacks."""
     missing = [c for c in features if c not in df.columns]
     if missing:
         raise ValueError(f"missing feature columns: {', '.join(missing)}")
-    filled = df.withColumns({
-        f"_in_{c}": F.coalesce(F.col(c).cast("double"), F.lit(medians[c])) for c in features})
+
+
+def assemble(df: DataFrame, features: Sequence[str], medians: dict[str, float]) -> DataFrame:
+    """Fill missing inputs with training medians and build the feature vector."""
+    require(df, features)
+    filled = df.withColumns({f"_in_{c}": known(c, medians[c]) for c in features})
     out = VectorAssembler(inputCols=[f"_in_{c}" for c in features], outputCol=FEATURES,
                           handleInvalid="error").transform(filled)
     return out.drop(*[f"_in_{c}" for c in features])
@@ -92,86 +99,84 @@ def placed(df: DataFrame, columns: Sequence[str], partitions: int) -> DataFrame:
 
 
 class BoostedSuccessModel:
-    """Fitted one-per-class boosted trees over a fixed feature list."""
+    """Fitted three-class boosted trees over a fixed feature list; ``trees`` is
+    the table of nodes that :mod:`sitescope.ml.boosting` describes."""
 
-    def __init__(self, features: Sequence[str], medians: dict[str, float],
-                 class_models: Sequence[GBTClassificationModel], params: dict):
+    def __init__(self, features: Sequence[str], medians: dict[str, float], trees: pd.DataFrame, params: dict):
         self.features = tuple(features)
         self.medians = dict(medians)
-        self.class_models = list(class_models)
+        self.trees = trees
         self.params = dict(params)
 
     # fitting ----------------------------------------------------------------
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str], label: str = "success_label", *,
             rounds: int = 200, depth: int = 10, rate: float = 0.1, seed: int = 42,
-            parallel: bool = True) -> BoostedSuccessModel:
+            max_rows: int = BOOSTING_ROWS) -> BoostedSuccessModel:
+        """Fit on the labelled rows of ``train``. Equal rows are counted once,
+        with their number as weight; of more than about ``max_rows`` different
+        rows, a sample of that size is drawn by a hash seeded with ``seed``."""
         medians = training_medians(train, features)
-        rows = placed(train.withColumn(LABEL_INDEX, label_index(F.col(label))),
-                      [*features, LABEL_INDEX], FIT_PARTITIONS)
-        data = assemble(rows, features, medians).select(FEATURES, LABEL_INDEX).persist()
+        names = [f"x{i}" for i in range(len(features))]
+        rows = (train.select(*[known(c, medians[c]).alias(n) for c, n in zip(features, names)],
+                             label_index(F.col(label)).cast("int").alias("y"))
+                .where("y is not null").groupBy(*names, "y").agg(F.count("*").cast("double").alias("w")).persist())
+        keep = min(1.0, max_rows / max(rows.count(), 1))
+
+        def boost(sample: pd.DataFrame) -> pd.DataFrame:
+            sample = sample.sort_values([*names, "y"])
+            return boosting.fit_trees(sample[names].to_numpy(), sample["y"].to_numpy(), sample["w"].to_numpy(),
+                                      len(CLASSES), rounds, depth, rate)
+
         try:
-            def fit_class(k: int) -> GBTClassificationModel:
-                binary = data.select(FEATURES, (F.col(LABEL_INDEX) == k).cast("double").alias("y"))
-                return GBTClassifier(featuresCol=FEATURES, labelCol="y", maxIter=rounds,
-                                     maxDepth=depth, stepSize=rate, seed=seed,
-                                     checkpointInterval=-1).fit(binary)
-
-            ks = range(len(CLASSES))
-            if parallel:
-                with ThreadPoolExecutor(max_workers=len(CLASSES)) as pool:
-                    models = list(pool.map(fit_class, ks))
-            else:
-                models = [fit_class(k) for k in ks]
+            drawn = rows.where(uniform(F.xxhash64(*names, "y"), seed, "boosting") < keep) if keep < 1 else rows
+            trees = drawn.groupBy().applyInPandas(boost, boosting.NODE_SCHEMA).toPandas()
         finally:
-            data.unpersist()
-        params = {"rounds": rounds, "depth": depth, "rate": rate, "seed": seed}
-        return cls(features, medians, models, params)
+            rows.unpersist()
+        if trees.empty:
+            raise ValueError("no labelled rows to fit the model on")
+        return cls(features, medians, trees, {"rounds": rounds, "depth": depth, "rate": rate, "seed": seed,
+                                              "max_rows": max_rows})
 
     # scoring ----------------------------------------------------------------
     def predict(self, df: DataFrame, label_col: str = "predicted_label") -> DataFrame:
         """Add the three class probabilities and the predicted label."""
-        out = assemble(df, self.features, self.medians)
-        for k, model in enumerate(self.class_models):
-            m = model.copy()
-            m.setFeaturesCol(FEATURES).setProbabilityCol(f"_prob_{k}") \
-             .setRawPredictionCol(f"_raw_{k}").setPredictionCol(f"_pred_{k}")
-            out = m.transform(out).withColumn(f"_p{k}", vector_to_array(f"_prob_{k}")[1]) \
-                   .drop(f"_prob_{k}", f"_raw_{k}", f"_pred_{k}")
-        total = F.col("_p0") + F.col("_p1") + F.col("_p2")
-        out = out.withColumns({name: F.col(f"_p{k}") / total for k, name in enumerate(PROB_COLUMNS)})
-        out = out.withColumn(label_col, argmax_label([F.col(c) for c in PROB_COLUMNS]))
-        return out.drop(FEATURES, "_p0", "_p1", "_p2")
+        require(df, self.features)
+        score = df.sparkSession.sparkContext.broadcast(boosting.Scorer(self.trees, len(CLASSES)))
+
+        @F.pandas_udf("array<double>")
+        def chances(inputs: pd.DataFrame) -> pd.Series:
+            return pd.Series(list(score.value(inputs.to_numpy(float))))
+
+        inputs = F.struct(*[known(c, self.medians[c]).alias(f"x{i}") for i, c in enumerate(self.features)])
+        out = df.withColumn("_probs", chances(inputs))
+        out = out.withColumns({name: F.col("_probs")[k] for k, name in enumerate(PROB_COLUMNS)})
+        return out.withColumn(label_col, argmax_label([F.col(c) for c in PROB_COLUMNS])).drop("_probs")
 
     def feature_importances(self) -> dict[str, float]:
-        """Impurity importance per feature, averaged over the class models."""
-        sums = [0.0] * len(self.features)
-        for model in self.class_models:
-            imp = model.featureImportances.toArray()
-            for i, v in enumerate(imp):
-                sums[i] += float(v)
-        return {f: s / len(self.class_models) for f, s in zip(self.features, sums)}
+        """Share of the loss that splits on each feature removed, averaged over
+        the classes."""
+        gains = self.trees.groupby([self.trees["tree"] % len(CLASSES), "feature"])["gain"].sum().unstack(fill_value=0.0)
+        shares = gains.div(gains.sum(axis=1).replace(0.0, 1.0), axis=0).mean()
+        return {f: float(shares.get(i, 0.0)) for i, f in enumerate(self.features)}
 
     # persistence ------------------------------------------------------------
     def save(self, spark: SparkSession, path: str, tables: dict[str, DataFrame] | None = None) -> None:
-        """Save the class models, a metadata row (features, medians, class
-        order, parameters) and any lookup ``tables`` (such as the category
-        codes the type feature was built with) as Parquet beside them."""
-        for k, model in enumerate(self.class_models):
-            model.write().overwrite().save(f"{path}/class_{k}")
+        """Save the trees and any lookup ``tables`` (such as the category codes
+        the type feature was built with) as Parquet, then a metadata row
+        (features, medians, class order, parameters), which completes the model."""
+        spark.createDataFrame(self.trees, boosting.NODE_SCHEMA).write.parquet(f"{path}/trees")
         for name, table in (tables or {}).items():
-            table.write.mode("overwrite").parquet(f"{path}/{name}")
+            table.write.parquet(f"{path}/{name}")
         meta = json.dumps({"features": self.features, "medians": self.medians,
                            "classes": CLASSES, "params": self.params,
                            "tables": sorted(tables or {})})
-        spark.createDataFrame([(meta,)], "metadata string").coalesce(1) \
-             .write.mode("overwrite").text(f"{path}/metadata")
+        spark.createDataFrame([(meta,)], "metadata string").coalesce(1).write.text(f"{path}/metadata")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedSuccessModel:
         meta = json.loads(spark.read.text(f"{path}/metadata").first()[0])
-        models = [GBTClassificationModel.load(f"{path}/class_{k}") for k in range(len(CLASSES))]
-        return cls(meta["features"], meta["medians"], models, meta["params"])
+        return cls(meta["features"], meta["medians"], spark.read.parquet(f"{path}/trees").toPandas(), meta["params"])
 
 
 class ForestSuccessModel:
