@@ -9,11 +9,8 @@ from __future__ import annotations
 
 import os
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from sitescope.llm import fingerprints, lines, mixing, neighbours, passages, personal_data, quality, tokens, toxicity
 from sitescope.llm.near_duplicates import near_duplicate_classes
@@ -42,21 +39,13 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
-@F.arrow_udf(BinaryType())
-def _id_bytes(ids: pa.Array) -> pa.Array:
-    """Ids as little-endian 32-bit integers."""
-    return pa.array([np.asarray(x.values).astype("<i4").tobytes() for x in ids], pa.binary())
-
-
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens of every document, with digests of its token ids and of
     the text decoded from them."""
-    path = vocabulary_path()
-    encoded = tokens.encode(_table(spark, folder, "documents"), path)
-    return tokens.decode(encoded, path).select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(_id_bytes("token_ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded_text", 256).alias("decoded_sha256"))
+    coded = tokens.round_trip(_table(spark, folder, "documents"), vocabulary_path())
+    return coded.select("doc_id", (F.length("token_bytes") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("token_bytes", 256).alias("ids_sha256"),
+                        F.sha2("decoded_text", 256).alias("decoded_sha256"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-REMEMBERED = 700_000   # fragments or words kept per Python worker
+REMEMBERED = 300_000   # fragments or words kept per Python worker
+OUTPUT_ROWS = 500        # documents held encoded and decoded at a time
 PLAIN_LIMIT = 0x300      # below it, lower-casing is all the normalising a text needs
 
 
@@ -201,3 +202,23 @@ def decode(encoded: DataFrame, path: str, document: str = "doc_id") -> DataFrame
     id_type = encoded.schema[document].dataType.simpleString()
     return encoded.select(document, "token_ids").mapInArrow(
         run, f"`{document}` {id_type}, token_ids array<int>, decoded_text string")
+
+
+def round_trip(documents: DataFrame, path: str, document: str = "doc_id", text: str = "text") -> DataFrame:
+    """Encode and decode in one pass: each document's id, its ``token_bytes``
+    (ids as little-endian unsigned 32-bit integers) and its ``decoded_text``."""
+    vocabulary = _with_vocabulary(documents, path)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, OUTPUT_ROWS):
+                part = batch.slice(start, OUTPUT_ROWS)
+                packed = [vocabulary.value.encode(t.as_py() or "") for t in part.column(1)]
+                texts = [vocabulary.value.decode(np.frombuffer(p, "<u4")) for p in packed]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(packed, pa.binary()), pa.array(texts, pa.string())],
+                    names=[document, "token_bytes", "decoded_text"])
+
+    id_type = documents.schema[document].dataType.simpleString()
+    return documents.select(document, text).mapInArrow(
+        run, f"`{document}` {id_type}, token_bytes binary, decoded_text string")
