@@ -105,6 +105,10 @@ def test_tokens_match_the_library(documents, nothing, texts):
         assert row.token_ids == ids
         assert row.decoded_text == library.decode(ids, skip_special_tokens=False)
     assert tokens.encode(nothing, path).count() == 0
+    apart = {(r.doc_id, np.array(r.token_ids, "<u4").tobytes(), r.decoded_text)
+             for r in tokens.decode(tokens.encode(documents, path), path).collect()}
+    assert {(r.doc_id, bytes(r.token_bytes), r.decoded_text)
+            for r in tokens.round_trip(documents, path).collect()} == apart
     own = tokens.WordBpe(open(path, encoding="utf-8").read())
     for text in ("<|endoftext|>It's 1½ İΣ ﬁ", "ab" * 3000, "\U0001f600‍\x1c\x85 Á"):
         assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
