@@ -15,7 +15,8 @@ a few hundred rows at most, are all that leaves the cluster.
 
 Offsets are code points, ends exclusive. Null and empty texts have no spans.
 The patterns never backtrack over long runs, so texts of any length are read
-whole.
+whole. A secret reaches from its name to the end of its value, without the
+closing quote; the name and the value may be quoted and spaced.
 """
 
 from __future__ import annotations
@@ -34,7 +35,8 @@ RULES = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 LOOSE = {
-    "secret": r"(?i)(?:password|passwd|secret|token|api[_-]?key)[=:][^\s\"']{8,200}+",
+    "secret": r"(?i)(?:password|passwd|secret|token|api[_-]?key)[\"']?+\s*+[=:]\s*+"
+              r"(?:\"[^\"\r\n]{8,}+(?=\")|'[^'\r\n]{8,}+(?=')|[\"']?+[^\s\"']{8,}+)",
     "identity": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "phone": r"(?<![0-9+().-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9-])",
 }
@@ -92,7 +94,7 @@ def _votes(text: Column, span: Column) -> Column:
     """Each labeler's vote on a candidate, as a string of 0 and 1."""
     before = F.substring(text, F.greatest(span["start"] - CONTEXT, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT)))
     value = span["value"]
-    exact = F.when(span["kind"] == "secret", value.rlike("[0-9]") & value.rlike("[=:].*[A-Za-z]")).otherwise(
+    exact = F.when(span["kind"] == "secret", value.rlike("[0-9]") & value.rlike("^[^=:]*+[=:][^A-Za-z]*+[A-Za-z]")).otherwise(
         ~_digits(value).rlike("^(?:0|9|666)[0-9]{2}00|^0|0000$"))
     variety = F.size(F.array_distinct(F.split(F.substring(value, 1, 64), ""))) >= 6
     return F.concat(*[vote.cast("int").cast("string") for vote in

@@ -137,6 +137,18 @@ def test_personal_data(spark, nothing):
     assert personal_data.find_personal_data(nothing).count() == 0
 
 
+def test_secrets_are_found_whole(spark):
+    # made-up secrets
+    value = "".join(random.Random(5).choices("abcdef0189ghk", k=5000))
+    rows = [f'so token = "{value[:40]}" is', f"so password: {value[:12]}", f"so api_key={value}", f"so 'secret' : '{value}' is",
+            f'so {{"token":"{value[:9]} {value[9:20]}"}}']
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
+    spans = {r.doc_id: [(x.kind, rows[r.doc_id][x.start: x.end]) for x in r.spans] for r in found.collect()}
+    assert spans == {0: [("secret", f'token = "{value[:40]}')], 1: [("secret", f"password: {value[:12]}")],
+                     2: [("secret", f"api_key={value}")], 3: [("secret", f"secret' : '{value}")],
+                     4: [("secret", f'token":"{value[:9]} {value[9:20]}')]}
+
+
 def test_fingerprints_estimate_similarity(documents, nothing, texts):
     a, b = (" ".join(f"t{i}" for i in span) for span in (range(0, 400), range(200, 600)))
     prints = fingerprints.fingerprints(pa.array([a, b, a, None, ""]))
