@@ -18,6 +18,11 @@ from sitescope.session import ensure_checkpoint_dir, warehouse_dir
 TOXIC = 0.7   # score from which a document is rejected
 
 
+def _scratch(spark: SparkSession) -> str:
+    """The shared folder for stored rows."""
+    return ensure_checkpoint_dir(spark, f"{warehouse_dir(spark)}/checkpoints")
+
+
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the model trained on the folder's labels does not call toxic."""
     model = toxicity.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
@@ -34,16 +39,26 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each class of near duplicates, and all documents like no other."""
-    first = near_duplicates.near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id").select(*docs.columns)
+    """The document with the smallest id of each class of near duplicates, and all
+    documents like no other. Ids may be null (these come last) or repeated."""
+    # row numbers depend on how the rows are read, so they are stored before they are used
+    path = f"{_scratch(spark)}/rows-{uuid.uuid4().hex}"
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    classes = near_duplicates.near_duplicate_classes(rows, document="__row").select("__row", "class_id")
+    first = (classes.join(rows.select("__row", "doc_id"), "__row").groupBy("class_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first")).select("first.__row"))
+    return rows.join(first, "__row").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document as many times as the mix of sources takes it."""
-    copies = mixing.mix_sources(docs).select("doc_id", "copies").where("copies > 0")
-    return (docs.join(copies, "doc_id").withColumn("__copy", F.explode(F.sequence(F.lit(1), "copies")))
-            .select(*docs.columns))
+    """Each document as many times as the mix of sources takes it. Ids may be null or repeated."""
+    # equal rows share a key made from all columns, and what the mix takes of them is added up
+    nulls = [F.col(c).isNull() for c in docs.columns]
+    keyed = docs.withColumn("__row", F.concat_ws("-", *[F.xxhash64(F.lit(i), *nulls, *docs.columns) for i in (1, 2)]))
+    copies = mixing.mix_sources(keyed, document="__row").groupBy("__row").agg(F.sum("copies").alias("copies"))
+    return (keyed.dropDuplicates(["__row"]).join(copies.where("copies > 0"), "__row")
+            .withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*docs.columns))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -62,7 +77,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``; return the last stage's rows."""
-    base = f"{ensure_checkpoint_dir(spark, warehouse_dir(spark) + '/checkpoints')}/corpus-{uuid.uuid4().hex}"
+    base = f"{_scratch(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{base}/{name}")
