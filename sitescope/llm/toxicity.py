@@ -40,16 +40,17 @@ GRAM, ORDER, DECAY = 5, 3, 0.7
 LONGEST = 12
 SHARPNESS = 3   # power of the kernel, so that faint matches do not add up
 CHANCE = 14.0   # log-likelihood ratio that chance gives to about one of a million letter runs
-PIECE, STEP = 24, 16
+SHORT, PIECE, STEP = 16, 40, 16   # pieces overlap by a landmark of LONGEST letters and as many gaps
 REMEMBERED = 2_000_000
 _STAND_INS = str.maketrans("013457@", "oieasta")
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
-def letters(word: str) -> str:
-    """The word's letters between a start and an end mark; empty without letters."""
-    kept = _NO_LETTERS.sub("", word.lower().translate(_STAND_INS))
-    return f"^{kept}$" if kept else ""
+def forms(word: str) -> list[str]:
+    """The word's letters as one string, and also part by part where other
+    characters divide them (``you,idiot``)."""
+    parts = list(filter(None, _NO_LETTERS.split(word.lower().translate(_STAND_INS))))
+    return [f"^{part}$" for part in dict.fromkeys(["".join(parts), *parts])] if parts else []
 
 
 def spelled_out(words: Words) -> Iterator[tuple[int, str]]:
@@ -123,26 +124,29 @@ class Landmarks:
     def __reduce__(self):
         return Landmarks, (self.strings,)
 
-    def match(self, words: list[str]) -> np.ndarray:
-        """For each word and landmark, their normalised kernel to the power
-        SHARPNESS. A landmark from the start of words is compared with as many
-        letters of the word, another with all of it: what counts then is the share
-        of the landmark's weight that the word holds. Words that lack two of a
-        landmark's pairs of neighbouring letters do not match it."""
-        cut = [(i, w[k: k + PIECE]) for i, w in enumerate(words) for k in range(0, max(1, len(w) - PIECE + STEP), STEP)]
+    def match(self, words: list[list[str]]) -> np.ndarray:
+        """For each word, given by its forms, and each landmark, the share of the
+        landmark's kernel weight that the word holds, to the power SHARPNESS. A
+        landmark that only starts words is compared with their starts, up to two
+        letters longer than itself, by the normalised kernel. Forms that lack two of
+        a landmark's pairs of neighbouring letters do not match it."""
         out = np.zeros((len(words), len(self.strings)), np.float32)
-        if not cut:
-            return out
-        owner, parts = np.array([i for i, _ in cut]), _codes([p for _, p in cut], PIECE)
-        masks = _pair_mask(parts, 2)
-        for z, pairs in enumerate(self.pairs):
-            near = np.flatnonzero(np.bitwise_count(masks & pairs).sum(1) >= np.bitwise_count(pairs).sum() - 1)
-            if self.strings[z][0] == "^":
-                starts = parts[near, : len(self.codes[z])]
-                share = _common(starts, self.codes[z]) / np.sqrt(_common(starts, starts) * self.own[z] + 1e-12)
-            else:
-                share = np.minimum(_common(parts[near], self.codes[z]) / self.own[z], 1)
-            np.maximum.at(out[:, z], owner[near], share ** SHARPNESS)
+        cut = [(i, form[k: k + PIECE]) for i, word in enumerate(words) for form in word
+               for k in range(0, max(1, len(form) - PIECE + STEP), STEP)]
+        for width, some in ((SHORT, [x for x in cut if len(x[1]) <= SHORT]), (PIECE, [x for x in cut if len(x[1]) > SHORT])):
+            if not some:
+                continue
+            owner, parts = np.array([i for i, _ in some]), _codes([p for _, p in some], width)
+            masks = _pair_mask(parts, 2)
+            for z, pairs in enumerate(self.pairs):
+                near = np.flatnonzero(np.bitwise_count(masks & pairs).sum(1) >= np.bitwise_count(pairs).sum() - 1)
+                if self.strings[z][0] == "^" and self.strings[z][-1] != "$":
+                    starts = [parts[near, : len(self.codes[z]) + more] for more in (0, 1, 2)]
+                    share = np.max([_common(x, self.codes[z]) / np.sqrt(_common(x, x) * self.own[z] + 1e-12)
+                                    for x in starts], axis=0)
+                else:
+                    share = np.minimum(_common(parts[near], self.codes[z]) / self.own[z], 1)
+                np.maximum.at(out[:, z], owner[near], share ** SHARPNESS)
         return out
 
     def describe(self, texts: pa.Array) -> np.ndarray:
@@ -155,7 +159,7 @@ class Landmarks:
             hashes, known = distinct.tolist(), self.known
             new = [i for i, h in enumerate(hashes) if h not in known]
             raw = words.data.tobytes()
-            spelled = [letters(raw[words.starts[i]: words.ends[i]].decode()) for i in first[new].tolist()]
+            spelled = [forms(raw[words.starts[i]: words.ends[i]].decode()) for i in first[new].tolist()]
             for lo in range(0, len(new), 20_000):
                 part = [(hashes[i], s) for i, s in zip(new[lo: lo + 20_000], spelled[lo: lo + 20_000])]
                 known.update((h, 0) for h, _ in part)
@@ -173,7 +177,7 @@ class Landmarks:
                 best = np.maximum.reduceat(np.array([self.rows[r] for r in rows[part]]), begin, axis=0)
                 out[texts_hit] = np.maximum(out[texts_hit], best)
             for at, word in spelled_out(words):
-                if spelled_word := letters(word):
+                if spelled_word := forms(word):
                     out[owner[at]] = np.maximum(out[owner[at]], self.match([spelled_word])[0])
             if len(known) > REMEMBERED:
                 known.clear()
@@ -308,7 +312,7 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 6000, landmarks
         for batch in batches:
             found: tuple[Counter, Counter] = (Counter(), Counter())
             for value, is_toxic in zip(batch.column(0), batch.column(1).to_pylist()):
-                found[is_toxic].update({letters(w) for w in (value.as_py() or "").split()})
+                found[is_toxic].update({f for w in (value.as_py() or "").split() for f in forms(w)})
             every = [w for w in found[0] | found[1] if len(w) >= GRAM]
             yield pa.RecordBatch.from_arrays([pa.array(every, pa.string()),
                                               pa.array([found[1][w] for w in every], pa.int64()),

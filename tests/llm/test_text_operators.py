@@ -172,6 +172,17 @@ def test_neighbours_match_brute_force(spark):
     assert not best
 
 
+def test_altered_insults_match_whole_words():
+    matcher = toxicity.Landmarks(["^idiot$", "^worthless$"])
+    def best(text):
+        return matcher.describe(pa.array([text], pa.string()))[0]
+    # a made-up text: insults later in a joined word, near the end of a long one, and with a letter more
+    for text in ("you,idiot", "stupid-idiot", "x-" * 40 + "idiot", "i-d-i-o-t", "i d i o t"):
+        assert best(text)[0] > 0.99, text
+    assert best("idxiot")[0] > 0.25 and best("worxthless")[1] > 0.4
+    assert best("a plain text")[0] == 0
+
+
 def test_classifiers_learn(spark):
     """Made-up words stand in for insults and for junk."""
     rng = random.Random(3)
