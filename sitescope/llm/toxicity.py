@@ -41,9 +41,11 @@ LONGEST = 12
 SHARPNESS = 3   # power of the kernel, so that faint matches do not add up
 CHANCE = 14.0   # log-likelihood ratio that chance gives to about one of a million letter runs
 SHORT, PIECE, STEP = 16, 40, 16   # pieces overlap by a landmark of LONGEST letters and as many gaps
+CLOSE = 0.75    # match from which every sentence of a toxic text counts
 REMEMBERED = 2_000_000
 _STAND_INS = str.maketrans("013457@", "oieasta")
 _NO_LETTERS = re.compile(r"[\W\d_]+")
+_SENTENCE_END = re.compile(r"[.!?\n]+")
 
 
 def forms(word: str) -> list[str]:
@@ -339,27 +341,42 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 6000, landmarks
     telling = (counted.where("in_toxic >= 2 and in_toxic > in_clean").where(holds)
                .orderBy(F.desc("in_toxic"), "token").limit(5000).collect())
     chosen = _choose([(r["gram"], r["score"]) for r in best], {r["token"]: r["in_toxic"] for r in telling}, landmarks)
-    matcher = Landmarks(chosen or [best[0]["gram"]])
-    # a toxic document counts by its sentences that match a landmark, a clean one as a whole
-    sentences = labelled.where("label = 1").select(F.explode(F.split("text", r"[.!?\n]+")).alias("text"), "label")
-    rows = _matches(sentences, matcher, "label").where(F.array_max("matches") >= 0.75).union(
-        _matches(labelled.where("label = 0"), matcher, "label")).toArrow()
+    chosen = chosen or [best[0]["gram"]]
+    matcher = Landmarks(chosen)
+    rows = _matches(labelled, matcher).toArrow()
     matches = np.asarray(rows.column("matches").combine_chunks().flatten()).reshape(len(rows), -1)
     toxic = np.asarray(rows.column("label")) == 1
-    if not toxic.any():
-        return constant
-    return fit_machine(matcher, matches.astype(float), toxic)
+    altered = matcher.match([[form] for form in with_a_letter_more(chosen)])
+    return fit_machine(matcher, np.r_[matches, altered].astype(float), np.r_[toxic, np.ones(len(altered), bool)])
+
+
+def with_a_letter_more(strings: list[str]) -> list[str]:
+    """The strings with a foreign letter in each place between two letters."""
+    return [f"{s[:i]}\ufffd{s[i:]}" for s in strings for i in range(1 + (s[0] == "^"), len(s) - (s[-1] == "$"))]
+
 
+def _matches(labelled: DataFrame, matcher: Landmarks) -> DataFrame:
+    """Matches of each clean text as a whole, and of the sentences of a toxic one
+    that match a landmark closely, or else of the one that comes nearest to it.
+    Toxic texts without any match say nothing about landmarks."""
+    def telling(found: np.ndarray) -> np.ndarray:
+        best = found.max(axis=1)
+        return found[(best > 0) & (best >= min(CLOSE, best.max()))]
 
-def _matches(rows: DataFrame, matcher: Landmarks, keep: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = matcher.describe(batch.column("text"))
-            bounds = pa.array(np.arange(len(found) + 1) * found.shape[1], pa.int32())
-            yield pa.RecordBatch.from_arrays([batch.column(keep), pa.ListArray.from_arrays(bounds, found.ravel())],
-                                             names=[keep, "matches"])
-    kind = rows.schema[keep].dataType.simpleString()
-    return rows.mapInArrow(run, f"`{keep}` {kind}, matches array<float>")
+            for lo in range(0, batch.num_rows, 100):
+                texts, labels = (batch.slice(lo, 100).column(c).to_pylist() for c in ("text", "label"))
+                parts = [_SENTENCE_END.split(text or "") if toxic else [text] for text, toxic in zip(texts, labels)]
+                every = matcher.describe(pa.array([x for some in parts for x in some], pa.string()))
+                found = [telling(x) if toxic else x
+                         for x, toxic in zip(np.split(every, np.cumsum([len(some) for some in parts])[:-1]), labels)]
+                values = np.concatenate(found)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(labels, [len(x) for x in found]), pa.int32()),
+                     pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * values.shape[1], pa.int32()), values.ravel())],
+                    names=["label", "matches"])
+    return labelled.select("text", "label").mapInArrow(run, "label int, matches array<float>")
 
 
 def score_column(model: ToxicityModel):
