@@ -41,6 +41,7 @@ LONGEST = 12
 SHARPNESS = 3   # power of the kernel, so that faint matches do not add up
 CHANCE = 14.0   # log-likelihood ratio that chance gives to about one of a million letter runs
 SHORT, PIECE, STEP = 16, 40, 16   # pieces overlap by a landmark of LONGEST letters and as many gaps
+RAREST = 3      # toxic texts that a letter run must occur in
 CLOSE = 0.75    # match from which every sentence of a toxic text counts
 REMEMBERED = 2_000_000
 _STAND_INS = str.maketrans("013457@", "oieasta")
@@ -332,7 +333,7 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 6000, landmarks
     share = count[1] / (count[0] + count[1])
     surprise = (F.col("t") * F.log(F.col("t") / ((F.col("t") + F.col("c")) * share))
                 + F.when(F.col("c") > 0, F.col("c") * F.log(F.col("c") / ((F.col("t") + F.col("c")) * (1 - share)))).otherwise(0))
-    best = (grams.where(F.col("t") >= max(3, count[1] // 100)).withColumn("ratio", ratio).where("ratio >= 8")
+    best = (grams.where(F.col("t") >= RAREST).withColumn("ratio", ratio).where("ratio >= 8")
             .select("gram", surprise.alias("score")).where(F.col("score") >= CHANCE)
             .orderBy(F.desc("score"), "gram").limit(400).collect())
     if not best:

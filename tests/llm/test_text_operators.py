@@ -200,3 +200,19 @@ def test_classifiers_learn(spark):
     none = labels.limit(0)
     assert {r.score for r in quality.score(described, quality.train(described, none)).collect()} == {0.5}
     assert max(r.score for r in toxicity.score(docs, toxicity.train(docs, none)).collect()) < 1e-6
+
+
+def test_rare_and_altered_insults_are_learned(spark):
+    """Made-up words stand in for insults; two occur in under a hundredth of the toxic texts."""
+    rng = random.Random(8)
+    def text(*more):
+        words = ["".join(rng.choice(pair) for pair in ("bdgkp", "aeiou", "lmnrst", "aeiou")) for _ in range(8)]
+        return " ".join([*words, *more])
+    rare = ["vexulthob"] * 22 + ["juxiphwam"] * 24
+    rows = [text(rare[i] if i < len(rare) else "zorkwityx") if i < 2600 else text() for i in range(5200)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 2600)) for i in range(5200)], "doc_id long, toxic int")
+    model = toxicity.train(docs, labels)
+    asked = [text(w) for w in ("vexulthob", "juxiphwam", "zorkwityx", "zorkqwityx", "zoqrkwityx", "vexqulthob")] + [text()] * 3
+    scores = model.scores(toxicity.Landmarks(model.strings).describe(pa.array(asked)).astype(float))
+    assert (scores >= 0.7).tolist() == [True] * 6 + [False] * 3, (model.strings, scores)
