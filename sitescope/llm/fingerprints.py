@@ -2,7 +2,8 @@
 
 A document is the multiset of its runs of ``RUN`` words. For each of SAMPLES
 samples, every term draws gamma and uniform variates fixed by its hash; with
-the term's count they give a value, and the smallest one is the sample. Two
+the term's count they give a value, and the term with the smallest one is the
+sample, together with that value. Terms may share variates, but never a sample. Two
 documents have equal samples as often as their generalised Jaccard similarity,
 the sum of the smaller counts over the sum of the larger ones.
 
@@ -45,6 +46,7 @@ def fingerprints(texts: pa.Array) -> np.ndarray:
     """One line of SAMPLES 16-bit samples for each text."""
     once, log_c, scale, shift = _variates()
     least = np.full((len(texts), SAMPLES), np.inf, np.float32)
+    chosen = np.zeros((len(texts), SAMPLES), np.uint64)
     for start, piece in pieces(texts):
         words = split_words(piece)
         grams, at = ngrams(words, RUN)
@@ -62,8 +64,15 @@ def fingerprints(texts: pa.Array) -> np.ndarray:
                 step = np.floor(np.log(counts[part][many]).astype(np.float32)[:, None] / scale[rows] + shift[rows])
                 value[many] = log_c[rows] - scale[rows] * (step - shift[rows] + 1)
             own, begin = np.unique(owner[part], return_index=True)
-            least[own] = np.minimum(least[own], np.minimum.reduceat(value, begin, axis=0))
-    return (mix(least.view(np.uint32).astype(np.uint64)) >> np.uint64(48)).astype(np.uint16)
+            low, group = np.minimum.reduceat(value, begin, axis=0), np.repeat(np.arange(len(own)), np.diff(np.r_[begin, len(value)]))
+            # of terms with equal values the one with the smallest hash counts: it comes first, so it is written last
+            row, sample = (x[::-1] for x in np.nonzero(value == low[group]))
+            winner = np.zeros(low.shape, np.uint64)
+            winner[group[row], sample] = terms[part][row] << np.uint64(22)
+            better = low < least[own]
+            chosen[own] = np.where(better, winner, chosen[own])
+            least[own] = np.where(better, low, least[own])
+    return (mix(mix(chosen) + least.view(np.uint32)) >> np.uint64(48)).astype(np.uint16)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:

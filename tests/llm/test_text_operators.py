@@ -158,6 +158,13 @@ def test_fingerprints_estimate_similarity(documents, nothing, texts):
     assert fingerprints.compare_with_edits(nothing).count() == 0
 
 
+def test_long_unrelated_texts_are_unlike():
+    a, b, c = (" ".join(map(str, range(lo, lo + 600_000))) for lo in (1_000_000, 3_000_000, 1_300_000))
+    prints = fingerprints.fingerprints(pa.array([a, b, c]))
+    assert fingerprints.likeness(prints[:1], prints[1:2])[0] < 0.03
+    assert abs(fingerprints.likeness(prints[:1], prints[2:])[0] - 1 / 3) < 0.15
+
+
 def test_neighbours_match_brute_force(spark):
     table = np.random.default_rng(1).normal(size=(300, 8))
     rows = [(i, v.tolist()) for i, v in enumerate(table)] + [(900, None), (901, [0.0] * 8), (902, [float("nan")] * 8)]
