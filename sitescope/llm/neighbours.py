@@ -1,7 +1,9 @@
 """Find the vectors with the largest inner product along Hilbert curves.
 
-An extra coordinate gives all vectors the same length, so that the largest
-inner product becomes the smallest angle. Several random projections to few
+Vectors are grouped by length, each group up to twice as long as its shortest
+one, and every query searches all groups. Within a group an extra coordinate gives
+all vectors the same length, so that the largest inner product becomes the smallest
+angle; a few very long vectors thus never crowd the others together. Several random projections to few
 dimensions, each shifted, are ordered along a Hilbert curve. Every order is cut
 into blocks of equal numbers of vectors; a query is compared with the blocks
 around its own place on each curve, by matrix products, and the candidates of
@@ -56,14 +58,14 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return out
 
 
-def curve_keys(vectors: np.ndarray, longest: float | None, curves: int, seed: int = 5) -> np.ndarray:
+def curve_keys(vectors: np.ndarray, longest: np.ndarray | None, curves: int, seed: int = 5) -> np.ndarray:
     """Place on every curve of each line of ``vectors``. With ``longest``, the
-    largest norm of all vectors, they are candidates, without it queries."""
+    largest norm in each one's group, they are candidates, without it queries."""
     norms = np.linalg.norm(vectors, axis=1)
     if longest is None:
         full = np.c_[vectors / norms[:, None], np.zeros(len(vectors))]
     else:
-        full = np.c_[vectors, np.sqrt(np.maximum(longest ** 2 - norms ** 2, 0))] / longest
+        full = np.c_[vectors, np.sqrt(np.maximum(longest ** 2 - norms ** 2, 0))] / longest[:, None]
     rng, out = np.random.default_rng(seed), np.empty((len(vectors), curves), np.int64)
     for curve in range(curves):
         axes = np.linalg.qr(rng.normal(size=(full.shape[1], min(DIMENSIONS, full.shape[1]))))[0]
@@ -84,32 +86,43 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, curves: int = 12, sh
                           F.expr(is_query).alias("asks")).where(usable)
     copies = Window.partitionBy("v").orderBy("id")
     candidates = rows.select("id", "v").withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
-    longest, count = candidates.agg(
-        F.max(F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))), F.count("*")).first()
-    blocks = max(1, math.ceil(count / block_rows))
-    reach = math.ceil(share * blocks / 2)
-
-    def placed(of: DataFrame, length: float | None) -> DataFrame:
+    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
+    # half a step aside, so that vectors of length 1 share a group however they are rounded
+    candidates = candidates.select("id", "v", F.coalesce(F.floor(F.log2(norm) + 0.5), F.lit(0)).cast("int").alias("size"))
+    groups = candidates.groupBy("size").agg(F.max(norm).alias("longest"), F.count("*").alias("count")).orderBy("size").collect()
+    longest = {g["size"]: g["longest"] for g in groups}
+    blocks = {g["size"]: max(1, math.ceil(g["count"] / block_rows)) for g in groups}
+
+    def placed(of: DataFrame, are_candidates: bool) -> DataFrame:
         def run(batches):
             for batch in batches:
-                keys = curve_keys(np.stack(batch["v"].to_numpy()), length, curves)
+                lengths = batch["size"].map(longest).to_numpy(float) if are_candidates else None
+                keys = curve_keys(np.stack(batch["v"].to_numpy()), lengths, curves)
                 ties = (batch["id"].to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TIE_BITS)
-                yield pd.DataFrame({"id": batch["id"], "v": batch["v"],
+                yield pd.DataFrame({"id": batch["id"], "v": batch["v"], "size": batch["size"],
                                     "keys": list((keys << TIE_BITS) | ties.astype(np.int64)[:, None])})
-        return of.select("id", "v").mapInPandas(run, "id long, v array<double>, keys array<long>")
+        return (of.select("id", "v", "size").mapInPandas(run, "id long, v array<double>, size int, keys array<long>")
+                .select("id", "v", "size", F.posexplode("keys").alias("curve", "key")))
 
-    places = placed(candidates, longest).select("id", "v", F.posexplode("keys").alias("curve", "key"))
+    places = placed(candidates, True)
+    cut = {size: n for size, n in blocks.items() if n > 1}
     cuts = {}
-    if blocks > 1:
-        steps = F.lit([i / blocks for i in range(1, blocks)])
-        cuts = {r["curve"]: r["cuts"] for r in places.groupBy("curve").agg(
-            F.percentile_approx("key", steps, F.lit(max(10_000, 20 * blocks))).alias("cuts")).collect()}
-    borders = F.create_map(*[x for c in range(curves) for x in (F.lit(c), F.array(*map(F.lit, cuts.get(c) or [2**62])))])
-    block = F.size(F.filter(borders[F.col("curve")], lambda cut: cut < F.col("key")))
-    lo = F.greatest(F.lit(0), F.least(F.col("block") - reach, F.lit(blocks - 1 - 2 * reach)))
-    hi = F.least(F.lit(blocks - 1), F.greatest(F.col("block") + reach, F.lit(2 * reach)))
-    asked = (placed(rows.where("asks"), None).select("id", "v", F.posexplode("keys").alias("curve", "key"))
-             .withColumn("block", block).select("id", "v", "curve", F.explode(F.sequence(lo, hi)).alias("block")))
+    if cut:
+        borders_of = [F.percentile_approx(F.when(F.col("size") == size, F.col("key")), F.lit([i / n for i in range(1, n)]),
+                                          F.lit(max(10_000, 20 * n))).alias(str(size)) for size, n in cut.items()]
+        cuts = {(size, r["curve"]): r[str(size)] for r in places.groupBy("curve").agg(*borders_of).collect() for size in cut}
+    borders = F.create_map(*[x for size in blocks or [0] for c in range(curves) for x in (
+        F.lit(f"{size}:{c}"), F.array(*map(F.lit, cuts.get((size, c)) or [2**62])))])
+    block = F.size(F.filter(borders[F.concat_ws(":", "size", "curve")], lambda border: border < F.col("key")))
+    searched = F.array(*[F.struct(F.lit(size).alias("size"), F.lit(n).alias("blocks"), F.lit(math.ceil(share * n / 2)).alias("reach"))
+                         for size, n in (blocks or {0: 1}).items()])
+    lo = F.greatest(F.lit(0), F.least(F.col("block") - F.col("reach"), F.col("blocks") - 1 - 2 * F.col("reach")))
+    hi = F.least(F.col("blocks") - 1, F.greatest(F.col("block") + F.col("reach"), 2 * F.col("reach")))
+    # a group of one block is the same on every curve: each query sees it on one of them
+    asked = (placed(rows.where("asks").withColumn("size", F.lit(0)), False)
+             .select("id", "v", "curve", "key", F.explode(searched).alias("in")).select("id", "v", "curve", "key", "in.*")
+             .where((F.col("blocks") > 1) | (F.col("curve") == F.pmod("id", F.lit(curves))))
+             .withColumn("block", block).select("id", "v", "size", "curve", F.explode(F.sequence(lo, hi)).alias("block")))
 
     def compare(queries: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or others.empty:
@@ -128,7 +141,8 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, curves: int = 12, sh
         out = pd.concat(found)
         return out[out["score"] > -np.inf]
 
-    found = (asked.groupBy("curve", "block").cogroup(places.withColumn("block", block).groupBy("curve", "block"))
+    found = (asked.groupBy("size", "curve", "block")
+             .cogroup(places.withColumn("block", block).groupBy("size", "curve", "block"))
              .applyInPandas(compare, "query_id long, id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.groupBy("query_id", "id").agg(F.max("score").alias("score"))

@@ -209,6 +209,20 @@ def test_classifiers_learn(spark):
     assert max(r.score for r in toxicity.score(docs, toxicity.train(docs, none)).collect()) < 1e-6
 
 
+def test_neighbours_beside_very_long_vectors(spark):
+    rng = np.random.default_rng(2)
+    table = rng.normal(size=(60, 12))[rng.integers(0, 60, 4000)] + 0.3 * rng.normal(size=(4000, 12))
+    table[:4] *= 1000
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(docs, "vec_id % 100 = 50", k=20, block_rows=100).collect()
+    hits = 0
+    for q in range(50, 4000, 100):
+        scores = table @ table[q]
+        scores[q] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20].tolist()) & {r.vec_id for r in found if r.query_id == q})
+    assert hits / (40 * 20) >= 0.9
+
+
 def test_rare_and_altered_insults_are_learned(spark):
     """Made-up words stand in for insults; two occur in under a hundredth of the toxic texts."""
     rng = random.Random(8)
