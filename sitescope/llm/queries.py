@@ -12,11 +12,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitescope.llm import fingerprints, lines, mixing, neighbours, passages, personal_data, quality, tokens, toxicity
+from sitescope.llm import (collocations, fingerprints, lines, mixing, neighbours, passages, personal_data, quality,
+                           search, simhash, tokens, toxicity)
 from sitescope.llm.near_duplicates import near_duplicate_classes
+from sitescope.llm.storage import shared_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    shared_folder(spark)   # operators store rows there
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -101,3 +104,21 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
               for kind in personal_data.RULES]
     return found.select("doc_id", *counts, F.sha2(personal_data.span_list(F.col("base")), 256).alias("base_sha256"),
                         personal_data.span_list(F.col("spans")).alias("spans"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that best match the words of each benchmark item, to find
+    where its text or its subject occurs in the corpus."""
+    return search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document and the smallest id among the documents
+    it is linked to through fingerprints of at most three different bits."""
+    found = simhash.simhash_components(_table(spark, folder, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most strongly bound phrases of two to four words of each language."""
+    return collocations.collocations(_table(spark, folder, "documents"))
