@@ -24,10 +24,12 @@ from __future__ import annotations
 import hashlib
 import math
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,13 +95,16 @@ def _cells(key: Column) -> Column:
     return F.array(*[F.shiftrightunsigned(key, s).bitwiseAND(F.lit((1 << LOG_CELLS) - 1)) for s in PROBES])
 
 
-def _shard_counts(shard: DataFrame, now: np.ndarray, before: np.ndarray | None) -> DataFrame:
-    """Keys and counts in one shard of the phrases of one to three words in their cycle:
-    both parts are in ``now``, and not both were in ``before``, one cycle ago."""
-    planes = shard.sparkSession.sparkContext.broadcast((now, before))
+def _unpacked(plane: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(plane), np.uint64)
+
 
+def _shard_counts(shard: DataFrame, planes: Broadcast) -> DataFrame:
+    """Keys and counts in one shard of the phrases of one to three words in their cycle:
+    both parts are in the first of ``planes``, and not both were in the second, the map
+    of one cycle ago (None in the first cycle)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, before = planes.value
+        now, before = (plane and _unpacked(plane) for plane in planes.value)
         held, size = [], 0
 
         def counted() -> pa.RecordBatch:
@@ -131,11 +136,11 @@ def _shard_counts(shard: DataFrame, now: np.ndarray, before: np.ndarray | None)
 def _exact_counts(texts: DataFrame, plane: np.ndarray) -> DataFrame:
     """Language, phrase and count of the phrases in ``plane``, and of those of the greatest
     length whose parts are. A null phrase stands for all words."""
-    shared = texts.sparkSession.sparkContext.broadcast(plane)
+    shared = texts.sparkSession.sparkContext.broadcast(zlib.compress(plane, 1))
     schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("found", pa.int64())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        plane = shared.value
+        plane = _unpacked(shared.value)
         held: dict[tuple[str, bytes | None], int] = {}
         for batch in batches:
             for start, piece in pieces(batch.column(1)):
@@ -178,8 +183,9 @@ def _reached(texts: DataFrame, least: int, folder: str) -> np.ndarray:
     maps = [np.zeros((1 << LOG_CELLS) // 64, np.uint64)]
     step = last_news = 0
     while step < last_news + SHARDS:
-        counts = _shard_counts(shards.where(F.col("shard") == step % SHARDS).select("lang", "text"), maps[-1],
-                               maps[-1 - SHARDS] if step >= SHARDS else None)
+        planes = texts.sparkSession.sparkContext.broadcast(
+            (zlib.compress(maps[-1], 1), zlib.compress(maps[-1 - SHARDS], 1) if step >= SHARDS else None))
+        counts = _shard_counts(shards.where(F.col("shard") == step % SHARDS).select("lang", "text"), planes)
         cell = F.explode(_cells(F.col("phrase_key"))).alias("cell")
         short = F.col("phrase_key").bitwiseAND(F.lit(3)) < LONGEST - 2
         bit = F.expr("shiftleft(1L, cast(cell & 63 as int))")
@@ -188,6 +194,7 @@ def _reached(texts: DataFrame, least: int, folder: str) -> np.ndarray:
                  .agg(F.bit_or(bit).alias("bits"), F.bit_or(F.when(F.col("short"), bit).otherwise(0)).alias("short_bits"))
                  .toArrow())
         place, bits, short_bits = (found[c].to_numpy() for c in ("place", "bits", "short_bits"))
+        planes.destroy()
         new = maps[-1].copy()
         new[place] |= bits.view(np.uint64)
         step += 1
