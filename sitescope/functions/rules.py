@@ -3,6 +3,8 @@ measure chosen per category."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,14 +70,21 @@ def competitor_spending(category: Column) -> Column:
             .otherwise(F.col("total_spending_adjusted")))
 
 
-def property_spending(category: Column) -> Column:
+# The tract spending that matches a property's category, as the scoring view names it.
+PROPERTY_SPENDING = {
+    "restaurant": "demographic_food_spending",
+    "retail": "demographic_spending",
+    "services": "demographic_healthcare_spending",
+    "mixed use": "demographic_housing_spending",
+    "office": "demographic_energy_spending",
+}
+
+
+def property_spending(category: Column, spending: Mapping[str, str] = PROPERTY_SPENDING) -> Column:
     """Tract spending measure for a property's category, as scoring uses it.
 
-    Deliberately a different mapping from :func:`competitor_spending`.
+    ``spending`` names a column for each category; others have none. Deliberately
+    a different mapping from :func:`competitor_spending`.
     """
     cat = label(category)
-    return (F.when(cat == "restaurant", F.col("demographic_food_spending"))
-            .when(cat == "retail", F.col("demographic_spending"))
-            .when(cat == "services", F.col("demographic_healthcare_spending"))
-            .when(cat == "mixed use", F.col("demographic_housing_spending"))
-            .when(cat == "office", F.col("demographic_energy_spending")))
+    return F.coalesce(*[F.when(cat == name, F.col(column)) for name, column in spending.items()])

@@ -22,7 +22,8 @@ from sitescope.operators.merge import upsert_newest
 from sitescope.operators.ranking import top_k_per_group
 from sitescope.operators.sampling import TEST, TRAIN, with_holdout
 from sitescope.plans import features as feats
-from sitescope.plans import profiling, quality, scoring, views
+from sitescope.plans import listings as listing_plans
+from sitescope.plans import market, profiling, quality, scoring, views
 from sitescope.sources.feeds import FEEDS, feed_path
 from sitescope.streaming import feeds as streams
 from sitescope.plans import warehouse as wh_plans
@@ -721,6 +722,59 @@ def tract_market_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
                                           wh.table("dim_demographics"), wh.table("competitors"))
 
 
+# markets -------------------------------------------------------------------
+def trade_area_competition(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Competitors and rivals within one kilometre of each property, and the
+    distance to its nearest rival."""
+    wh = open_warehouse(spark, raw_dir)
+    return market.trade_area_competition(wh.table("dim_properties"), wh.table("competitors"),
+                                         wh.table("business_types"), wh.table("categories"))
+
+
+def tract_category_gap(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Residents' spending per competitor for each tract and category, ranked."""
+    wh = open_warehouse(spark, raw_dir)
+    return market.tract_category_gap(wh.table("dim_demographics"), _competitor_view(wh))
+
+
+def estimate_missing_prices(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Price per square foot of unpriced properties, from comparable ones."""
+    return market.estimate_missing_prices(open_warehouse(spark, raw_dir).table("dim_properties"))
+
+
+def category_recommendation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Fit score and rank of every business category for each property."""
+    wh = open_warehouse(spark, raw_dir)
+    return market.category_recommendation(_property_view(wh), _competitor_view(wh), _type_weight(wh))
+
+
+# listings over time --------------------------------------------------------
+def listing_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every listing of a property as a dated version, with how it ended."""
+    wh = open_warehouse(spark, raw_dir)
+    return listing_plans.listing_history(wh.feed("listings"), wh.feed("listing_removals"))
+
+
+def refresh_listing_status(wh: Warehouse) -> DataFrame:
+    """Merge the property table into the stored listing_status table; a listing
+    newer than the stored one replaces it and is active."""
+    stored = wh.read("listing_status") if wh.has("listing_status") else None
+    return wh.write("listing_status", listing_plans.merge_listings(stored, wh.table("dim_properties")))
+
+
+def merge_listing_removals(wh: Warehouse, notices: DataFrame) -> DataFrame:
+    """Merge removal notices into the stored listing_status table."""
+    return wh.write("listing_status", listing_plans.merge_removals(wh.read("listing_status"), notices))
+
+
+def retire_removed_listings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Current listing of every property and whether it has left the market:
+    new listings, then all removal notices, are merged into listing_status."""
+    wh = open_warehouse(spark, raw_dir)
+    refresh_listing_status(wh)
+    return merge_listing_removals(wh, wh.feed("listing_removals"))
+
+
 # feed quality --------------------------------------------------------------
 def validate_listings(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Check raw listings; write passing rows to listings_clean and failing

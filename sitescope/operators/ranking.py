@@ -88,83 +88,51 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
 
     The q-quantile of sorted values v0..v(n-1) lies at position q × (n − 1).
     A first pass finds, with ``percentile_approx``, values bracketing each
-    target position; only the rows between them (a share of about
-    6 / ``accuracy`` of the rows, plus ties) are then ranked exactly, offset
-    by the count of rows below the bracket. If a bracket turns out not to
-    contain its target, the whole column is ranked instead, so the result is
-    exact either way. Returns one row per group with ``n`` and one column
-    ``q_<i>`` per entry of ``probs``.
+    target position. A second pass counts each distinct value inside its
+    bracket, and all values below it as one; counts are partial sums per
+    task, so no task receives the copies of a tied value. Running totals of
+    these counts give the values at the target positions. If a bracket turns
+    out not to contain its target, all distinct values are counted instead, so
+    the result is exact either way. Returns one row per group with ``n`` and one
+    column ``q_<i>`` per entry of ``probs``.
     """
     keyed = list(group) or ["_qg"]
     if not group:
         df = df.withColumn("_qg", F.lit(0))
     values = df.select(*keyed, F.col(value_col).cast("double").alias("_qv")).where(F.col("_qv").isNotNull())
     eps = 3.0 / accuracy
-    lo_p = [max(0.0, q - eps) for q in probs]
-    hi_p = [min(1.0, q + eps) for q in probs]
     stats = values.groupBy(*keyed).agg(
-        F.count(F.lit(1)).alias("n"), F.min("_qv").alias("_mn"), F.max("_qv").alias("_mx"),
-        F.percentile_approx("_qv", lo_p, accuracy).alias("_lo"),
-        F.percentile_approx("_qv", hi_p, accuracy).alias("_hi"))
-    brackets = []
-    for i, q in enumerate(probs):
-        pos = F.lit(float(q)) * (F.col("n") - 1)
-        brackets.append(F.struct(
-            F.lit(i).alias("i"), pos.alias("pos"),
-            F.floor(pos).cast("long").alias("p_lo"), F.ceil(pos).cast("long").alias("p_hi"),
-            (F.col("_mn") if lo_p[i] == 0.0 else F.col("_lo")[i]).alias("lo"),
-            (F.col("_mx") if hi_p[i] == 1.0 else F.col("_hi")[i]).alias("hi")))
-    windows = stats.select(*keyed, "n", F.explode(F.array(*brackets)).alias("b")).select(
-        *keyed, "n", "b.*").checkpoint(eager=True)
-    tagged = values.join(sized_broadcast(windows), keyed)
-    below = tagged.groupBy(*keyed, "i").agg(
-        F.count_if(F.col("_qv") < F.col("lo")).alias("below"),
-        F.count_if((F.col("_qv") >= F.col("lo")) & (F.col("_qv") <= F.col("hi"))).alias("inside"))
-    checked = windows.join(below, [*keyed, "i"], "left").fillna({"below": 0, "inside": 0})
-    covered = checked.where((F.col("below") > F.col("p_lo"))
-                            | (F.col("p_hi") > F.col("below") + F.col("inside") - 1)).limit(1).count() == 0
-    if not covered:
-        out = _quantiles_by_full_sort(values, keyed, probs)
-        return out.drop("_qg") if "_qg" in keyed else out
-    inside = tagged.where((F.col("_qv") >= F.col("lo")) & (F.col("_qv") <= F.col("hi"))) \
-                   .select(*keyed, "i", "_qv")
-    ranked = with_group_row_number(inside, [*keyed, "i"], [F.col("_qv").asc()], "_wpos")
-    picked = (ranked.join(sized_broadcast(checked.select(*keyed, "i", "pos", "p_lo", "p_hi", "below")),
-                          [*keyed, "i"])
-              .withColumn("_gpos", F.col("below") + F.col("_wpos") - 1)
-              .where((F.col("_gpos") == F.col("p_lo")) | (F.col("_gpos") == F.col("p_hi")))
-              .groupBy(*keyed, "i", "pos")
-              .agg(F.max(F.when(F.col("_gpos") == F.col("p_lo"), F.col("_qv"))).alias("vlo"),
-                   F.max(F.when(F.col("_gpos") == F.col("p_hi"), F.col("_qv"))).alias("vhi"))
-              .withColumn("q", F.col("vlo") + (F.col("pos") - F.floor("pos")) * (F.col("vhi") - F.col("vlo"))))
-    pivoted = picked.groupBy(*keyed).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("_qv", [max(0.0, q - eps) for q in probs], accuracy).alias("_lo"),
+        F.percentile_approx("_qv", [min(1.0, q + eps) for q in probs], accuracy).alias("_hi")).checkpoint()
+    for narrow in (True, False):
+        found = _values_at(values, stats, keyed, probs, narrow).checkpoint()
+        if not narrow or found.where("missed").limit(1).count() == 0:
+            break
+    out = found.groupBy(*keyed, "n").agg(
         *[F.max(F.when(F.col("i") == i, F.col("q"))).alias(f"q_{i}") for i in range(len(probs))])
-    out = stats.select(*keyed, "n").join(pivoted, keyed, "left")
-    return out.drop("_qg") if "_qg" in keyed else out
-
-
-def _quantiles_by_full_sort(values: DataFrame, group: list[str], probs: Sequence[float]) -> DataFrame:
-    """Interpolated quantiles from a rank of every value (the exact fallback):
-    one distributed sort, keeping only the rows next to each target position."""
-    ranked = with_group_row_number(values, group, [F.col("_qv").asc()], "_qpos")
-    counts = values.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
-    # Each value row checks its own position against the targets; only the
-    # rows next to a target position survive, at most two per quantile.
-    with_n = ranked.join(counts, group, "inner")
-    hits = []
-    for i, q in enumerate(probs):
-        pos = F.lit(float(q)) * (F.col("n") - 1)
-        lo, hi = F.floor(pos) + 1, F.ceil(pos) + 1
-        hits.append(F.when((F.col("_qpos") == lo) | (F.col("_qpos") == hi),
-                           F.struct(F.lit(i).alias("i"), pos.alias("pos"),
-                                    (F.col("_qpos") == lo).alias("is_lo"),
-                                    (F.col("_qpos") == hi).alias("is_hi"))))
-    picked = (with_n.select(*group, "_qv", F.explode(F.filter(F.array(*hits), lambda h: h.isNotNull())).alias("h"))
-                    .groupBy(*group, F.col("h.i").alias("i"), F.col("h.pos").alias("pos"))
-                    .agg(F.max(F.when(F.col("h.is_lo"), F.col("_qv"))).alias("vlo"),
-                         F.max(F.when(F.col("h.is_hi"), F.col("_qv"))).alias("vhi"))
-                    .withColumn("q", F.col("vlo") + (F.col("pos") - F.floor("pos"))
-                                * (F.col("vhi") - F.col("vlo"))))
-    pivoted = picked.groupBy(*group).agg(
-        *[F.max(F.when(F.col("i") == i, F.col("q"))).alias(f"q_{i}") for i in range(len(probs))])
-    return counts.join(pivoted, group, "left")
+    return out.drop("_qg")
+
+
+def _values_at(values: DataFrame, stats: DataFrame, keyed: list[str], probs: Sequence[float],
+               narrow: bool) -> DataFrame:
+    """Per group and target ``i`` the interpolated value ``q``, and whether the
+    bracket ``missed`` it; without ``narrow`` the bracket is the whole column."""
+    rows = values.join(sized_broadcast(stats), keyed)
+    # a null value stands for all those below the bracket
+    in_bracket = [F.when(F.col("_qv") <= F.col("_hi")[i] if narrow and q < 1 else F.lit(True), F.struct(
+        F.lit(i).alias("i"), (F.lit(float(q)) * (F.col("n") - 1)).alias("pos"),
+        F.when(F.col("_qv") >= F.col("_lo")[i] if narrow and q > 0 else F.lit(True), F.col("_qv")).alias("v")))
+        for i, q in enumerate(probs)]
+    counted = (rows.select(*keyed, "n", F.explode(F.array_compact(F.array(*in_bracket))).alias("b"))
+               .groupBy(*keyed, "n", "b.i", "b.pos", "b.v").agg(F.count(F.lit(1)).alias("c")))
+    upto = F.sum("c").over(Window.partitionBy(*keyed, "i").orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
+
+    def at(position: Column) -> Column:
+        return F.max(F.when((F.col("upto") > position) & (F.col("upto") - F.col("c") <= position), F.col("v")))
+
+    part = F.col("pos") - F.floor("pos")
+    return (counted.withColumn("upto", upto).groupBy(*keyed, "n", "i", "pos")
+            .agg(at(F.floor("pos")).alias("below"), at(F.ceil("pos")).alias("above"))
+            .withColumns({"q": F.col("below") + part * (F.col("above") - F.col("below")),
+                          "missed": F.col("below").isNull() | F.col("above").isNull()}))

@@ -554,3 +554,75 @@ SELECT property_category, count(*) AS properties, count(*) FILTER (WHERE competi
          AS without_competitors, avg(price_per_sqft) AS mean_price_per_sqft,
        avg(eft_score) AS mean_expected_foot_traffic, avg(msi) AS mean_market_saturation
 FROM scored WHERE property_category IS NOT NULL GROUP BY property_category"""
+
+# Great-circle distance in km between p and c.
+_KM = """2 * 6371 * asin(least(1, sqrt(sin(radians(c.latitude - p.latitude) / 2) ^ 2
+  + cos(radians(p.latitude)) * cos(radians(c.latitude)) * sin(radians(c.longitude - p.longitude) / 2) ^ 2)))"""
+
+TRADE_AREA_SQL = with_ctes(*WAREHOUSE_CTES) + f""",
+places AS (
+  SELECT c.latitude, c.longitude, c.weighted_rating, k.category_id
+  FROM competitors c LEFT JOIN business_types b USING (business_type_id)
+  LEFT JOIN categories k ON k.category_id = b.category_id),
+pairs AS (
+  SELECT p.property_id, c.weighted_rating, {_KM} AS km, coalesce(c.category_id = p.category_id, false) AS rival
+  FROM dim_properties p, places c WHERE p.latitude <> 0 AND p.longitude <> 0),
+found AS (
+  SELECT property_id, count(*) FILTER (WHERE km <= 1) AS competitors_1km,
+         count(*) FILTER (WHERE km <= 1 AND rival) AS rivals_1km,
+         avg(weighted_rating) FILTER (WHERE km <= 1 AND rival) AS rival_mean_rating,
+         min(km) FILTER (WHERE rival) AS nearest_rival_km
+  FROM pairs GROUP BY property_id)
+SELECT p.property_id, f.competitors_1km, f.rivals_1km, f.rival_mean_rating, f.nearest_rival_km
+FROM dim_properties p LEFT JOIN found f USING (property_id)"""
+
+LISTING_HISTORY_SQL = f"""
+WITH versions AS (
+  SELECT property_id, listed_at, {_price('min(price)')} AS price,
+         row_number() OVER w AS version, lead(listed_at) OVER w AS relisted
+  FROM listings GROUP BY property_id, listed_at WINDOW w AS (PARTITION BY property_id ORDER BY listed_at)),
+ends AS (
+  SELECT v.*, (SELECT min(removed_at) FROM listing_removals r
+               WHERE r.property_id = v.property_id AND r.removed_at >= v.listed_at) AS removed,
+         lag(price) OVER (PARTITION BY property_id ORDER BY version) AS before FROM versions v)
+SELECT property_id, CAST(version AS INTEGER) AS version, listed_at, least(relisted, removed) AS valid_to,
+       CASE WHEN relisted <= coalesce(removed, relisted) THEN 'relisted' WHEN removed IS NOT NULL THEN 'removed' END AS ended_by,
+       (epoch_us(least(relisted, removed)) - epoch_us(listed_at)) / 86400e6 AS days_on_market, price,
+       CASE WHEN before <> 0 THEN price / before - 1 END AS price_change
+FROM ends"""
+
+LISTING_STATUS_SQL = with_ctes(*WAREHOUSE_CTES) + f""",
+notices AS (
+  SELECT property_id, removed_at, {_nonempty('min(reason)')} AS reason
+  FROM listing_removals GROUP BY property_id, removed_at
+  QUALIFY row_number() OVER (PARTITION BY property_id ORDER BY removed_at DESC) = 1)
+SELECT p.property_id, p.price, p.square_foot, p.listed_at, n.property_id IS NULL AS is_active,
+       n.removed_at, n.reason AS removal_reason
+FROM dim_properties p LEFT JOIN notices n ON n.property_id = p.property_id AND n.removed_at >= p.listed_at"""
+
+_CATEGORY_SPENDING = {"mixed use": "housing_adjusted", "office": "gas_and_energy_adjusted",
+                      "restaurant": "food_and_beverages_adjusted", "retail": "total_spending_adjusted",
+                      "services": "healthcare_adjusted"}
+
+TRACT_CATEGORY_GAP_SQL = with_ctes(*WAREHOUSE_CTES, VIEW_CTE) + ", spending AS (" + " UNION ALL ".join(
+    f"SELECT census_tract, '{name}' AS category_name, {column} AS category_spending FROM dim_demographics"
+    for name, column in _CATEGORY_SPENDING.items()) + """),
+gaps AS (
+  SELECT s.*, (SELECT count(*) FROM competitor_view v WHERE v.census_tract = s.census_tract
+               AND v.category_name = s.category_name) AS competitors FROM spending s)
+SELECT *, category_spending / (competitors + 1) AS spending_per_competitor,
+       CASE WHEN category_spending IS NOT NULL THEN CAST(row_number() OVER (
+         PARTITION BY category_name ORDER BY category_spending / (competitors + 1) DESC NULLS LAST, census_tract) AS INTEGER)
+       END AS gap_rank
+FROM gaps"""
+
+MISSING_PRICES_SQL = with_ctes(*WAREHOUSE_CTES) + """,
+priced AS (SELECT * FROM dim_properties WHERE price_per_sqft <> 0),
+by_tract AS (SELECT category_id, census_tract, median(price_per_sqft) AS m, count(*) AS n FROM priced GROUP BY ALL),
+by_category AS (SELECT category_id, median(price_per_sqft) AS m, count(*) AS n FROM priced GROUP BY ALL),
+every AS (SELECT median(price_per_sqft) AS m, count(*) AS n FROM priced)
+SELECT p.property_id, coalesce(t.m, c.m, e.m) AS estimated_price_per_sqft, coalesce(t.n, c.n, e.n) AS comparables,
+       CASE WHEN t.n > 0 THEN 'tract' WHEN c.n > 0 THEN 'category' WHEN e.n > 0 THEN 'all' END AS basis
+FROM dim_properties p LEFT JOIN by_tract t ON t.category_id = p.category_id AND t.census_tract = p.census_tract
+LEFT JOIN by_category c ON c.category_id = p.category_id, every e
+WHERE coalesce(p.price_per_sqft, 0) = 0"""

@@ -51,6 +51,8 @@ COMPETITOR_PLACES = _schema(
 
 PLACE_TYPE_TAXONOMY = _schema(("business_type_name", _S), ("category_name", _S))
 
+LISTING_REMOVALS = _schema(("property_id", _L), ("removed_at", _TS), ("reason", _S))
+
 SCHEMAS: dict[str, T.StructType] = {
     "listings": LISTINGS,
     "tract_demographics": TRACT_DEMOGRAPHICS,
@@ -58,9 +60,11 @@ SCHEMAS: dict[str, T.StructType] = {
     "traffic_counts": TRAFFIC_COUNTS,
     "competitor_places": COMPETITOR_PLACES,
     "place_type_taxonomy": PLACE_TYPE_TAXONOMY,
+    "listing_removals": LISTING_REMOVALS,
 }
 
-FEEDS = tuple(SCHEMAS)
+# The feeds that the warehouse tables are built from.
+FEEDS = tuple(name for name in SCHEMAS if name != "listing_removals")
 
 
 def feed_path(raw_dir: str, name: str) -> str:

@@ -12,7 +12,7 @@ import duckdb
 import pytest
 
 from sitescope.session import build_session
-from sitescope.sources.feeds import FEEDS
+from sitescope.sources.feeds import SCHEMAS
 
 
 def data_root() -> str:
@@ -53,7 +53,7 @@ def odd_dir() -> str:
 def duck(raw_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in FEEDS:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{raw_dir}/{name}.parquet')")
     return con
 

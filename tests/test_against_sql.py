@@ -37,6 +37,11 @@ CASES = [
     (jobs.competitor_stream_rollup, Q.COMPETITOR_ROLLUP_SQL),
     (jobs.rating_histogram, Q.RATING_HISTOGRAM_SQL),
     (jobs.null_counts_per_feed, Q.NULL_COUNTS_PER_FEED_SQL),
+    (jobs.listing_history, Q.LISTING_HISTORY_SQL),
+    (jobs.retire_removed_listings, Q.LISTING_STATUS_SQL),
+    (jobs.trade_area_competition, Q.TRADE_AREA_SQL),
+    (jobs.tract_category_gap, Q.TRACT_CATEGORY_GAP_SQL),
+    (jobs.estimate_missing_prices, Q.MISSING_PRICES_SQL),
 ]
 
 
