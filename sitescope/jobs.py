@@ -10,20 +10,22 @@ session's warehouse folder (see :mod:`sitescope.sources.store`).
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitescope.ml import evaluation
+from sitescope.ml import evaluation, site_features
 from sitescope.ml.models import PROB_COLUMNS, BoostedSuccessModel, ForestSuccessModel, tune_forest
+from sitescope.ml.site_features import SiteFeatures
 from sitescope.operators.smote import smote
 from sitescope.operators.merge import upsert_newest
 from sitescope.operators.ranking import top_k_per_group
 from sitescope.operators.sampling import TEST, TRAIN, with_holdout
 from sitescope.plans import features as feats
 from sitescope.plans import listings as listing_plans
-from sitescope.plans import market, profiling, quality, scoring, views
+from sitescope.plans import market, profiling, quality, scenarios, scoring, views
 from sitescope.sources.feeds import FEEDS, feed_path
 from sitescope.streaming import feeds as streams
 from sitescope.plans import warehouse as wh_plans
@@ -72,8 +74,9 @@ BUILDERS = {
 }
 
 
-def open_warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
-    wh = Warehouse(spark, raw_dir)
+def open_warehouse(spark: SparkSession, raw_dir: str, root: str | None = None,
+                   feeds: Mapping[str, DataFrame] | None = None) -> Warehouse:
+    wh = Warehouse(spark, raw_dir, root, feeds)
     for name, builder in BUILDERS.items():
         wh.register(name, builder)
     wh.checkpoint_dir()
@@ -273,6 +276,34 @@ def success_model(wh: Warehouse) -> BoostedSuccessModel:
     return wh.models[SUCCESS_MODEL]
 
 
+ALIGNED_MODEL = "gradient_boosting_aligned"
+
+
+def _categorised(wh: Warehouse) -> DataFrame:
+    return views.categorised_competitors(wh.table("competitors"), wh.table("business_types"), wh.table("categories"))
+
+
+def aligned_model(wh: Warehouse) -> tuple[SiteFeatures, BoostedSuccessModel]:
+    """The saved model on shared site features with the fitted features, trained and
+    saved first if there is none."""
+    if not _model_ready(wh, ALIGNED_MODEL):
+        rows = feats.with_success_label(site_features.competitor_inputs(_categorised(wh), _rollup(wh)))
+        train = with_holdout(rows).where(F.col("split") == TRAIN).checkpoint()
+        prepared = SiteFeatures.fit(train)
+        BoostedSuccessModel.fit(prepared.apply(train), feats.SITE9).save(
+            wh.spark, wh.new_model_path(ALIGNED_MODEL), prepared.tables(wh.spark))
+    path = wh.model_path(ALIGNED_MODEL)
+    return SiteFeatures.load(wh.spark, path), BoostedSuccessModel.load(wh.spark, path)
+
+
+def aligned_site_predictions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Predicted success class of every property from a model whose features are
+    defined alike for competitors and properties."""
+    wh = open_warehouse(spark, raw_dir)
+    prepared, model = aligned_model(wh)
+    return _predicted(model, prepared.apply(site_features.property_inputs(_property_view(wh))))
+
+
 def _test_predictions(wh: Warehouse, model) -> DataFrame:
     test = _labelled(wh).where(F.col("split") == TEST)
     return model.predict(test).select("competitor_id", "success_label", "predicted_label",
@@ -443,11 +474,14 @@ def labelled_view(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # scoring -------------------------------------------------------------------
+def _predicted(model: BoostedSuccessModel, features: DataFrame) -> DataFrame:
+    return model.predict(features, "success_prediction").select(
+        "property_id", "success_prediction", *PROB_COLUMNS,
+        F.greatest(*PROB_COLUMNS).alias("prob_of_predicted_label"))
+
+
 def _property_predictions(wh: Warehouse) -> DataFrame:
-    pf = wh.table("property_features")
-    preds = success_model(wh).predict(pf, "success_prediction")
-    return preds.select("property_id", "success_prediction", *PROB_COLUMNS,
-                        F.greatest(*PROB_COLUMNS).alias("prob_of_predicted_label"))
+    return _predicted(success_model(wh), wh.table("property_features"))
 
 
 def _type_weight(wh: Warehouse) -> float:
@@ -550,6 +584,41 @@ def _current_fact(wh: Warehouse) -> DataFrame:
     return wh.read("property_fact")
 
 
+def score_what_if(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Scores and ranks of all properties under other spending rates, spending
+    maps and score weights, from the saved model."""
+    wh = open_warehouse(spark, raw_dir)
+    model = success_model(wh)
+    return scenarios.score_scenarios(_property_view(wh), lambda features: _predicted(model, features), _type_weight(wh))
+
+
+def record_fact_run(spark: SparkSession, raw_dir: str, history: str, feeds: Mapping[str, DataFrame]) -> int:
+    """Score every property from the given feeds (the others are read whole) with the
+    saved model and add the facts to ``history`` as a run of its own, a new folder
+    beside the earlier ones. Returns the run's number."""
+    started = datetime.now(timezone.utc)
+    saved = open_warehouse(spark, raw_dir)
+    run = open_warehouse(spark, raw_dir, saved.scratch_path(f"runs/{uuid.uuid4().hex}"), feeds)
+    run.models[SUCCESS_MODEL] = success_model(saved)
+    facts = scoring.property_fact(run.table("property_scores"), run.table("dim_properties"), started)
+    number = 1 + len(saved.folders(history, "run_number=*"))
+    (facts.withColumnRenamed("created_at", "run_time").drop("updated_at")
+     .write.parquet(f"{history}/run_number={number}"))
+    return number
+
+
+def fact_history(spark: SparkSession, history: str) -> DataFrame:
+    """Facts of every recorded run, with the change of each property's suitability
+    and longevity since the run before."""
+    return scoring.with_changes(spark.read.parquet(history))
+
+
+def new_fact_history(spark: SparkSession, raw_dir: str) -> str:
+    """Folder for a new, empty history."""
+    wh = open_warehouse(spark, raw_dir)
+    return wh.new_version(wh.path("property_fact_history"))
+
+
 def rescore_no_competitor_clipped(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Clipped price-, income- and traffic-based scores of competitor-free
     properties."""

@@ -88,17 +88,17 @@ def totals_within(searches: DataFrame, places: DataFrame, km: float, finest: flo
 
     ``searches`` has the columns id, group, latitude and longitude, ``places`` the columns
     group, latitude, longitude and value. Only places of the search point's group count.
-    The smallest cells are ``finest`` times ``km`` wide.
+    The smallest cells are about ``finest`` times ``km`` wide.
     """
     points = _in_space(places)
     reach = km + SLACK   # a chord is never longer than its arc
     inside2 = (2 * EARTH_KM * math.sin(km / (2 * EARTH_KM)) - SLACK) ** 2   # the chord of an arc of km
-    widths = [2 * km]
+    widths = [2.5 * km]   # the search circle touches two cells along each axis at most
     while widths[-1] > km * finest * 1.01:
         widths.append(widths[-1] / 4)
     near = _in_space(searches).select(*_POINT)
     wide = widths[0]
-    for a in AXES:   # the middles of at most two cells along each axis
+    for a in AXES:   # the middles of these cells
         ends = F.array(F.greatest(F.col(a) - reach, F.lit(0.0)), F.col(a) + reach)
         near = near.withColumn(f"at_{a}", F.explode(F.array_distinct(
             F.transform(ends, lambda end: (F.floor(end / wide) + 0.5) * wide))))

@@ -105,10 +105,9 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("_qv", [max(0.0, q - eps) for q in probs], accuracy).alias("_lo"),
         F.percentile_approx("_qv", [min(1.0, q + eps) for q in probs], accuracy).alias("_hi")).checkpoint()
-    for narrow in (True, False):
-        found = _values_at(values, stats, keyed, probs, narrow).checkpoint()
-        if not narrow or found.where("missed").limit(1).count() == 0:
-            break
+    found = _values_at(values, stats, keyed, probs, True).checkpoint()
+    if found.where("q is not null").count() < stats.count() * len(probs):
+        found = _values_at(values, stats, keyed, probs, False)
     out = found.groupBy(*keyed, "n").agg(
         *[F.max(F.when(F.col("i") == i, F.col("q"))).alias(f"q_{i}") for i in range(len(probs))])
     return out.drop("_qg")
@@ -116,8 +115,8 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
 
 def _values_at(values: DataFrame, stats: DataFrame, keyed: list[str], probs: Sequence[float],
                narrow: bool) -> DataFrame:
-    """Per group and target ``i`` the interpolated value ``q``, and whether the
-    bracket ``missed`` it; without ``narrow`` the bracket is the whole column."""
+    """Per group and target ``i`` the interpolated value ``q``, null or absent where
+    the bracket missed it; without ``narrow`` the bracket is the whole column."""
     rows = values.join(sized_broadcast(stats), keyed)
     # a null value stands for all those below the bracket
     in_bracket = [F.when(F.col("_qv") <= F.col("_hi")[i] if narrow and q < 1 else F.lit(True), F.struct(
@@ -134,5 +133,4 @@ def _values_at(values: DataFrame, stats: DataFrame, keyed: list[str], probs: Seq
     part = F.col("pos") - F.floor("pos")
     return (counted.withColumn("upto", upto).groupBy(*keyed, "n", "i", "pos")
             .agg(at(F.floor("pos")).alias("below"), at(F.ceil("pos")).alias("above"))
-            .withColumns({"q": F.col("below") + part * (F.col("above") - F.col("below")),
-                          "missed": F.col("below").isNull() | F.col("above").isNull()}))
+            .withColumn("q", F.col("below") + part * (F.col("above") - F.col("below"))))

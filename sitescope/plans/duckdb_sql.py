@@ -626,3 +626,31 @@ SELECT p.property_id, coalesce(t.m, c.m, e.m) AS estimated_price_per_sqft, coale
 FROM dim_properties p LEFT JOIN by_tract t ON t.category_id = p.category_id AND t.census_tract = p.census_tract
 LEFT JOIN by_category c ON c.category_id = p.category_id, every e
 WHERE coalesce(p.price_per_sqft, 0) = 0"""
+
+# Takes the model's weight of the category as its one parameter.
+CATEGORY_RECOMMENDATION_SQL = with_ctes(*WAREHOUSE_CTES, ROLLUP_CTE, VIEW_CTE, PROPERTY_VIEW_CTE) + """,
+options AS (
+  SELECT property_id, 'mixed use' AS category_name, demographic_housing_spending AS s FROM property_view
+  UNION ALL SELECT property_id, 'office', demographic_energy_spending FROM property_view
+  UNION ALL SELECT property_id, 'restaurant', demographic_food_spending FROM property_view
+  UNION ALL SELECT property_id, 'retail', demographic_spending FROM property_view
+  UNION ALL SELECT property_id, 'services', demographic_healthcare_spending FROM property_view),
+near AS (
+  SELECT property_id, category_name, count(*) AS n, avg(aggregate_sentiment) AS a FROM competitor_view GROUP BY ALL),
+found AS (
+  SELECT o.property_id, o.category_name, coalesce(o.s, 0) AS s, coalesce(n.n, 0) AS n, coalesce(n.a, 0) AS a
+  FROM options o LEFT JOIN near n ON n.property_id = o.property_id AND n.category_name = o.category_name),
+ranged AS (
+  SELECT *, min(s) OVER w AS s0, max(s) OVER w AS s1, min(a) OVER w AS a0, max(a) OVER w AS a1, max(n) OVER w AS n1
+  FROM found WINDOW w AS (PARTITION BY category_name)),
+scaled AS (
+  SELECT property_id, category_name, n, n1, CASE WHEN s1 > s0 THEN (s - s0) / (s1 - s0) ELSE 0 END AS s,
+         CASE WHEN a1 > a0 THEN (a - a0) / (a1 - a0) ELSE 0 END AS a, CAST(? AS DOUBLE) AS type_weight FROM ranged),
+raw AS (
+  SELECT *, type_weight * s + 0.3 * a + CASE WHEN n1 > 0 THEN 0.2 * n / n1 ELSE 0 END AS score FROM scaled)
+SELECT property_id, category_name, n AS competitor_count, s AS spending_scaled, a AS sentiment_scaled, type_weight,
+       score AS raw_category_fit_score,
+       CASE WHEN max(score) OVER () > min(score) OVER ()
+            THEN 1 + (score - min(score) OVER ()) / (max(score) OVER () - min(score) OVER ()) * 9 END AS category_fit_score,
+       CAST(row_number() OVER (PARTITION BY property_id ORDER BY score DESC, category_name) AS INTEGER) AS category_rank
+FROM raw"""

@@ -8,6 +8,8 @@ terms); they are kept as two functions rather than merged.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -169,16 +171,16 @@ def property_category_codes(pview: DataFrame) -> DataFrame:
     return dense_codes(pview, "property_category", "business_type_encoded")
 
 
-def property_features(pview: DataFrame) -> DataFrame:
-    """Scoring features, one row per property of the view, in step order:
-    presence flag; zero fill of the competitor summary; spending by category;
+def property_features(pview: DataFrame, spending: Mapping[str, str] = rules.PROPERTY_SPENDING) -> DataFrame:
+    """Scoring features, one row per property of the view, in step order
+    (``spending`` names the spending column of each category): presence flag; zero fill of the competitor summary; spending by category;
     per-capita and traffic-weighted spending; category code (null last);
     zero fill of the spending terms; min-max scaling."""
     rows = pview.withColumn("has_competitors", C.has_competitors("competitor_count"))
     rows = rows.fillna({"competitor_count": 0, "avg_competitor_rating": 0.0,
                         "avg_competitor_sentiment": 0.0, "avg_competitor_age": 0.0})
     rows = rows.withColumn("spending_adjusted",
-                           rules.property_spending(F.col("property_category")))
+                           rules.property_spending(F.col("property_category"), spending))
     rows = rows.withColumns({
         "spending_per_capita": F.try_divide(F.col("spending_adjusted"),
                                             F.col("total_population") + 1.0),

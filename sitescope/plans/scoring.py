@@ -10,6 +10,7 @@ the property features.
 from __future__ import annotations
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,19 @@ FACT_COLUMNS = (
 SUITABILITY_WEIGHTS = {"cheap": 0.3, "wr": 0.25, "cnt": 0.2, "unsaturated": 0.15, "tt": 0.1}
 LONGEVITY_WEIGHTS = {"age": 0.4, "unsaturated": 0.3, "inc": 0.2, "tt": 0.1}
 FOOT_TRAFFIC_WEIGHTS = {"ftp": 0.4, "log_aadt": 0.3, "dens": 0.2, "cnt": 0.1}
-FIT_SENTIMENT_WEIGHT, FIT_COUNT_WEIGHT = 0.3, 0.2
+FIT_WEIGHTS = {"spending": None, "sentiment": 0.3, "cnt": 0.2}   # None: the model's weight of the category
+
+
+class ScoreWeights(NamedTuple):
+    """Weights of the terms of the three final scores."""
+
+    suitability: dict[str, float] = SUITABILITY_WEIGHTS
+    longevity: dict[str, float] = LONGEVITY_WEIGHTS
+    fit: dict[str, float | None] = FIT_WEIGHTS
+
+    def equal(self) -> ScoreWeights:
+        """The same terms, each with an equal share."""
+        return ScoreWeights(*[dict.fromkeys(terms, 1 / len(terms)) for terms in self])
 
 
 def _rescaled(c: str, lo_out: float, hi_out: float, stats: dict) -> Column:
@@ -55,7 +68,8 @@ def with_competitor_density(pf: DataFrame) -> DataFrame:
                           * F.lit(1000.0)))
 
 
-def score_properties(pf: DataFrame, predictions: DataFrame | None, type_weight: float | None) -> DataFrame:
+def score_properties(pf: DataFrame, predictions: DataFrame | None, type_weight: float | None,
+                     weights: ScoreWeights = ScoreWeights()) -> DataFrame:
     """All score columns for every property of the scoring features.
 
     ``predictions`` holds property_id, the three class probabilities,
@@ -87,7 +101,7 @@ def score_properties(pf: DataFrame, predictions: DataFrame | None, type_weight:
     raw_cols = ["raw_expected_foot_traffic"]
     if predictions is not None:
         rows = rows.join(predictions, "property_id", "left")
-        s, lw = SUITABILITY_WEIGHTS, LONGEVITY_WEIGHTS
+        s, lw = weights.suitability, weights.longevity
         p = F.col("successful_prob")
         unsat = F.lit(1.0) - F.col("market_saturation_index")
         rows = rows.withColumns({
@@ -102,15 +116,17 @@ def score_properties(pf: DataFrame, predictions: DataFrame | None, type_weight:
         })
         raw_cols += ["business_score", "longevity_score_raw"]
     if type_weight is not None:
+        fw = weights.fit
+        spending_weight = float(type_weight if fw["spending"] is None else fw["spending"])
         max_sent = column_stats(rows, {"m": F.max("sentiment_scaled")})["m"]
         max_cnt = first["max_cnt"]
-        sent_term = (F.lit(FIT_SENTIMENT_WEIGHT) * F.col("sentiment_scaled") / F.lit(float(max_sent))
+        sent_term = (F.lit(fw["sentiment"]) * F.col("sentiment_scaled") / F.lit(float(max_sent))
                      if max_sent else F.lit(None).cast("double"))
-        cnt_term = (F.lit(FIT_COUNT_WEIGHT) * F.col("competitor_count") / F.lit(float(max_cnt))
+        cnt_term = (F.lit(fw["cnt"]) * F.col("competitor_count") / F.lit(float(max_cnt))
                     if max_cnt else F.lit(None).cast("double"))
         rows = rows.withColumns({
             "type_weight": F.lit(float(type_weight)),
-            "raw_category_fit_score": F.lit(float(type_weight)) * F.col("spending_adjusted")
+            "raw_category_fit_score": F.lit(spending_weight) * F.col("spending_adjusted")
             + sent_term + cnt_term,
         })
         raw_cols.append("raw_category_fit_score")
@@ -137,6 +153,19 @@ def property_fact(scores: DataFrame, properties: DataFrame, run_started: datetim
             .select(*FACT_COLUMNS))
 
 
+def with_changes(history: DataFrame) -> DataFrame:
+    """Facts of several runs with each property's change since the run before; null
+    where either run has no value."""
+    before = history.select((F.col("run_number") + 1).alias("run_number"), "property_id",
+                            F.col("business_suitability_score").alias("_suitability"),
+                            F.col("longevity_score").alias("_longevity"))
+    facts = [c for c in FACT_COLUMNS if c not in ("created_at", "updated_at")]
+    return history.join(before, ["run_number", "property_id"], "left").select(
+        "run_number", "run_time", *facts,
+        (F.col("business_suitability_score") - F.col("_suitability")).alias("suitability_change"),
+        (F.col("longevity_score") - F.col("_longevity")).alias("longevity_change"))
+
+
 def _no_competitor_inputs(pf: DataFrame) -> DataFrame:
     return pf.where(F.col("competitor_count") == 0).withColumn("cheap", C.cheapness("price_per_sqft"))
 

@@ -58,8 +58,8 @@ def competitor_rollup(competitors: DataFrame) -> DataFrame:
                  *[F.avg(src).alias(name) for name, src in ROLLUP_AVERAGES.items()]))
 
 
-def competitor_view(competitors: DataFrame, business_types: DataFrame,
-                    categories: DataFrame) -> DataFrame:
+def categorised_competitors(competitors: DataFrame, business_types: DataFrame,
+                            categories: DataFrame) -> DataFrame:
     """Competitors whose type is known and mapped to a listed category, with
     that category attached (two broadcast inner joins)."""
     types = (business_types.where(F.col("category_id").isNotNull())
@@ -67,8 +67,13 @@ def competitor_view(competitors: DataFrame, business_types: DataFrame,
     cats = categories.select("category_id", "category_name")
     return (competitors
             .join(sized_broadcast(types), "business_type_id", "inner")
-            .join(sized_broadcast(cats), "category_id", "inner")
-            .select(*COMPETITOR_VIEW_COLUMNS))
+            .join(sized_broadcast(cats), "category_id", "inner"))
+
+
+def competitor_view(competitors: DataFrame, business_types: DataFrame,
+                    categories: DataFrame) -> DataFrame:
+    """The training view: the columns of categorised competitors that models use."""
+    return categorised_competitors(competitors, business_types, categories).select(*COMPETITOR_VIEW_COLUMNS)
 
 
 def property_view(properties: DataFrame, traffic: DataFrame, demographics: DataFrame,

@@ -17,7 +17,7 @@ import hashlib
 import os
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,17 +55,23 @@ def default_root(spark: SparkSession, raw_dir: str) -> str:
 
 
 class Warehouse:
-    """Raw feeds in, committed tables out, for one dataset."""
+    """Raw feeds in, committed tables out, for one dataset.
 
-    def __init__(self, spark: SparkSession, raw_dir: str, root: str | None = None):
+    ``feeds`` replaces some of the raw feeds, such as by the rows known at some time."""
+
+    def __init__(self, spark: SparkSession, raw_dir: str, root: str | None = None,
+                 feeds: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.raw_dir = raw_dir.rstrip("/")
         self.root = (root or default_root(spark, raw_dir)).rstrip("/")
         self._builders: dict[str, Callable[[Warehouse], DataFrame]] = {}
         self.models: dict[str, object] = {}
+        self._feeds = dict(feeds or {})
 
     # raw feeds -------------------------------------------------------------
     def feed(self, name: str, *, keep_nan: bool = False) -> DataFrame:
+        if name in self._feeds:
+            return self._feeds[name]
         return read_feed(self.spark, self.raw_dir, name, keep_nan=keep_nan)
 
     # tables ----------------------------------------------------------------
@@ -87,13 +93,16 @@ class Warehouse:
         """A version folder that sorts after all those made before."""
         return f"{folder}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
-    def newest(self, folder: str, marker: str = "_SUCCESS") -> str | None:
-        """The newest version under ``folder`` that holds ``marker``."""
+    def folders(self, folder: str, name: str, marker: str = "_SUCCESS") -> list[str]:
+        """The folders under ``folder`` whose name matches and that hold ``marker``."""
         jvm = self.spark.sparkContext._jvm
-        pattern = jvm.org.apache.hadoop.fs.Path(f"{folder}/v*/{marker}")
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}/{marker}")
         files = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        found = [str(f.getPath()).removesuffix(f"/{marker}") for f in files.globStatus(pattern) or []]
-        return max(found, default=None)
+        return [str(f.getPath()).removesuffix(f"/{marker}") for f in files.globStatus(pattern) or []]
+
+    def newest(self, folder: str, marker: str = "_SUCCESS") -> str | None:
+        """The newest version under ``folder`` that holds ``marker``."""
+        return max(self.folders(folder, "v*", marker), default=None)
 
     def has(self, name: str) -> bool:
         return self.newest(self.path(name)) is not None

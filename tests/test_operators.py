@@ -178,16 +178,6 @@ def test_load_then_merge_equals_whole_build(spark, odd_dir, cut):
     assert sorted(map(tuple, once)) == sorted(map(tuple, whole)) == sorted(map(tuple, twice))
 
 
-def test_full_sort_fallback_matches_numpy(spark):
-    from sitescope.operators.ranking import _quantiles_by_full_sort
-
-    rng = np.random.default_rng(8)
-    xs = rng.integers(0, 20, size=301).astype(float)  # many ties
-    df = spark.createDataFrame([("g", float(x)) for x in xs], "g string, _qv double")
-    row = _quantiles_by_full_sort(df, ["g"], [0.1, 0.5, 0.9]).first()
-    assert [row.q_0, row.q_1, row.q_2] == pytest.approx(np.quantile(xs, [0.1, 0.5, 0.9]))
-
-
 def test_exact_quantiles_with_heavy_ties_and_coarse_sketch(spark):
     rng = np.random.default_rng(9)
     xs = np.concatenate([np.full(500, 3.0), rng.normal(size=257)])
