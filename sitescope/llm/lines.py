@@ -94,5 +94,5 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = 10, document: str
 
     added = F.col("__result")
     return (documents.drop(*_RESULT.names).join(later, document, "left")
-            .withColumn("__result", keep(F.col(text), F.col("repeats"))).drop("repeats")
+            .withColumn("__result", keep(F.col(text), F.col("__repeats"))).drop("__repeats")
             .select("*", *[added[c].alias(c) for c in _RESULT.names]).drop("__result"))

@@ -1,8 +1,10 @@
 """Mix sources of documents to target weights by balanced sampling.
 
 Every source has a target number of words; a document of the source is taken
-``target / size of the source`` times on average. Its whole copies are certain,
-and whether it gets one more is drawn with the cube method: the fractional
+``target / size of the source`` times on average. Documents that hold a visible part
+of their source are decided first, longest first; what each takes above or below
+its share changes the chances of all after it. Of the others, whole copies are certain,
+and whether one gets one more is drawn with the cube method: the fractional
 inclusion probabilities of a group of documents move through the null space of
 two constraints, the expected number of documents and the expected number of
 words, until all but two are 0 or 1. So the totals of each group stay as they
@@ -25,6 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GROUP_ROWS = 2_000
+# A document is long above this part of its source's target, and of its source's size.
+LONG_OF_TARGET, LONG_OF_SOURCE = 1 / 400, 1 / 4_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -78,6 +82,25 @@ def flight(chances: np.ndarray, sizes: np.ndarray, seed: int, land: bool) -> np.
     return np.array(p)
 
 
+def decide_long(sizes: np.ndarray, target: float, source_size: int, most: float, seed: int) -> list[int]:
+    """Copies of each of the longest documents of a source, given longest first, so that the
+    documents after it can still make up the ``target``."""
+    rng, copies = np.random.default_rng(seed), []
+    for size in sizes.tolist():
+        rate = min(max(target / source_size, 0.0), most)
+        low = math.floor(rate)
+        drawn = low + (rng.random() < rate - low)
+        source_size -= size
+
+        def missed(taken: int) -> float:
+            left = target - taken * size
+            return max(-left, left - most * source_size, 0.0)
+
+        copies.append(min((c for c in (drawn, low, low + 1) if c <= most), key=missed))   # the first, if equal
+        target -= copies[-1] * size
+    return copies
+
+
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0,
                 seed: int = 7, document: str = "doc_id", text: str = "text",
                 source: str = "source") -> DataFrame:
@@ -97,15 +120,33 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), mo
     targets = source_targets({s: words for s, (words, _) in totals.items()}, weights, most)
     groups = {s: math.ceil(rows / GROUP_ROWS) for s, (_, rows) in totals.items()}
 
-    def per_source(level_groups: dict[str | None, int]) -> DataFrame:
-        rows = [(s, totals[s][0], targets[s], targets[s] / totals[s][0] if totals[s][0] else 0.0, n)
-                for s, n in level_groups.items()]
-        return documents.sparkSession.createDataFrame(
-            rows, "source string, source_size long, target double, rate double, groups int")
+    def per_source(**columns: dict[str | None, float]) -> DataFrame:
+        """A small table of these values for every source, ``of``."""
+        rows = [(s, *(float(values[s]) for values in columns.values())) for s in totals]
+        return F.broadcast(documents.sparkSession.createDataFrame(
+            rows, "of string, " + ", ".join(f"{name} double" for name in columns)))
 
+    same = F.col("source").eqNullSafe(F.col("of"))
     id_type = documents.schema[document].dataType.simpleString()
     schema = f"`{document}` {id_type}, source string, size long, copies int, chance double"
 
+    def decide(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["size", "spread", document], ascending=[False, True, True], kind="stable")
+        first = rows.iloc[0]
+        rows["copies"] = decide_long(rows["size"].to_numpy(), first["target"], int(first["source_size"]), most,
+                                     int(first["spread"]) % 2**32)
+        return rows.assign(chance=0.0)[[document, "source", "size", "copies", "chance"]]
+
+    sizes = {s: words for s, (words, _) in totals.items()}
+    limits = {s: max(targets[s] * LONG_OF_TARGET, sizes[s] * LONG_OF_SOURCE) for s in totals}
+    known = sized.join(per_source(source_size=sizes, target=targets, longest=limits), same)
+    settled = (known.where("size > longest").withColumn("spread", F.xxhash64(F.col(document), F.lit(seed)))
+               .groupBy("source").applyInPandas(decide, schema).checkpoint())
+    rates = {s: targets[s] / sizes[s] if sizes[s] else 0.0 for s in totals}
+    for row in settled.groupBy("source").agg(F.sum("size").alias("words"), F.sum(F.col("size") * F.col("copies")).alias("taken")).collect():
+        left = sizes[row["source"]] - row["words"]
+        rates[row["source"]] = min(max((targets[row["source"]] - row["taken"]) / left, 0.0), most) if left else 0.0
+
     def draw(rows: pd.DataFrame) -> pd.DataFrame:
         # longest first, so that what stays open to the end is short
         rows = rows.sort_values(["size", "spread", document], ascending=[False, True, True], kind="stable")
@@ -113,26 +154,22 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), mo
                                 int(rows["spread"].iloc[0]) % 2**32, bool(rows["groups"].iloc[0] == 1))
         return rows[[document, "source", "size", "copies", "chance"]]
 
-    rates = F.broadcast(per_source(groups).select(F.col("source").alias("of"), "rate"))
-    pending = sized.join(rates, F.col("source").eqNullSafe(F.col("of"))).select(
+    pending = known.where("size <= longest").drop("of").join(per_source(rate=rates), same).select(
         document, "source", "size", F.floor("rate").cast("int").alias("copies"),
         (F.col("rate") - F.floor("rate")).alias("chance"))
-    settled, level = None, 0
+    level = 0
     while True:
-        plan = F.broadcast(per_source(groups).select(F.col("source").alias("of"), "groups"))
         spread = F.xxhash64(F.col(document), F.lit(seed + level))
-        drawn = (pending.join(plan, F.col("source").eqNullSafe(F.col("of"))).withColumn("spread", spread)
-                 .groupBy("source", F.pmod("spread", F.col("groups")).alias("part"))
+        drawn = (pending.join(per_source(groups=groups), same).withColumn("spread", spread)
+                 .groupBy("source", F.pmod("spread", F.col("groups").cast("long")).alias("part"))
                  .applyInPandas(draw, schema).checkpoint())
         if max(groups.values()) == 1:
-            settled = drawn if settled is None else settled.unionByName(drawn)
+            settled = settled.unionByName(drawn)
             break
-        fixed = drawn.where("chance in (0, 1)")
-        settled = fixed if settled is None else settled.unionByName(fixed)
+        settled = settled.unionByName(drawn.where("chance in (0, 1)"))
         pending = drawn.where("chance not in (0, 1)")
         groups = {s: 1 if n == 1 else math.ceil(2 * n / GROUP_ROWS) for s, n in groups.items()}
         level += 1
-    known = F.broadcast(per_source(groups).select(F.col("source").alias("of"), "source_size", "target"))
-    return (settled.join(known, F.col("source").eqNullSafe(F.col("of")))
-            .select(document, "size", "source_size", "target",
+    return (settled.join(per_source(source_size=sizes, target=targets), same)
+            .select(document, "size", F.col("source_size").cast("long").alias("source_size"), "target",
                     (F.col("copies") + F.col("chance").cast("int")).alias("copies")))

@@ -65,9 +65,10 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, document: s
         for _, piece in pieces(texts):
             words = split_words(piece)
             _, anchors, at = _windows(words, window)
-            changed = np.r_[True, anchors[1:] != anchors[:-1]] if len(anchors) else np.zeros(0, bool)
-            anchors, owner = anchors[changed], text_of_word(words)[at[changed]]
-            yield anchors[_once_per_text(anchors, owner)]
+            owner = text_of_word(words)[at]
+            changed = np.ones(len(anchors), bool)   # neighbouring windows of one text mostly share their anchor
+            changed[1:] = (anchors[1:] != anchors[:-1]) | (owner[1:] != owner[:-1])
+            yield anchors[changed][_once_per_text(anchors[changed], owner[changed])]
 
     shared = repeats.shared_keys(documents.select(text), anchors_of, repeats.Shape(log_cells, 2, True))
 
@@ -117,5 +118,5 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, document: s
 
     added = F.col("__result")
     return (documents.drop(*_RESULT.names).join(later, document, "left")
-            .withColumn("__result", keep(F.col(text), F.col("repeats"))).drop("repeats")
+            .withColumn("__result", keep(F.col(text), F.col("__repeats"))).drop("__repeats")
             .select("*", *[added[c].alias(c) for c in _RESULT.names]).drop("__result"))

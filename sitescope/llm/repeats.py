@@ -128,7 +128,7 @@ def shared_keys(texts: DataFrame, keys_of: Callable[[pa.Array], Iterator[np.ndar
 
 
 def later_occurrences(found: DataFrame, key: str, document: str, split: bool = True) -> DataFrame:
-    """For each document, the keys (column ``repeats``) that a document with a
+    """For each document, the keys (column ``__repeats``) that a document with a
     smaller id has too. ``found`` has one row for each key of a document.
 
     The smallest id per key is a partial aggregate. With ``split``, grouping by
@@ -143,4 +143,4 @@ def later_occurrences(found: DataFrame, key: str, document: str, split: bool = T
     else:
         first = found.groupBy(key).agg(F.min(document).alias("first_document"))
     return (found.join(first, key).where(F.col(document) > F.col("first_document"))
-            .groupBy(document).agg(F.collect_list(key).alias("repeats")))
+            .groupBy(document).agg(F.collect_list(key).alias("__repeats")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import corpus_pipeline
@@ -29,3 +30,25 @@ def test_mix_takes_rows_with_null_and_repeated_ids(spark):
     mixed = corpus_pipeline.mixed_sources(spark, docs, "")
     assert mixed.columns == docs.columns
     assert _rows(mixed) == Counter(rows)
+
+
+def test_stages_keep_columns_named_like_their_own(spark, tmp_path):
+    """All stages on made-up documents: copies and near copies go, no blank text is left and
+    columns named like those the operators work with keep their values."""
+    rng = random.Random(2)
+    texts = [" ".join(f"t{rng.randrange(500)}" for _ in range(60)) for _ in range(40)]
+    texts += [texts[0], texts[1] + " one more", "a line that others have", "a line that others have", None, " \n"]
+    names = ("repeats", "copies", "toxic_score", "kept_text", "score")
+    docs = spark.createDataFrame([(i, t, "en", f"s{i % 2}", len(t or ""), *[f"{n}-{i}" for n in names])
+                                  for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long, "
+                                 + ", ".join(f"{n} string" for n in names))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(0, 20)], "doc_id long, quality int, toxic int").write.parquet(
+        f"{tmp_path}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path)).checkpoint()
+        assert all(r[n] == f"{n}-{r.doc_id}" for r in docs.collect() for n in names), name
+    kept = {r.doc_id for r in docs.collect()}
+    assert not kept & {40, 41, 43, 44, 45} and all((r.text or "").strip() for r in docs.collect())
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0

@@ -237,3 +237,24 @@ def test_rare_and_altered_insults_are_learned(spark):
     asked = [text(w) for w in ("vexulthob", "juxiphwam", "zorkwityx", "zorkqwityx", "zoqrkwityx", "vexqulthob")] + [text()] * 3
     scores = model.scores(toxicity.Landmarks(model.strings).describe(pa.array(asked)).astype(float))
     assert (scores >= 0.7).tolist() == [True] * 6 + [False] * 3, (model.strings, scores)
+
+
+def test_passages_of_neighbouring_short_texts_are_counted_in_each(spark):
+    """Equal short texts side by side in one partition, and texts of one repeated word."""
+    words = [f"n{i}" for i in range(20)]
+    rows = [" ".join(words[:n]) for n in (13, 13, 14, 20, 20)] + ["same " * 50, "same " * 50, "same " * 13]
+    found = passages.remove_repeated_passages(
+        spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").coalesce(1), log_cells=22).collect()
+    assert {r.doc_id: r.n_removed for r in found} == {0: 0, 1: 13, 2: 13, 3: 14, 4: 20, 5: 0, 6: 50, 7: 13}
+
+
+def test_mix_comes_near_its_targets_with_very_long_texts(spark):
+    rng = random.Random(6)
+    rows = [(i, "w " * round(20_000 ** (rng.random() ** 3)), "abcd"[i % 4]) for i in range(2_000)]
+    rows.append((-1, "w " * 20_000, "a"))
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    source = {i: s for i, _, s in rows}
+    for name in "abcd":
+        own = [r for r in mixed if source[r.doc_id] == name]
+        assert sum(r.size * r.copies for r in own) == pytest.approx(own[0].target, rel=0.02)
+        assert {r.copies for r in own} <= {0, 1, 2, 3}
