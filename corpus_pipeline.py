@@ -26,16 +26,16 @@ def _scratch(spark: SparkSession) -> str:
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the model trained on the folder's labels does not call toxic."""
     model = toxicity.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return docs.withColumn("toxic_score", toxicity.score_column(model)("text")).where(
-        F.col("toxic_score") < TOXIC).select(*docs.columns)
+    return docs.where(toxicity.score_column(model)("text") < TOXIC)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that an earlier document holds."""
-    kept = lines.drop_repeated_lines(docs)
-    return kept.select(*[F.col("kept_text").alias("text") if c == "text" else
-                         F.length("kept_text").cast("long").alias("n_chars") if c == "n_chars" else F.col(c)
-                         for c in docs.columns])
+    """Documents without the lines that an earlier document holds. Documents without any
+    word left go: there is nothing to learn from them."""
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("__row"))
+    changed = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
+    return (lines.drop_repeated_lines(rows).where(F.col("kept_text").rlike(mixing.WORD))
+            .select(*[changed.get(c, F.col("__row")[c]).alias(c) for c in docs.columns]))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -56,9 +56,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     # equal rows share a key made from all columns, and what the mix takes of them is added up
     nulls = [F.col(c).isNull() for c in docs.columns]
     keyed = docs.withColumn("__row", F.concat_ws("-", *[F.xxhash64(F.lit(i), *nulls, *docs.columns) for i in (1, 2)]))
-    copies = mixing.mix_sources(keyed, document="__row").groupBy("__row").agg(F.sum("copies").alias("copies"))
-    return (keyed.dropDuplicates(["__row"]).join(copies.where("copies > 0"), "__row")
-            .withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*docs.columns))
+    taken = mixing.mix_sources(keyed, document="__row").groupBy("__row").agg(F.sum("copies").alias("__copies"))
+    return (keyed.dropDuplicates(["__row"]).join(taken.where("__copies > 0"), "__row")
+            .withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), "__copies"))).select(*docs.columns))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
