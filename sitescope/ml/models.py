@@ -13,9 +13,12 @@ medians that fill missing values.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+import numpy as np
 import pandas as pd
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -25,7 +28,9 @@ from pyspark.sql import functions as F
 
 from sitescope.functions.rules import CLASSES
 from sitescope.ml import boosting
+from sitescope.ml.forest_votes import DepthVotes, node_table
 from sitescope.operators.sampling import uniform
+from sitescope.session import ensure_checkpoint_dir, warehouse_dir
 
 PROB_COLUMNS = ("not_successful_prob", "potential_prob", "successful_prob")
 BOOSTING_ROWS = 50_000   # different rows that boosted trees are fitted on at most
@@ -257,41 +262,59 @@ def tune_forest(train: DataFrame, features: Sequence[str], label: str = "success
     """Grid search by stratified k-fold accuracy; returns (rows, winner).
 
     ``rows`` lists (trees, depth, min_leaf, mean_accuracy, is_best); ties go
-    to the earlier grid point. All (grid point, fold) fits run in one pool of
-    ``parallelism`` threads, largest forests first so that the pool stays
-    busy to the end; each fit gets few partitions. The winner is then
-    refit on all training rows.
+    to the earlier grid point. Trees of one forest are independent, so forests of
+    more trees are forests of fewer trees with some added, and the votes of
+    shallower trees are read off the deepest ones. That leaves one fit for each leaf
+    size, fold and step of the tree count; all run in one pool of ``parallelism``
+    threads, each on few partitions. The winner is then refit on all training rows.
     """
-    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-
-    parallelism = parallelism or train.sparkSession.sparkContext.defaultParallelism
+    spark = train.sparkSession
+    parallelism = parallelism or spark.sparkContext.defaultParallelism
+    scratch = ensure_checkpoint_dir(spark, f"{warehouse_dir(spark)}/checkpoints")
     medians = training_medians(train, features)
     rows = placed(stratified_folds(train, label, key, folds, seed)
                   .withColumn(LABEL_INDEX, label_index(F.col(label))),
                   [*features, LABEL_INDEX, "fold"], GRID_PARTITIONS)
-    data = assemble(rows, features, medians).select(FEATURES, LABEL_INDEX, "fold").persist()
-    evaluator = MulticlassClassificationEvaluator(labelCol=LABEL_INDEX, metricName="accuracy")
+    data = assemble(rows, features, medians).select(key, FEATURES, LABEL_INDEX, "fold").persist()
+    counts = sorted({trees for trees, _, _ in grid})
+    steps = list(zip(counts, [counts[0], *np.diff(counts).tolist()]))
+    depths = sorted({MAX_TREE_DEPTH if depth is None else depth for _, depth, _ in grid})
+    cells = [(count, i) for count in counts for i in range(len(depths))]
+
+    def votes(job: tuple[int, int, int, int]) -> DataFrame:
+        """Votes of the trees that the forest of ``count`` trees adds, for the rows of the fold."""
+        leaf, fold, count, added = job
+        forest = forest_estimator(added, depths[-1], leaf, seed + count).fit(data.where(F.col("fold") != fold))
+        voters = spark.sparkContext.broadcast(
+            DepthVotes(node_table(forest, f"{scratch}/forest-{uuid.uuid4().hex}"), depths))
 
-    def cost(point: tuple) -> tuple:
-        trees, depth, leaf = point
-        return (-trees, -(MAX_TREE_DEPTH if depth is None else depth), leaf)
+        @F.pandas_udf("array<double>")
+        def vote(inputs: pd.Series) -> pd.Series:
+            return pd.Series(list(voters.value(np.stack(inputs.to_numpy()))))
 
-    def score(job: tuple[int, int]) -> tuple[int, int, float]:
-        i, fold = job
-        trees, depth, leaf = grid[i]
-        model = forest_estimator(trees, depth, leaf, seed).fit(data.where(F.col("fold") != fold))
-        return i, fold, evaluator.evaluate(model.transform(data.where(F.col("fold") == fold)))
+        return (data.where(F.col("fold") == fold)
+                .select(key, "fold", LABEL_INDEX, F.lit(leaf).alias("leaf"), F.lit(count).alias("count"),
+                        vote(vector_to_array(FEATURES)).alias("votes")).checkpoint())
 
-    jobs = sorted(((i, f) for i in range(len(grid)) for f in range(folds)),
-                  key=lambda job: cost(grid[job[0]]))
     try:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            results = list(pool.map(score, jobs))
+            found = list(pool.map(votes, [(leaf, fold, *step) for leaf in sorted({g[2] for g in grid})
+                                          for fold in range(folds) for step in steps]))
     finally:
         data.unpersist()
-    scores = [0.0] * len(grid)
-    for i, _, acc in results:
-        scores[i] += acc / folds
+    k = len(CLASSES)
+    sums = [F.array(*[F.sum(F.when(F.col("count") <= count, F.col("votes")[i * k + c])) for c in range(k)])
+            for count, i in cells]
+    summed = (reduce(DataFrame.unionByName, found).groupBy(key, "fold", LABEL_INDEX, "leaf")
+              .agg(*[s.alias(f"sum_{n}") for n, s in enumerate(sums)]))
+    right = [(F.array_position(f"sum_{n}", F.array_max(f"sum_{n}")) - 1 == F.col(LABEL_INDEX)).cast("double")
+             for n in range(len(cells))]
+    accuracy = {(r["leaf"], r["fold"]): r for r in summed.groupBy("leaf", "fold").agg(
+        *[F.avg(x).alias(f"accuracy_{n}") for n, x in enumerate(right)]).collect()}
+    scores = []
+    for trees, depth, leaf in grid:
+        n = cells.index((trees, depths.index(MAX_TREE_DEPTH if depth is None else depth)))
+        scores.append(sum(accuracy[leaf, fold][f"accuracy_{n}"] for fold in range(folds)) / folds)
     best = max(range(len(grid)), key=lambda i: (scores[i], -i))
     rows = [(t, d, leaf, float(scores[i]), i == best) for i, (t, d, leaf) in enumerate(grid)]
     trees, depth, leaf = grid[best]

@@ -6,11 +6,13 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from sitescope.functions.rules import CLASSES
 from sitescope.ml import evaluation
-from sitescope.ml.models import (PROB_COLUMNS, BoostedSuccessModel, ForestSuccessModel,
+from sitescope.ml.forest_votes import DepthVotes, node_table
+from sitescope.ml.models import (PROB_COLUMNS, BoostedSuccessModel, ForestSuccessModel, assemble,
                                  stratified_folds, tune_forest)
 
 FEATURES = ("f1", "f2", "f3")
@@ -101,6 +103,16 @@ def test_tuning_marks_one_winner(spark, learnable):
     assert model.model.getNumTrees == [r for r in rows if r[4]][0][0]
 
 
+def test_votes_of_the_whole_depth_are_those_of_the_forest(spark, learnable, tmp_path):
+    """The deepest votes equal Spark's own; at depth 0 every row gets the trees' class shares."""
+    forest = ForestSuccessModel.fit(learnable, FEATURES, trees=7, depth=6)
+    votes = DepthVotes(node_table(forest.model, str(tmp_path / "forest")), [0, 6])
+    rows = forest.model.transform(assemble(learnable, FEATURES, forest.medians)).select("features", "rawPrediction").collect()
+    found = votes(np.array([r.features.toArray() for r in rows]))
+    assert found[:, 3:] == pytest.approx(np.array([r.rawPrediction.toArray() for r in rows]))
+    assert (found[:, :3] == found[0, :3]).all() and found.sum(axis=1) == pytest.approx(14)
+
+
 def test_classification_report_matches_brute_force(spark):
     rng = random.Random(3)
     pairs = [(rng.choice(CLASSES), rng.choice(CLASSES[:2])) for _ in range(300)]
