@@ -955,22 +955,19 @@ def competitor_stream_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
     table current; runs until the available input is consumed and returns
     the rollup. Progress and state are checkpointed, so a rerun resumes."""
     wh = open_warehouse(spark, raw_dir)
-    output = wh.path("competitor_rollup_stream")
-    query = streams.start_competitor_rollup(
-        spark, feed_path(raw_dir, "competitor_places"), output,
-        f"{wh.root}/streams/competitor_rollup")
-    query.awaitTermination()
-    return spark.read.parquet(output)
+    streams.start_competitor_rollup(
+        spark, feed_path(raw_dir, "competitor_places"), lambda rollup: wh.write("competitor_rollup_stream", rollup),
+        wh.stream_path("competitor_rollup")).awaitTermination()
+    return wh.read("competitor_rollup_stream")
 
 
 def listing_stream_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Read listings as a stream: quarantine invalid rows, upsert valid rows
     into current_listings (newest wins); returns the current listings."""
     wh = open_warehouse(spark, raw_dir)
-    current = wh.path("current_listings")
     queries = streams.start_listing_ingest(
-        spark, feed_path(raw_dir, "listings"), current, wh.path("listings_stream_quarantine"),
-        f"{wh.root}/streams/listing_ingest")
+        spark, feed_path(raw_dir, "listings"), lambda listings: wh.write("current_listings", listings),
+        wh.path("listings_stream_quarantine"), wh.stream_path("listing_ingest"))
     for q in queries:
         q.awaitTermination()
-    return spark.read.parquet(current)
+    return wh.read("current_listings")

@@ -32,7 +32,8 @@ def _code_digest() -> str:
     """Digest of the library's own source, so that tables written by another
     version of the code are never mistaken for current ones."""
     h = hashlib.sha1()
-    for path in sorted(_PACKAGE_DIR.rglob("*.py")):
+    sources = (p for p in _PACKAGE_DIR.rglob("*.py") if p.relative_to(_PACKAGE_DIR).parts[0] != "llm")   # text only
+    for path in sorted(sources):
         h.update(path.relative_to(_PACKAGE_DIR).as_posix().encode())
         h.update(path.read_bytes())
     return h.hexdigest()[:12]
@@ -41,15 +42,21 @@ def _code_digest() -> str:
 CODE_DIGEST = _code_digest()
 
 
-def default_root(spark: SparkSession, raw_dir: str) -> str:
-    """Output folder for one raw-feed folder under the session's warehouse.
+# Tables that gather what several loads brought. They outlive changes of the code.
+DURABLE_TABLES = ("property_upserts", "competitor_upserts", "listing_status", "property_fact_history",
+                  "competitor_rollup_stream", "current_listings", "listings_stream_quarantine")
+
+
+def default_root(spark: SparkSession, raw_dir: str, digest: str = CODE_DIGEST) -> str:
+    """Output folder for one raw-feed folder under the session's warehouse; one
+    for each ``digest`` of the code.
 
     ``spark.sitescope.warehouse`` overrides the base folder.
     """
     base = spark.conf.get("spark.sitescope.warehouse", None) or warehouse_dir(spark)
     raw = raw_dir.rstrip("/")
     local = raw if "://" in raw else os.path.abspath(raw)
-    key = hashlib.sha1(f"{local}|{CODE_DIGEST}".encode()).hexdigest()[:12]
+    key = hashlib.sha1(f"{local}|{digest}".encode()).hexdigest()[:12]
     name = os.path.basename(raw) or "feeds"
     return f"{base.rstrip('/')}/sitescope/{name}-{key}"
 
@@ -64,6 +71,8 @@ class Warehouse:
         self.spark = spark
         self.raw_dir = raw_dir.rstrip("/")
         self.root = (root or default_root(spark, raw_dir)).rstrip("/")
+        # models, stream states and gathered tables, which no code change may hide
+        self.durable_root = (root or default_root(spark, raw_dir, "durable")).rstrip("/")
         self._builders: dict[str, Callable[[Warehouse], DataFrame]] = {}
         self.models: dict[str, object] = {}
         self._feeds = dict(feeds or {})
@@ -76,15 +85,19 @@ class Warehouse:
 
     # tables ----------------------------------------------------------------
     def path(self, name: str) -> str:
-        return f"{self.root}/tables/{name}"
+        return f"{self.durable_root if name in DURABLE_TABLES else self.root}/tables/{name}"
+
+    def stream_path(self, name: str) -> str:
+        """Folder of a stream's progress and state."""
+        return f"{self.durable_root}/streams/{name}"
 
     def model_path(self, name: str) -> str:
         """The newest saved version of a model; its metadata is written last."""
-        folder = f"{self.root}/models/{name}"
+        folder = f"{self.durable_root}/models/{name}"
         return self.newest(folder, "metadata/_SUCCESS") or f"{folder}/none"
 
     def new_model_path(self, name: str) -> str:
-        return self.new_version(f"{self.root}/models/{name}")
+        return self.new_version(f"{self.durable_root}/models/{name}")
 
     def scratch_path(self, name: str) -> str:
         return f"{self.root}/work/{name}"
@@ -108,7 +121,7 @@ class Warehouse:
         return self.newest(self.path(name)) is not None
 
     def has_model(self, name: str) -> bool:
-        return self.newest(f"{self.root}/models/{name}", "metadata/_SUCCESS") is not None
+        return self.newest(f"{self.durable_root}/models/{name}", "metadata/_SUCCESS") is not None
 
     def read(self, name: str) -> DataFrame:
         version = self.newest(self.path(name))

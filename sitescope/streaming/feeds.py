@@ -14,6 +14,8 @@ computation over all rows seen so far, whatever the batch sizes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sitescope.functions import cleaning as C
 from sitescope.plans import quality
 from sitescope.plans.views import competitor_rollup
-from sitescope.sources.feeds import COMPETITOR_PLACES, LISTINGS
+from sitescope.sources.feeds import COMPETITOR_PLACES, LISTINGS, nan_to_null
 
 ROLLUP_INPUTS = ("property_id", "rating", "aggregate_sentiment", "business_age", "weighted_rating")
 CURRENT_LISTING_COLUMNS = ("property_id", "price", "square_foot", "category_name", "latitude",
@@ -47,7 +49,7 @@ def _file_stream(spark: SparkSession, schema, source: str, max_files: int | None
     path = source.rstrip("/")
     if path.endswith(".parquet") and not any(ch in path for ch in "*?[]{}"):
         path = f"{path[:-1]}[{path[-1]}]"
-    return reader.parquet(path)
+    return nan_to_null(reader.parquet(path))
 
 
 def competitor_rows(stream: DataFrame) -> DataFrame:
@@ -60,17 +62,18 @@ def competitor_rows(stream: DataFrame) -> DataFrame:
         .alias("aggregate_sentiment"))
 
 
-def start_competitor_rollup(spark: SparkSession, source: str, output: str, checkpoint: str, *,
+def start_competitor_rollup(spark: SparkSession, source: str, save: Callable[[DataFrame], object], checkpoint: str, *,
                             max_files_per_trigger: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
     """Stream competitor scrapes from ``source`` (Parquet files) and keep the
-    per-property competitor rollup in the Parquet table ``output``."""
+    per-property competitor rollup current: ``save`` gets the whole rollup after each
+    batch and replaces the table."""
     rows = competitor_rows(_file_stream(spark, COMPETITOR_PLACES, source, max_files_per_trigger))
     latest = _newest_per_key(rows, "competitor_id", "scraped_at",
                              ("competitor_id", "scraped_at", *ROLLUP_INPUTS))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        competitor_rollup(batch).write.mode("overwrite").parquet(output)
+        save(competitor_rollup(batch))
 
     writer = (latest.writeStream.outputMode("complete").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -85,12 +88,12 @@ def listing_rows(stream: DataFrame) -> DataFrame:
         C.label("category").alias("category_name"), "latitude", "longitude")
 
 
-def start_listing_ingest(spark: SparkSession, source: str, current: str, quarantine: str,
+def start_listing_ingest(spark: SparkSession, source: str, save: Callable[[DataFrame], object], quarantine: str,
                          checkpoint: str, *, max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
     """Stream listings from ``source``: rows failing a rule are appended to the
     ``quarantine`` Parquet folder with their reasons; valid rows are upserted
-    by property id into the ``current`` table, newest listing winning.
+    by property id, newest listing winning, and ``save`` gets all current listings.
 
     Returns the two running queries (quarantine, current)."""
     raw = _file_stream(spark, LISTINGS, source, max_files_per_trigger)
@@ -103,7 +106,7 @@ def start_listing_ingest(spark: SparkSession, source: str, current: str, quarant
                 .option("path", quarantine).option("checkpointLocation", f"{checkpoint}/quarantine"))
 
     def write_current(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*CURRENT_LISTING_COLUMNS).write.mode("overwrite").parquet(current)
+        save(batch.select(*CURRENT_LISTING_COLUMNS))
 
     c_writer = (latest.writeStream.outputMode("complete").foreachBatch(write_current)
                 .option("checkpointLocation", f"{checkpoint}/current"))

@@ -4,6 +4,7 @@ stop that left a table half written."""
 from __future__ import annotations
 
 from sitescope import jobs
+from sitescope.sources import store
 from sitescope.sources.store import Warehouse
 
 
@@ -38,3 +39,14 @@ def test_readers_keep_their_version_and_tables_can_be_rewritten_from_themselves(
     # a stopped write leaves a version without a commit marker, which readers pass over
     (tmp_path / "store" / "tables" / "numbers" / one.new_version("x").split("/")[1]).mkdir()
     assert one.read("numbers").count() == 3
+
+
+def test_gathered_tables_and_models_outlive_a_change_of_the_code(spark, tmp_path, monkeypatch):
+    before = Warehouse(spark, str(tmp_path))
+    monkeypatch.setattr(store.default_root, "__defaults__", ("another digest",))
+    after = Warehouse(spark, str(tmp_path))
+    assert before.path("dim_properties") != after.path("dim_properties")
+    for name in store.DURABLE_TABLES:
+        assert before.path(name) == after.path(name)
+    assert before.stream_path("x") == after.stream_path("x")
+    assert before.new_model_path("x").split("/models/")[0] == after.new_model_path("x").split("/models/")[0]

@@ -4,11 +4,14 @@ the checkpoint, must end where the batch computation ends."""
 from __future__ import annotations
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from sitescope.jobs import open_warehouse
 from sitescope.operators.dedupe import latest_per_key
 from sitescope.plans import quality, views
 from sitescope.plans import warehouse as wh_plans
+from sitescope.sources.feeds import COMPETITOR_PLACES
+from sitescope.sources.store import Warehouse
 from sitescope.streaming import feeds as streams
 
 from .conftest import assert_same_rows
@@ -36,11 +39,17 @@ def test_competitor_rollup_stream_survives_restart(spark, odd_dir, tmp_path):
     feed = tmp_path / "feed"
     src = f"{odd_dir}/competitor_places.parquet"
     _split_feed(src, feed, 6, 0, 3)
-    out, ckpt = str(tmp_path / "rollup"), str(tmp_path / "ckpt")
-    streams.start_competitor_rollup(spark, str(feed), out, ckpt, max_files_per_trigger=1).awaitTermination()
+    wh, ckpt = Warehouse(spark, odd_dir, root=str(tmp_path / "store")), str(tmp_path / "ckpt")
+
+    def save(rollup):
+        wh.write("rollup", rollup)
+
+    streams.start_competitor_rollup(spark, str(feed), save, ckpt, max_files_per_trigger=1).awaitTermination()
+    earlier = wh.read("rollup")
     _split_feed(src, feed, 6, 3)
-    streams.start_competitor_rollup(spark, str(feed), out, ckpt, max_files_per_trigger=2).awaitTermination()
-    got = spark.read.parquet(out)
+    streams.start_competitor_rollup(spark, str(feed), save, ckpt, max_files_per_trigger=2).awaitTermination()
+    assert earlier.count() > 0   # readers keep the version they opened
+    got = wh.read("rollup")
     expected = _batch_rollup(spark, odd_dir)
     assert_same_rows(got.collect(), [tuple(r) for r in expected.select(*got.columns).collect()],
                      got.columns)
@@ -49,14 +58,29 @@ def test_competitor_rollup_stream_survives_restart(spark, odd_dir, tmp_path):
 def test_listing_stream_matches_batch_and_quarantines(spark, odd_dir, tmp_path):
     feed = tmp_path / "feed"
     _split_feed(f"{odd_dir}/listings.parquet", feed, 4)
-    current, quarantine, ckpt = (str(tmp_path / n) for n in ("current", "quarantine", "ckpt"))
-    for q in streams.start_listing_ingest(spark, str(feed), current, quarantine, ckpt,
+    wh = Warehouse(spark, odd_dir, root=str(tmp_path / "store"))
+    quarantine, ckpt = str(tmp_path / "quarantine"), str(tmp_path / "ckpt")
+    for q in streams.start_listing_ingest(spark, str(feed), lambda rows: wh.write("current", rows), quarantine, ckpt,
                                           max_files_per_trigger=1):
         q.awaitTermination()
     raw = open_warehouse(spark, odd_dir).feed("listings")
     valid, failing = quality.split_valid(raw, quality.listing_rules())
     expected = latest_per_key(streams.listing_rows(valid), "property_id", "listed_at")
-    got = spark.read.parquet(current)
+    got = wh.read("current")
     assert_same_rows(got.collect(), [tuple(r) for r in expected.select(*got.columns).collect()],
                      got.columns)
     assert spark.read.parquet(quarantine).count() == failing.count()
+
+
+def test_stream_reads_nan_as_null(spark, tmp_path):
+    """Made-up scrapes with NaN where a value is missing."""
+    place = spark.createDataFrame([(1, 7, float("nan"), 3), (2, 7, 4.0, 1)],
+                                  "competitor_id long, property_id long, rating double, user_ratings_total long")
+    for field in COMPETITOR_PLACES:
+        if field.name not in place.columns:
+            place = place.withColumn(field.name, F.lit(None).cast(field.dataType))
+    place.select(*COMPETITOR_PLACES.names).write.parquet(str(tmp_path / "feed"))
+    found = []
+    streams.start_competitor_rollup(spark, str(tmp_path / "feed"), lambda rollup: found.extend(rollup.collect()),
+                                    str(tmp_path / "ckpt")).awaitTermination()
+    assert [(r.competitor_count, r.avg_competitor_rating) for r in found] == [(2, 4.0)]
