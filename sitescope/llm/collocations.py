@@ -40,7 +40,7 @@ LONGEST = 4
 SHARDS = 3
 LOG_CELLS = 27          # bits in the map of phrases that reached the share: 16 MB
 PROBES = (2, 29)        # where in a phrase's key the cell numbers begin
-FLUSH_KEYS = 1 << 22    # phrases held before they are counted
+FLUSH_KEYS = 1 << 20    # phrases held before they are counted
 
 # punctuation and line ends become line feeds, A-Z become a-z
 _AS_PIECES = np.arange(256, dtype=np.uint8)
