@@ -971,3 +971,32 @@ def listing_stream_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
     for q in queries:
         q.awaitTermination()
     return wh.read("current_listings")
+
+
+LISTING_PREDICTION_COLUMNS = ("property_id", "listed_at", "success_prediction", *PROB_COLUMNS, "prob_of_predicted_label")
+
+
+def predict_arrived_listings(wh: Warehouse, batch: DataFrame) -> DataFrame:
+    """Predict the properties of a batch of raw listings with the saved aligned model
+    and merge them into listing_predictions, where the newest listing of a property
+    counts. Merging a batch twice changes nothing."""
+    arrived = wh.write("arrived_listings", batch)
+    categories = wh_plans.build_categories(arrived)
+    properties = wh_plans.build_properties(arrived, wh.feed("tract_demographics"), categories,
+                                           wh.table("dim_demographics"), wh.table("dim_traffic")).checkpoint()
+    view = views.property_view(properties, wh.table("dim_traffic"), wh.table("dim_demographics"), _rollup(wh), categories)
+    prepared, model = aligned_model(wh)
+    rows = (_predicted(model, prepared.apply(site_features.property_inputs(view)))
+            .join(properties.select("property_id", "listed_at"), "property_id").select(*LISTING_PREDICTION_COLUMNS))
+    stored = wh.read("listing_predictions") if wh.has("listing_predictions") else rows.limit(0)
+    return wh.write("listing_predictions", upsert_newest(stored, rows, "property_id", "listed_at"))
+
+
+def listing_stream_predictions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Read listings as a stream and predict each property as its listing arrives,
+    with the saved model; returns the newest prediction of every property."""
+    wh = open_warehouse(spark, raw_dir)
+    aligned_model(wh)   # trained beforehand if there is none, never by the stream
+    streams.start_listing_stream(spark, feed_path(raw_dir, "listings"), lambda batch: predict_arrived_listings(wh, batch),
+                                 wh.stream_path("listing_predictions")).awaitTermination()
+    return wh.read("listing_predictions")

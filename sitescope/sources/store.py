@@ -44,7 +44,8 @@ CODE_DIGEST = _code_digest()
 
 # Tables that gather what several loads brought. They outlive changes of the code.
 DURABLE_TABLES = ("property_upserts", "competitor_upserts", "listing_status", "property_fact_history",
-                  "competitor_rollup_stream", "current_listings", "listings_stream_quarantine")
+                  "competitor_rollup_stream", "current_listings", "listings_stream_quarantine",
+                  "listing_predictions")
 
 
 def default_root(spark: SparkSession, raw_dir: str, digest: str = CODE_DIGEST) -> str:

@@ -113,3 +113,13 @@ def start_listing_ingest(spark: SparkSession, source: str, save: Callable[[DataF
     if available_now:
         q_writer, c_writer = q_writer.trigger(availableNow=True), c_writer.trigger(availableNow=True)
     return q_writer.start(), c_writer.start()
+
+
+def start_listing_stream(spark: SparkSession, source: str, handle: Callable[[DataFrame], object], checkpoint: str, *,
+                         max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Stream listings from ``source`` and give each batch of raw rows to ``handle``. A batch
+    comes again after a stop in the middle of it, so ``handle`` must allow for that."""
+    writer = (_file_stream(spark, LISTINGS, source, max_files_per_trigger).writeStream
+              .foreachBatch(lambda batch, batch_id: handle(batch)).option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from sitescope import jobs
 from sitescope.jobs import open_warehouse
 from sitescope.operators.dedupe import latest_per_key
 from sitescope.plans import quality, views
@@ -84,3 +85,18 @@ def test_stream_reads_nan_as_null(spark, tmp_path):
     streams.start_competitor_rollup(spark, str(tmp_path / "feed"), lambda rollup: found.extend(rollup.collect()),
                                     str(tmp_path / "ckpt")).awaitTermination()
     assert [(r.competitor_count, r.avg_competitor_rating) for r in found] == [(2, 4.0)]
+
+
+def test_streamed_predictions_equal_those_of_the_whole_table(spark, odd_dir, tmp_path):
+    wh = jobs.open_warehouse(spark, odd_dir)
+    expected = {r.property_id: tuple(r) for r in jobs.aligned_site_predictions(spark, odd_dir).collect()}
+    latest = {r.property_id: r.latest for r in
+              wh.feed("listings").groupBy("property_id").agg(F.max("listed_at").alias("latest")).collect()}
+    feed, src = tmp_path / "feed", f"{odd_dir}/listings.parquet"
+    for first, last in ((0, 2), (2, 5)):   # stopped and started again
+        _split_feed(src, feed, 5, first, last)
+        streams.start_listing_stream(spark, str(feed), lambda batch: jobs.predict_arrived_listings(wh, batch),
+                                     str(tmp_path / "ckpt"), max_files_per_trigger=2).awaitTermination()
+    rows = wh.read("listing_predictions").collect()
+    assert {r.property_id: r.listed_at for r in rows} == latest and len(rows) == len(latest)
+    assert {r.property_id: (r[0], *r[2:]) for r in rows} == expected
