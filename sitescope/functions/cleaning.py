@@ -140,13 +140,6 @@ def clip(c: ColumnOrName, lo: float, hi: float) -> Column:
     return F.when(x < lo, F.lit(float(lo))).when(x > hi, F.lit(float(hi))).otherwise(x)
 
 
-def finite_or(c: ColumnOrName, default: float = 0.0) -> Column:
-    """Replace null, NaN and ±infinity by ``default``."""
-    x = _col(c)
-    bad = x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
-    return F.when(bad, F.lit(default)).otherwise(x)
-
-
 def has_competitors(count: ColumnOrName) -> Column:
     return F.when(_col(count) > 0, 1).otherwise(0)
 

@@ -35,8 +35,3 @@ def first_per_key(df: DataFrame, key: str | Sequence[str], order_col: str) -> Da
               .agg(F.min(packed).alias("_row"))
               .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in [order_col, *rest]])
               .select(*df.columns))
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact copies count once."""
-    return df.dropDuplicates()

@@ -72,19 +72,3 @@ def rescale(df: DataFrame, col: str, out: str, lo: float, hi: float) -> DataFram
         return df.withColumn(out, F.lit(None).cast("double"))
     span = F.lit(float(mx) - float(mn))
     return df.withColumn(out, F.lit(float(lo)) + (x - F.lit(float(mn))) / span * F.lit(float(hi - lo)))
-
-
-def normalize_by_max(df: DataFrame, col: str, out: str) -> DataFrame:
-    """x / max(x); null when the maximum is 0 or missing."""
-    mx = column_stats(df, {"m": F.max(col)})["m"]
-    if mx is None or mx == 0:
-        return df.withColumn(out, F.lit(None).cast("double"))
-    return df.withColumn(out, F.col(col) / F.lit(float(mx)))
-
-
-def normalize_by_sum(df: DataFrame, col: str, out: str) -> DataFrame:
-    """x / sum(x): turns non-negative weights into shares."""
-    total = column_stats(df, {"s": F.sum(col)})["s"]
-    if total is None or total == 0:
-        return df.withColumn(out, F.lit(None).cast("double"))
-    return df.withColumn(out, F.col(col) / F.lit(float(total)))
