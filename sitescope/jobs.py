@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +21,14 @@ from pyspark.sql import functions as F
 from sitescope.ml import evaluation, site_features
 from sitescope.ml.models import PROB_COLUMNS, BoostedSuccessModel, ForestSuccessModel, tune_forest
 from sitescope.ml.site_features import SiteFeatures
+from sitescope.operators.joins import sized_broadcast
 from sitescope.operators.smote import smote
 from sitescope.operators.merge import upsert_newest
-from sitescope.operators.ranking import top_k_per_group
+from sitescope.operators.ranking import dense_codes, top_k_per_group
 from sitescope.operators.sampling import TEST, TRAIN, with_holdout
 from sitescope.plans import features as feats
 from sitescope.plans import listings as listing_plans
-from sitescope.plans import market, profiling, quality, scenarios, scoring, views
+from sitescope.plans import market, places, profiling, quality, scenarios, scoring, views
 from sitescope.sources.feeds import FEEDS, feed_path
 from sitescope.streaming import feeds as streams
 from sitescope.plans import warehouse as wh_plans
@@ -304,6 +307,31 @@ def aligned_site_predictions(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _predicted(model, prepared.apply(site_features.property_inputs(_property_view(wh))))
 
 
+def out_of_area_predictions(spark: SparkSession, raw_dir: str, folds: int = 5) -> DataFrame:
+    """Predicted success class of every competitor from a model that never saw its census
+    tract. Tracts are dealt to ``folds`` in ascending order; codes, medians and ranges of
+    the features are fitted on the other folds too."""
+    wh = open_warehouse(spark, raw_dir)
+    rows = feats.with_success_label(site_features.competitor_inputs(_categorised(wh), _rollup(wh)))
+    dealt = dense_codes(rows, "census_tract", "position", start=1)
+    rows = (rows.join(sized_broadcast(dealt), "census_tract", "left")
+            .withColumn("fold", F.coalesce(F.col("position") % folds, F.lit(0))).drop("position").checkpoint())
+
+    def predicted(fold: int) -> DataFrame:
+        train = rows.where(F.col("fold") != fold)
+        prepared = SiteFeatures.fit(train)
+        model = BoostedSuccessModel.fit(prepared.apply(train), feats.SITE9)
+        return model.predict(prepared.apply(rows.where(F.col("fold") == fold)))
+
+    present = [r["fold"] for r in rows.select("fold").distinct().orderBy("fold").collect()]
+    if len(present) < 2:
+        raise ValueError("competitors of at least two folds are needed")
+    with ThreadPoolExecutor(len(present)) as pool:   # each model is fitted in one task
+        parts = list(pool.map(predicted, present))
+    return reduce(DataFrame.unionByName, parts).select(
+        "competitor_id", "census_tract", "fold", "success_label", "predicted_label", *PROB_COLUMNS)
+
+
 def _test_predictions(wh: Warehouse, model) -> DataFrame:
     test = _labelled(wh).where(F.col("split") == TEST)
     return model.predict(test).select("competitor_id", "success_label", "predicted_label",
@@ -817,6 +845,24 @@ def category_recommendation(spark: SparkSession, raw_dir: str) -> DataFrame:
     return market.category_recommendation(_property_view(wh), _competitor_view(wh), _type_weight(wh))
 
 
+def spending_capture(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Spending of the tracts around each property that a new business there would win."""
+    wh = open_warehouse(spark, raw_dir)
+    return market.spending_capture(wh.table("dim_properties"), _categorised(wh), wh.table("dim_demographics"),
+                                   wh.table("categories"))
+
+
+def comparable_businesses(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Ten businesses in surroundings like each property's, and how they fare."""
+    wh = open_warehouse(spark, raw_dir)
+    return market.comparable_businesses(_property_view(wh), _labelled_view(wh))
+
+
+def match_duplicate_places(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The business each collected place belongs to, and how many places it has."""
+    return places.match_duplicate_places(open_warehouse(spark, raw_dir).feed("competitor_places"))
+
+
 # listings over time --------------------------------------------------------
 def listing_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every listing of a property as a dated version, with how it ended."""

@@ -10,6 +10,9 @@ A search goes down level by level and follows only cells that can matter:
   rim, however many places it holds.
 * :func:`nearest_km` keeps, for each search point, the cells that can hold a place
   nearer than the farthest corner of the best cell, from the whole globe down.
+* :func:`pairs_within` puts rows beside the few centres around them.
+* :func:`linked_within` finds which places are near each other without listing all pairs:
+  cells so small that all their places are near each other are linked as wholes.
 
 Every step is a join on cell numbers. Final distances are great-circle distances.
 """
@@ -22,6 +25,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitescope.operators.joins import sized_broadcast
+
 EARTH_KM = 6371.0
 AXES = ("x", "y", "z")
 SLACK = 1e-6   # km, covers rounding of space coordinates
@@ -57,6 +62,17 @@ def _cells(points: DataFrame, width: float, wider: float | None) -> DataFrame:
     return cells.withColumn("around", _cell(wider, at) if wider else F.lit(0).cast("long"))
 
 
+def _touched(df: DataFrame, width: float, reach: float) -> DataFrame:
+    """Copy each point to all cells ``around`` it that hold a place up to ``reach`` away
+    along every axis; cells must be wider than twice the reach."""
+    columns = df.columns
+    for a in AXES:   # the middles of these cells
+        ends = F.array(F.greatest(F.col(a) - reach, F.lit(0.0)), F.col(a) + reach)
+        df = df.withColumn(f"at_{a}", F.explode(F.array_distinct(
+            F.transform(ends, lambda end: (F.floor(end / width) + 0.5) * width))))
+    return df.select(*columns, _cell(width, {a: F.col(f"at_{a}") for a in AXES}).alias("around"))
+
+
 def _nearest2() -> Column:
     """Square of the distance from a search point to the nearest point of a cell's box."""
     gaps = [F.greatest(F.col(f"lo_{a}") - F.col(a), F.col(a) - F.col(f"hi_{a}"), F.lit(0.0)) for a in AXES]
@@ -96,13 +112,7 @@ def totals_within(searches: DataFrame, places: DataFrame, km: float, finest: flo
     widths = [2.5 * km]   # the search circle touches two cells along each axis at most
     while widths[-1] > km * finest * 1.01:
         widths.append(widths[-1] / 4)
-    near = _in_space(searches).select(*_POINT)
-    wide = widths[0]
-    for a in AXES:   # the middles of these cells
-        ends = F.array(F.greatest(F.col(a) - reach, F.lit(0.0)), F.col(a) + reach)
-        near = near.withColumn(f"at_{a}", F.explode(F.array_distinct(
-            F.transform(ends, lambda end: (F.floor(end / wide) + 0.5) * wide))))
-    near = near.select(*_POINT, _cell(widths[0], {a: F.col(f"at_{a}") for a in AXES}).alias("around"))
+    near = _touched(_in_space(searches).select(*_POINT), widths[0], reach)
     found = []
     for i, width in enumerate(widths):
         if i == 0:
@@ -135,3 +145,69 @@ def nearest_km(searches: DataFrame, places: DataFrame, finest_km: float = 0.1) -
                 .withColumn("bound", F.min("most").over(of_point)).where(F.col("least") <= F.col("bound") + SLACK)
                 .select(*_POINT, F.col("cell").alias("around")).checkpoint())
     return _with_places(near, points, widths[-1]).groupBy("id").agg(F.min("km").alias("km"))
+
+
+def pairs_within(places: DataFrame, centres: DataFrame, km: float) -> DataFrame:
+    """Every row of ``places`` beside each row of ``centres`` at most ``km`` away, and their ``km``.
+
+    Both have the columns latitude and longitude; other names must differ. Centres are the
+    smaller side: they are copied to the cells around them and broadcast where they are few,
+    so that the pairs can be added up where the places are.
+    """
+    width = 2.5 * km
+    around = (_touched(_in_space(centres), width, km + SLACK).drop(*AXES)
+              .withColumnsRenamed({"latitude": "centre_latitude", "longitude": "centre_longitude"}))
+    rows = _in_space(places).withColumn("around", _cell(width, {a: F.col(a) for a in AXES})).drop(*AXES)
+    away = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("centre_latitude"), F.col("centre_longitude"))
+    return (rows.join(sized_broadcast(around, 1_000_000), "around").withColumn("km", away).where(F.col("km") <= km)
+            .drop("around", "centre_latitude", "centre_longitude"))
+
+
+def _boxes(points: DataFrame, width: float, *keys: str) -> DataFrame:
+    """The box of the places of each combination of ``keys`` and ``cell`` of this width."""
+    box = [f(a).alias(f"{n}_{a}") for a in AXES for n, f in (("lo", F.min), ("hi", F.max))]
+    return points.groupBy(*keys, _cell(width, {a: F.col(a) for a in AXES}).alias("cell")).agg(*box)
+
+
+def _other(df: DataFrame) -> DataFrame:
+    """The same rows as the other side of a pair within a group and cell."""
+    return df.withColumnsRenamed({c: f"other_{c}" for c in df.columns if c not in ("group", "around")})
+
+
+def linked_within(places: DataFrame, km: float) -> tuple[DataFrame, DataFrame]:
+    """Link places of one group that lie at most ``km`` apart.
+
+    ``places`` has the columns id, group, latitude and longitude. Returns ``id`` and ``node``
+    for every place, and the links ``node`` and ``other_node``. A node is a cell whose places
+    are all within ``km`` of each other, named after its smallest id; two nodes are linked if
+    any of their places are. Their boxes decide most pairs of nodes, boxes of smaller cells
+    most others, and only places of small cells about ``km`` apart are compared one by one.
+    """
+    side = (km - 10 * SLACK) / math.sqrt(3)
+    points = _in_space(places).withColumn("cell", _cell(side, {a: F.col(a) for a in AXES})).checkpoint()
+    nodes = points.groupBy("group", "cell").agg(F.min("id").alias("node"))
+    points = (points.join(nodes, ["group", "cell"])
+              .withColumn("cell", _cell(side / 8, {a: F.col(a) for a in AXES})).checkpoint())
+    gaps = [F.greatest(F.col(f"lo_{a}") - F.col(f"other_hi_{a}"), F.col(f"other_lo_{a}") - F.col(f"hi_{a}"), F.lit(0.0))
+            for a in AXES]
+    spans = [F.greatest(F.col(f"hi_{a}") - F.col(f"other_lo_{a}"), F.col(f"other_hi_{a}") - F.col(f"lo_{a}")) for a in AXES]
+    may = sum((g * g for g in gaps[1:]), gaps[0] * gaps[0]) <= (km + SLACK) ** 2
+    # the chord of an arc of km
+    sure = sum((s * s for s in spans[1:]), spans[0] * spans[0]) <= (2 * EARTH_KM * math.sin(km / (2 * EARTH_KM)) - SLACK) ** 2
+    ends = ["node", "other_node"]
+
+    whole = _boxes(points, side, "group", "node").drop("cell").withColumns({a: F.col(f"lo_{a}") for a in AXES})
+    own = whole.withColumn("around", _cell(4 * km, {a: F.col(a) for a in AXES})).drop(*AXES)
+    pairs = (_touched(whole, 4 * km, side + km + SLACK).join(_other(own), ["group", "around"])
+             .where((F.col("node") < F.col("other_node")) & may).select(*ends, sure.alias("sure")).checkpoint())
+    small = _boxes(points, side / 8, "node")
+    closer = (pairs.where("not sure").select(*ends).join(small, "node").join(_other(small), "other_node")
+              .where(may).select(*ends, "cell", "other_cell", sure.alias("sure")).checkpoint())
+    decided = closer.where("sure").select(*ends).distinct()
+    spots = points.select("node", "cell", "latitude", "longitude").distinct()
+    single = (closer.join(decided, ends, "left_anti").join(spots, ["node", "cell"])
+              .join(_other(spots), ["other_node", "other_cell"])
+              .where(great_circle_km(F.col("latitude"), F.col("longitude"),
+                                     F.col("other_latitude"), F.col("other_longitude")) <= km))
+    links = pairs.where("sure").select(*ends).union(decided).union(single.select(*ends).distinct())
+    return points.select("id", "node"), links

@@ -19,11 +19,14 @@ data without heavy concentrations of identical points.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitescope.operators.joins import sized_broadcast
+from sitescope.operators.ranking import top_k_per_group
 from sitescope.operators.stats import column_stats
 
 
@@ -117,3 +120,43 @@ def knn_within(points: DataFrame, key: str, features: Sequence[str], k: int,
     for part in done[1:]:
         out = out.unionByName(part)
     return out
+
+
+def k_nearest(searches: DataFrame, points: DataFrame, key: str, features: Sequence[str], k: int) -> DataFrame:
+    """The ``k`` points of its group nearest to each search, as rows ``id``, ``key``, ``distance``
+    and ``rank`` (from 1, ties to the lower key); fewer if the group has fewer.
+
+    ``searches`` has the columns id, group and the ``features``, ``points`` the columns
+    ``key``, group and the features. All are numbers, those of ``points`` from 0 to 1. Cells
+    form levels, each half as wide along every feature as the one above, and carry the number
+    of their points and the box these lie in. A search keeps the cells that can hold a point
+    nearer than the farthest corners of the best cells with ``k`` points together, so the
+    result is exact. Of equal points only the first ``k`` can count; the others are left out first.
+    """
+    points = top_k_per_group(points.select(key, "group", *features), ["group", *features], [F.col(key)], k)
+    points = points.drop("rank").checkpoint()
+    levels = max(1, math.ceil(math.log2(max(points.count(), 2)) / 2))
+
+    def cell(level: int) -> F.Column:
+        return F.array(*[F.least(F.floor(F.col(f) * 2 ** level), F.lit(2 ** level - 1)).cast("int") for f in features])
+
+    def squares(gaps: list[F.Column]) -> F.Column:
+        return sum((g * g for g in gaps[1:]), gaps[0] * gaps[0])
+
+    least = squares([F.greatest(F.col(f"lo_{f}") - F.col(f), F.col(f) - F.col(f"hi_{f}"), F.lit(0.0)) for f in features])
+    most = squares([F.greatest(F.col(f) - F.col(f"lo_{f}"), F.col(f"hi_{f}") - F.col(f)) for f in features])
+    box = [f(c).alias(f"{n}_{c}") for c in features for n, f in (("lo", F.min), ("hi", F.max))]
+    near = searches.select("id", "group", *features, F.array(*[F.lit(0) for _ in features]).alias("around"))
+    of_search = Window.partitionBy("id")
+    for level in range(1, levels + 1):
+        cells = (points.groupBy("group", cell(level - 1).alias("around"), cell(level).alias("cell"))
+                 .agg(F.count(F.lit(1)).alias("n"), *box))
+        near = (near.join(sized_broadcast(cells), ["group", "around"]).withColumns({"least": least, "most": most})
+                .withColumn("upto", F.sum("n").over(of_search.orderBy("most")))
+                .withColumn("bound", F.min(F.when(F.col("upto") >= k, F.col("most"))).over(of_search))
+                .where(F.col("bound").isNull() | (F.col("least") <= F.col("bound") * (1 + 1e-9)))
+                .select("id", "group", *features, F.col("cell").alias("around")).checkpoint())
+    there = points.select(key, "group", cell(levels).alias("around"), *[F.col(f).alias(f"point_{f}") for f in features])
+    found = near.join(there, ["group", "around"]).select(
+        "id", key, F.sqrt(squares([F.col(f) - F.col(f"point_{f}") for f in features])).alias("distance"))
+    return top_k_per_group(found, ["id"], [F.col("distance"), F.col(key)], k)

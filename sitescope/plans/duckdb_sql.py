@@ -654,3 +654,54 @@ SELECT property_id, category_name, n AS competitor_count, s AS spending_scaled,
             THEN 1 + (score - min(score) OVER ()) / (max(score) OVER () - min(score) OVER ()) * 9 END AS category_fit_score,
        CAST(row_number() OVER (PARTITION BY property_id ORDER BY score DESC, category_name) AS INTEGER) AS category_rank
 FROM raw"""
+
+SPENDING_CAPTURE_SQL = with_ctes(*WAREHOUSE_CTES, VIEW_CTE) + ", spending AS (" + " UNION ALL ".join(
+    f"SELECT census_tract, '{name}' AS category_name, coalesce({column}, 0) AS amount FROM dim_demographics"
+    for name, column in _CATEGORY_SPENDING.items()) + f"""),
+middles AS (
+  SELECT census_tract, avg(latitude) AS latitude, avg(longitude) AS longitude FROM dim_properties
+  WHERE latitude <> 0 AND longitude <> 0 GROUP BY census_tract),
+demand AS (SELECT * FROM spending JOIN middles USING (census_tract)),
+rivals AS (
+  SELECT c.latitude, c.longitude, v.weighted_rating, v.category_name
+  FROM competitor_view v JOIN competitors c USING (competitor_id)),
+pulls AS (
+  SELECT census_tract, category_name, sum((1 + weighted_rating) / (1 + km) ^ 2) AS pull
+  FROM (SELECT p.census_tract, c.category_name, c.weighted_rating, {_KM} AS km FROM middles p, rivals c) WHERE km <= 10
+  GROUP BY ALL),
+sites AS (
+  SELECT p.*, k.category_name, 1 + coalesce((SELECT avg(weighted_rating) FROM competitor_view v
+                                             WHERE v.category_name = k.category_name), 0) AS weight
+  FROM dim_properties p JOIN categories k USING (category_id)
+  WHERE latitude <> 0 AND longitude <> 0 AND category_name IN (SELECT category_name FROM spending)),
+reached AS (
+  SELECT p.property_id, c.census_tract, c.category_name, c.amount, p.weight, {_KM} AS km
+  FROM sites p JOIN demand c ON c.category_name = p.category_name),
+won AS (
+  SELECT property_id, count(*) AS n, sum(amount) AS amount,
+         sum(amount * weight / (1 + km) ^ 2 / (weight / (1 + km) ^ 2 + coalesce(pull, 0))) AS captured
+  FROM reached LEFT JOIN pulls USING (census_tract, category_name) WHERE km <= 10 GROUP BY property_id)
+SELECT p.property_id, CASE WHEN s.property_id IS NOT NULL THEN coalesce(n, 0) END AS tracts,
+       CASE WHEN s.property_id IS NOT NULL THEN coalesce(amount, 0) END AS reachable_spending,
+       CASE WHEN s.property_id IS NOT NULL THEN coalesce(captured, 0) END AS captured_spending
+FROM dim_properties p LEFT JOIN sites s USING (property_id) LEFT JOIN won USING (property_id)"""
+
+_SURROUNDINGS = ("total_aadt", "foot_traffic_proxy", "median_household_income", "total_population")
+
+COMPARABLE_BUSINESSES_SQL = with_ctes(*WAREHOUSE_CTES, ROLLUP_CTE, VIEW_CTE, PROPERTY_VIEW_CTE) + f""",
+ranges AS (SELECT {", ".join(f"min({c}) AS lo_{c}, max({c}) AS hi_{c}" for c in _SURROUNDINGS)} FROM competitor_view),
+pairs AS (
+  SELECT p.property_id, competitor_id, {LABEL_EXPR} AS success_label,
+         sqrt({" + ".join(f"coalesce(((p.{c} - v.{c}) / nullif(hi_{c} - lo_{c}, 0)) ^ 2, 0)" for c in _SURROUNDINGS)}) AS distance
+  FROM property_view p JOIN competitor_view v ON v.category_name = p.property_category, ranges
+  WHERE {" AND ".join(f"p.{c} IS NOT NULL AND v.{c} IS NOT NULL" for c in _SURROUNDINGS)})
+SELECT property_id, CAST(row_number() OVER w AS INTEGER) AS rank, competitor_id, distance, success_label
+FROM pairs WINDOW w AS (PARTITION BY property_id ORDER BY round(distance, 12), competitor_id) QUALIFY rank <= 10"""
+
+DUPLICATE_PLACES_SQL = f"""
+WITH RECURSIVE p AS (
+  SELECT competitor_id, latitude, longitude, regexp_replace({_nonempty('name')}, '\\s+', ' ', 'g') AS name FROM competitor_places
+  QUALIFY row_number() OVER (PARTITION BY competitor_id ORDER BY scraped_at DESC) = 1),
+links AS (SELECT p.competitor_id AS a, c.competitor_id AS b FROM p JOIN p c ON c.name = p.name WHERE {_KM} <= 0.1),
+reach AS (SELECT competitor_id AS a, competitor_id AS b FROM p UNION SELECT r.a, l.b FROM reach r JOIN links l ON l.a = r.b)
+SELECT a AS competitor_id, min(b) AS business_id, count(*) AS places FROM reach GROUP BY a"""

@@ -1,5 +1,6 @@
 """Where a business has room: rivals around each property, unserved demand per
-tract, the category that fits a property best, and prices of comparable sites."""
+tract and what a new business would win of it, the category that fits a property best,
+and comparable sites and businesses."""
 
 from __future__ import annotations
 
@@ -7,9 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitescope.functions.rules import PROPERTY_SPENDING
-from sitescope.operators.geo import nearest_km, totals_within
+from sitescope.operators.geo import nearest_km, pairs_within, totals_within
 from sitescope.operators.joins import sized_broadcast
+from sitescope.operators.neighbours import k_nearest
 from sitescope.operators.ranking import exact_quantiles
+from sitescope.operators.stats import minmax_scale, minmax_stats
 from sitescope.plans.views import VIEW_SPENDING
 
 
@@ -119,3 +122,57 @@ def category_recommendation(pview: DataFrame, view: DataFrame, type_weight: floa
     return scored.select("property_id", "category_name", F.col("competitor_count").cast("long"), "spending_scaled",
                          "sentiment_scaled", "type_weight", "raw_category_fit_score", fit.alias("category_fit_score"),
                          F.row_number().over(best).alias("category_rank"))
+
+
+def spending_capture(properties: DataFrame, competitors: DataFrame, demographics: DataFrame, categories: DataFrame,
+                     km: float = 10.0) -> DataFrame:
+    """Spending that a new business at each property would win from the tracts around it.
+
+    ``competitors`` holds the categorised ones. A business pulls customers of a tract at d km
+    with (1 + rating) / (1 + d)², up to ``km`` away; a tract's spending on a category is shared
+    by pull. A new business has the mean rating of its category. A tract lies at the mean
+    location of its properties. Since pull grows evenly with rating, rivals at one spot are
+    added up first; then their pull is added up per tract, so a property meets tracts, never rivals.
+    """
+    sites = _located(properties).join(sized_broadcast(categories.select("category_id", "category_name")), "category_id", "left")
+    middle = (sites.where("census_tract is not null").groupBy("census_tract")
+              .agg(F.avg("latitude").alias("latitude"), F.avg("longitude").alias("longitude")).checkpoint())
+    falloff = F.pow(1 + F.col("km"), 2)
+    rivals = (competitors.where("latitude is not null and longitude is not null")
+              .groupBy("category_name", "latitude", "longitude").agg(F.sum(1 + F.col("weighted_rating")).alias("weight")))
+    pulls = (pairs_within(rivals, middle.join(demographics.select("census_tract"), "census_tract"), km)
+             .groupBy("census_tract", "category_name").agg(F.sum(F.col("weight") / falloff).alias("pull")))
+    pulls = pulls.groupBy("census_tract").agg(F.map_from_entries(F.collect_list(F.struct("category_name", "pull"))).alias("pulls"))
+    spending = F.create_map(*[x for name, column in PROPERTY_SPENDING.items() for x in (
+        F.lit(name), F.coalesce(F.col(VIEW_SPENDING[column]).cast("double"), F.lit(0.0)))])
+    tracts = (demographics.select("census_tract", spending.alias("spending")).join(middle, "census_tract")
+              .join(pulls, "census_tract", "left").drop("census_tract").checkpoint())
+    ratings = competitors.groupBy("category_name").agg((1 + F.avg("weighted_rating")).alias("weight"))
+    new = (sites.where(F.col("category_name").isin(*PROPERTY_SPENDING)).join(F.broadcast(ratings), "category_name", "left")
+           .select("property_id", "category_name", "latitude", "longitude", F.coalesce("weight", F.lit(1.0)).alias("weight")))
+    demand, own = F.col("spending")[F.col("category_name")], F.col("weight") / falloff
+    rival = F.coalesce(F.col("pulls")[F.col("category_name")], F.lit(0.0))
+    won = pairs_within(new, tracts, km).groupBy("property_id").agg(
+        F.count(F.lit(1)).alias("tracts"), F.sum(demand).alias("reachable_spending"),
+        F.sum(demand * own / (own + rival)).alias("captured_spending"))
+    known = new.join(won, "property_id", "left").fillna(0).select("property_id", *won.columns[1:])
+    return properties.select("property_id").join(known, "property_id", "left")
+
+
+SURROUNDINGS = ("total_aadt", "foot_traffic_proxy", "median_household_income", "total_population")
+
+
+def comparable_businesses(pview: DataFrame, view: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` businesses of each property's category in the most similar surroundings.
+
+    ``pview`` holds the properties, ``view`` the labelled, categorised competitors.
+    Surroundings are compared by traffic, transit, income and population, each scaled by
+    its range over all competitors. Rows that lack one of them are left out.
+    """
+    ranges = minmax_stats(view, SURROUNDINGS)
+    searches = pview.select(F.col("property_id").alias("id"), F.col("property_category").alias("group"), *SURROUNDINGS)
+    businesses = view.select("competitor_id", F.col("category_name").alias("group"), *SURROUNDINGS)
+    found = k_nearest(minmax_scale(searches.dropna(), SURROUNDINGS, ranges),
+                      minmax_scale(businesses.dropna(), SURROUNDINGS, ranges), "competitor_id", SURROUNDINGS, k)
+    return (found.join(view.select("competitor_id", "success_label"), "competitor_id")
+            .select(F.col("id").alias("property_id"), "rank", "competitor_id", "distance", "success_label"))

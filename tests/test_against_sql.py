@@ -42,6 +42,9 @@ CASES = [
     (jobs.trade_area_competition, Q.TRADE_AREA_SQL),
     (jobs.tract_category_gap, Q.TRACT_CATEGORY_GAP_SQL),
     (jobs.estimate_missing_prices, Q.MISSING_PRICES_SQL),
+    (jobs.spending_capture, Q.SPENDING_CAPTURE_SQL),
+    (jobs.comparable_businesses, Q.COMPARABLE_BUSINESSES_SQL),
+    (jobs.match_duplicate_places, Q.DUPLICATE_PLACES_SQL),
 ]
 
 

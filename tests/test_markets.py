@@ -9,9 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitescope import jobs
+from sitescope.functions.rules import CLASSES
 from sitescope.ml import site_features
 from sitescope.ml.site_features import SiteFeatures
 from sitescope.operators import geo
+from sitescope.operators.components import connected_components
+from sitescope.operators.neighbours import k_nearest
 from sitescope.operators.ranking import exact_quantiles
 from sitescope.plans import duckdb_sql as Q
 from sitescope.plans import listings, market, scenarios
@@ -57,6 +60,79 @@ def test_distance_joins_match_brute_force(spark, globe, km):
         assert nearest.get(i) == (pytest.approx(away[groups == own[i]].min(), abs=1e-6) if own[i] < 3 else None)
 
 
+def _components(close):
+    """Smallest index reachable from each row of a matrix of links."""
+    low = np.arange(len(close))
+    while True:
+        after = np.array([low[row].min() for row in close])
+        if np.array_equal(after, low):
+            return low
+        low = after
+
+
+def test_linked_places_match_brute_force(spark, globe):
+    _, _, places, groups, _ = globe
+    # made-up points: a line with steps just below and above the distance, and two facing rows of places
+    step = np.degrees(0.1 / 6371)
+    line = np.cumsum(np.r_[0, np.tile([0.999 * step, 0.999 * step, 1.001 * step], 20)])
+    rows = [np.column_stack([np.linspace(40, 40 + step / 2, 60), np.full(60, gap)]) for gap in (0, 1.3049 * step, 2.63 * step)]
+    points = np.r_[places[:600], places[-505:], np.column_stack([line, np.zeros(len(line))]), *rows]
+    groups = np.r_[groups[:600], groups[-505:], np.full(len(line), 5), np.full(180, 6)]
+    table = spark.createDataFrame([(i, int(g), float(a), float(o)) for i, (g, (a, o)) in enumerate(zip(groups, points))],
+                                  "id long, group int, latitude double, longitude double")
+    members, links = geo.linked_within(table, 0.1)
+    lowest = {r.node: r.component for r in connected_components(links, "node", "other_node").collect()}
+    found = {r.id: lowest.get(r.node, r.node) for r in members.collect()}
+    away = _km(points[:, None, 0], points[:, None, 1], points[None, :, 0], points[None, :, 1])
+    expected = _components((away <= 0.1) & (groups[:, None] == groups[None, :]))
+    assert [found[i] for i in range(len(points))] == expected.tolist()
+    assert 20 < len(set(expected[groups == 5])) < 25 and len(set(expected[groups == 6])) in (2, 3)
+
+
+@pytest.mark.parametrize("k", [1, 7])
+def test_nearest_points_match_brute_force(spark, k):
+    rng = np.random.default_rng(4)
+    names = ["a", "b", "c"]
+    # made-up points: dense and thin parts, many equal ones, a group smaller than k, searches outside the range
+    points = np.r_[rng.random((300, 3)) ** 4, np.tile([0.5, 0, 1], (200, 1)), rng.integers(0, 3, (100, 3)) / 2]
+    groups = np.r_[rng.integers(0, 2, 597), 2, 2, 2]
+    searches, own = np.r_[rng.normal(0.3, 0.6, (60, 3)), [[0.5, 0, 1]]], np.r_[rng.integers(0, 4, 60), 0]
+    kind = "long, group int, a double, b double, c double"
+    found = {}
+    for r in k_nearest(spark.createDataFrame([(i, int(g), *map(float, x)) for i, (g, x) in enumerate(zip(own, searches))], f"id {kind}"),
+                       spark.createDataFrame([(i, int(g), *map(float, x)) for i, (g, x) in enumerate(zip(groups, points))], f"key {kind}"),
+                       "key", names, k).collect():
+        found.setdefault(r.id, {})[r.rank] = (r.key, r.distance)
+    for i, (g, x) in enumerate(zip(own, searches)):
+        ids = np.flatnonzero(groups == g)
+        away = np.sqrt(((points[ids] - x) ** 2) @ np.ones(3))
+        best = np.lexsort([ids, away.round(12)])[:k]
+        assert [found.get(i, {})[n + 1][1] for n in range(len(best))] == pytest.approx(away[best].tolist())
+        assert [found.get(i, {})[n + 1][0] for n in range(len(best))] == ids[best].tolist()
+        assert len(found.get(i, {})) == len(best)
+
+
+def test_no_model_sees_the_tracts_it_predicts(spark, small_dir, monkeypatch):
+    seen = []
+    fit = jobs.BoostedSuccessModel.fit
+
+    def short(train, features):
+        seen.append({r[0] for r in train.select("fold").distinct().collect()})
+        return fit(train, features, rounds=3, depth=3)
+
+    monkeypatch.setattr(jobs.BoostedSuccessModel, "fit", short)
+    rows = jobs.out_of_area_predictions(spark, small_dir).collect()
+    labels = {r.competitor_id: r.success_label for r in jobs.success_labels(spark, small_dir).collect()}
+    assert {r.competitor_id: r.success_label for r in rows} == labels and len(rows) == len(labels)
+    tracts = sorted({r.census_tract for r in rows if r.census_tract})
+    folds = {t: i % 5 for i, t in enumerate(tracts, 1)} | {None: 0}
+    for r in rows:
+        chances = (r.not_successful_prob, r.potential_prob, r.successful_prob)
+        assert r.fold == folds[r.census_tract] and sum(chances) == pytest.approx(1, abs=1e-9)
+        assert r.predicted_label == CLASSES[int(np.argmax(chances))]
+    assert sorted(map(sorted, seen)) == [[f for f in range(5) if f != out] for out in (4, 3, 2, 1, 0)]
+
+
 def test_removals_merge_in_any_order_and_relisting_reactivates(spark):
     t = datetime(2024, 1, 1)
 
