@@ -132,8 +132,8 @@ def density_curve(df: DataFrame, col: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density at ``points`` evenly spaced values from min to
     max, bandwidth = sample standard deviation × n^(−1/5).
 
-    Rows are first reduced to (distinct value, multiplicity), so the grid is
-    evaluated once per distinct value rather than once per row.
+    Rows are first reduced to (distinct value, multiplicity). Each task then adds
+    up one sum per grid point, so only these sums are shuffled.
     """
     values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
     st = column_stats(values, {"n": F.count(F.lit(1)), "s": F.stddev_samp("v"),
@@ -146,13 +146,13 @@ def density_curve(df: DataFrame, col: str, points: int = 200) -> DataFrame:
     lo, hi = st["lo"], st["hi"]
     step = (hi - lo) / (points - 1)
     norm = n * h * math.sqrt(2 * math.pi)
-    distinct = values.groupBy("v").agg(F.count(F.lit(1)).alias("m"))
-    grid = F.sequence(F.lit(0), F.lit(points - 1))
-    contrib = distinct.select("v", "m", F.explode(grid).alias("point")).withColumn(
-        "x", F.lit(lo) + F.col("point").cast("double") * F.lit(step))
-    kernel = F.exp(-F.pow((F.col("x") - F.col("v")) / F.lit(h), 2) / 2)
-    return (contrib.groupBy("point", "x").agg(F.sum(F.col("m") * kernel).alias("_s"))
-                   .select(F.col("point").cast("int"), "x", (F.col("_s") / F.lit(norm)).alias("density")))
+    grid = [lo + i * step for i in range(points)]
+    counted = values.groupBy("v").agg(F.count(F.lit(1)).alias("m"))
+    sums = counted.agg(*[F.sum(F.col("m") * F.exp(-F.pow((F.lit(x) - F.col("v")) / F.lit(h), 2) / 2)).alias(f"s{i}")
+                         for i, x in enumerate(grid)])
+    rows = F.inline(F.array(*[F.struct(F.lit(i).alias("point"), F.lit(x).alias("x"), (F.col(f"s{i}") / F.lit(norm)).alias("density"))
+                              for i, x in enumerate(grid)]))
+    return sums.select(rows)
 
 
 def equal_width_bin(c: Column, lo: float | None, hi: float | None, bins: int) -> Column:

@@ -59,12 +59,13 @@ DEMOGRAPHIC_DENSITY_FACTOR = 1000.0
 
 def with_adjusted_spending(df: DataFrame, income: str = "median_household_income",
                            population: str = "total_population",
-                           rates: dict[str, float] = SPENDING_RATES) -> DataFrame:
+                           rates: dict[str, float] = SPENDING_RATES, incomes: DataFrame | None = None) -> DataFrame:
     """Spending columns: income ÷ mean income × rate × population.
 
-    The mean is over the non-null incomes of ``df`` as given.
+    The mean is over the non-null incomes of ``df`` as given, or of ``incomes``, which
+    can hold the same incomes without the work behind the other columns.
     """
-    mean_income = column_stats(df, {"m": F.avg(income)})["m"]
+    mean_income = column_stats(df if incomes is None else incomes, {"m": F.avg(income)})["m"]
     if mean_income is None or mean_income == 0:
         return df.withColumns({name: F.lit(None).cast("double") for name in rates})
     m = F.lit(float(mean_income))
@@ -233,4 +234,6 @@ def build_competitors(competitor_places: DataFrame, tract_areas: DataFrame,
     weighted rating, aggregate sentiment, spending and foot-traffic proxy."""
     latest = latest_per_key(competitor_places, "competitor_id", "scraped_at")
     rows = derive_competitor_rows(latest, tract_areas, business_types)
-    return with_adjusted_spending(rows).select(*COMPETITOR_COLUMNS)
+    incomes = latest_per_key(competitor_places.select("competitor_id", "scraped_at", "median_household_income"),
+                             "competitor_id", "scraped_at")
+    return with_adjusted_spending(rows, incomes=incomes).select(*COMPETITOR_COLUMNS)
