@@ -52,7 +52,9 @@ _SENTENCE_END = re.compile(r"[.!?\n]+")
 def forms(word: str) -> list[str]:
     """The word's letters as one string, and also part by part where other
     characters divide them (``you,idiot``)."""
-    parts = list(filter(None, _NO_LETTERS.split(word.lower().translate(_STAND_INS))))
+    if (lower := word.lower()).isalpha():
+        return [f"^{lower}$"]
+    parts = list(filter(None, _NO_LETTERS.split(lower.translate(_STAND_INS))))
     return [f"^{part}$" for part in dict.fromkeys(["".join(parts), *parts])] if parts else []
 
 
