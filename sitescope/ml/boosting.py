@@ -78,15 +78,21 @@ def _grow(bins: list[np.ndarray], cuts: list[np.ndarray], slope: np.ndarray, cur
     return np.concatenate(levels), fitted
 
 
-def fit_trees(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, classes: int,
-              rounds: int, depth: int, rate: float) -> pd.DataFrame:
-    """Fit ``rounds`` trees per class; the first tree of each class is a leaf
-    with the logarithm of the class's share. Equal arguments give equal trees."""
+def binned(inputs: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Cut each column at its quantiles; returns the upper bounds of the bins and each row's bin."""
     cuts, bins = [], []
     for column in inputs.T:
         inner = np.quantile(column, np.linspace(0, 1, BINS + 1)[1:-1], method="lower")
         cuts.append(np.append(np.unique(inner), np.inf))
         bins.append(np.searchsorted(cuts[-1], column).astype(np.int64))
+    return cuts, bins
+
+
+def fit_trees(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, classes: int,
+              rounds: int, depth: int, rate: float) -> pd.DataFrame:
+    """Fit ``rounds`` trees per class; the first tree of each class is a leaf
+    with the logarithm of the class's share. Equal arguments give equal trees."""
+    cuts, bins = binned(inputs)
     counts = np.bincount(labels, weights, classes)
     shares = np.log((counts + 1) / (counts.sum() + classes))
     trees = [np.array([[0, 0, np.inf, 0, share, 0]]) for share in shares]

@@ -9,26 +9,15 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-
-def node_table(model: RandomForestClassificationModel, folder: str) -> pd.DataFrame:
-    """The nodes of all trees, one row each; the model is saved in ``folder`` for this."""
-    model.write().save(folder)
-    node = F.col("nodeData")
-    return (SparkSession.active().read.parquet(f"{folder}/data")
-            .select("treeID", node["id"].alias("id"), node["leftChild"].alias("left"), node["rightChild"].alias("right"),
-                    node["split"]["featureIndex"].alias("feature"), node["impurityStats"].alias("stats"),
-                    F.get(node["split"]["leftCategoriesOrThreshold"], F.lit(0)).alias("threshold"))
-            .toPandas().sort_values(["treeID", "id"], ignore_index=True))
+from sitescope.ml.forest_trees import CLASS_COUNTS
 
 
 class DepthVotes:
     """Adds up the class shares of the node that each row reaches within each depth."""
 
     def __init__(self, nodes: pd.DataFrame, depths: list[int]):
+        nodes = nodes.sort_values(["tree", "id"], ignore_index=True)
         self.depths = depths
         self.roots = np.flatnonzero(nodes["id"].to_numpy() == 0)
         first = self.roots[np.cumsum(nodes["id"].to_numpy() == 0) - 1]
@@ -38,7 +27,7 @@ class DepthVotes:
         self.right = np.where(leaf, own, first + nodes["right"].to_numpy())
         self.feature = np.where(leaf, 0, nodes["feature"].to_numpy())
         self.threshold = nodes["threshold"].fillna(np.inf).to_numpy()
-        stats = np.stack(nodes["stats"].to_numpy())
+        stats = nodes[list(CLASS_COUNTS)].to_numpy()
         self.shares = stats / stats.sum(axis=1, keepdims=True)
 
     def __call__(self, inputs: np.ndarray) -> np.ndarray:

@@ -13,7 +13,6 @@ medians that fill missing values.
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -28,7 +27,8 @@ from pyspark.sql import functions as F
 
 from sitescope.functions.rules import CLASSES
 from sitescope.ml import boosting
-from sitescope.ml.forest_votes import DepthVotes, node_table
+from sitescope.ml.forest_trees import grow_trees
+from sitescope.ml.forest_votes import DepthVotes
 from sitescope.operators.sampling import uniform
 from sitescope.session import ensure_checkpoint_dir, warehouse_dir
 
@@ -91,10 +91,8 @@ def assemble(df: DataFrame, features: Sequence[str], medians: dict[str, float])
 
 
 # Partitions of the training rows. Sampling in a forest depends on how rows are
-# laid out, so the layout is fixed: the same on any number of cores. The fits of
-# a grid search run side by side and get fewer partitions each.
+# laid out, so the layout is fixed: the same on any number of cores.
 FIT_PARTITIONS = 8
-GRID_PARTITIONS = 2
 
 
 def placed(df: DataFrame, columns: Sequence[str], partitions: int) -> DataFrame:
@@ -264,18 +262,20 @@ def tune_forest(train: DataFrame, features: Sequence[str], label: str = "success
     ``rows`` lists (trees, depth, min_leaf, mean_accuracy, is_best); ties go
     to the earlier grid point. Trees of one forest are independent, so forests of
     more trees are forests of fewer trees with some added, and the votes of
-    shallower trees are read off the deepest ones. That leaves one fit for each leaf
-    size, fold and step of the tree count; all run in one pool of ``parallelism``
-    threads, each on few partitions. The winner is then refit on all training rows.
+    shallower trees are read off the deepest ones. That leaves one set of trees for each
+    leaf size, fold and step of the tree count; all grow in one pool of ``parallelism``
+    threads. The winner is then refit on all training rows.
     """
     spark = train.sparkSession
     parallelism = parallelism or spark.sparkContext.defaultParallelism
-    scratch = ensure_checkpoint_dir(spark, f"{warehouse_dir(spark)}/checkpoints")
+    ensure_checkpoint_dir(spark, f"{warehouse_dir(spark)}/checkpoints")
     medians = training_medians(train, features)
-    rows = placed(stratified_folds(train, label, key, folds, seed)
-                  .withColumn(LABEL_INDEX, label_index(F.col(label))),
-                  [*features, LABEL_INDEX, "fold"], GRID_PARTITIONS)
-    data = assemble(rows, features, medians).select(key, FEATURES, LABEL_INDEX, "fold").persist()
+    names = [f"x{i}" for i in range(len(features))]
+    data = (stratified_folds(train, label, key, folds, seed)
+            .select(key, "fold", label_index(F.col(label)).cast("int").alias(LABEL_INDEX),
+                    *[known(c, medians[c]).alias(n) for c, n in zip(features, names)])
+            .where(F.col(LABEL_INDEX).isNotNull()).persist())
+    sizes = {r["fold"]: r["count"] for r in data.groupBy("fold").count().collect()}
     counts = sorted({trees for trees, _, _ in grid})
     steps = list(zip(counts, [counts[0], *np.diff(counts).tolist()]))
     depths = sorted({MAX_TREE_DEPTH if depth is None else depth for _, depth, _ in grid})
@@ -284,17 +284,18 @@ def tune_forest(train: DataFrame, features: Sequence[str], label: str = "success
     def votes(job: tuple[int, int, int, int]) -> DataFrame:
         """Votes of the trees that the forest of ``count`` trees adds, for the rows of the fold."""
         leaf, fold, count, added = job
-        forest = forest_estimator(added, depths[-1], leaf, seed + count).fit(data.where(F.col("fold") != fold))
-        voters = spark.sparkContext.broadcast(
-            DepthVotes(node_table(forest, f"{scratch}/forest-{uuid.uuid4().hex}"), depths))
+        nodes = grow_trees(data.where(F.col("fold") != fold), key, names, LABEL_INDEX, trees=added, depth=depths[-1],
+                           min_leaf=leaf, seed=seed + count, size=sum(sizes.values()) - sizes.get(fold, 0),
+                           tasks=min(added, spark.sparkContext.defaultParallelism))
+        voters = spark.sparkContext.broadcast(DepthVotes(nodes.toPandas(), depths))
 
         @F.pandas_udf("array<double>")
-        def vote(inputs: pd.Series) -> pd.Series:
-            return pd.Series(list(voters.value(np.stack(inputs.to_numpy()))))
+        def vote(inputs: pd.DataFrame) -> pd.Series:
+            return pd.Series(list(voters.value(inputs.to_numpy())))
 
         return (data.where(F.col("fold") == fold)
                 .select(key, "fold", LABEL_INDEX, F.lit(leaf).alias("leaf"), F.lit(count).alias("count"),
-                        vote(vector_to_array(FEATURES)).alias("votes")).checkpoint())
+                        vote(F.struct(*names)).alias("votes")).checkpoint())
 
     try:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:

@@ -8,12 +8,15 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from sitescope.functions.rules import CLASSES
 from sitescope.ml import evaluation
-from sitescope.ml.forest_votes import DepthVotes, node_table
+from sitescope.ml.forest_trees import CLASS_COUNTS, bootstrapped, grow_tree, grow_trees
+from sitescope.ml.forest_votes import DepthVotes
 from sitescope.ml.models import (PROB_COLUMNS, BoostedSuccessModel, ForestSuccessModel, assemble,
-                                 stratified_folds, tune_forest)
+                                 label_index, stratified_folds, tune_forest)
 
 FEATURES = ("f1", "f2", "f3")
 
@@ -103,6 +106,17 @@ def test_tuning_marks_one_winner(spark, learnable):
     assert model.model.getNumTrees == [r for r in rows if r[4]][0][0]
 
 
+def node_table(model, folder):
+    """The nodes of a forest that Spark fitted, in the columns of the library's own trees."""
+    model.write().save(folder)
+    node = F.col("nodeData")
+    return (SparkSession.active().read.parquet(f"{folder}/data")
+            .select(F.col("treeID").alias("tree"), node["id"].alias("id"), node["leftChild"].alias("left"),
+                    node["rightChild"].alias("right"), node["split"]["featureIndex"].alias("feature"),
+                    F.get(node["split"]["leftCategoriesOrThreshold"], F.lit(0)).alias("threshold"),
+                    *[node["impurityStats"][i].alias(c) for i, c in enumerate(CLASS_COUNTS)]).toPandas())
+
+
 def test_votes_of_the_whole_depth_are_those_of_the_forest(spark, learnable, tmp_path):
     """The deepest votes equal Spark's own; at depth 0 every row gets the trees' class shares."""
     forest = ForestSuccessModel.fit(learnable, FEATURES, trees=7, depth=6)
@@ -113,6 +127,59 @@ def test_votes_of_the_whole_depth_are_those_of_the_forest(spark, learnable, tmp_
     assert (found[:, :3] == found[0, :3]).all() and found.sum(axis=1) == pytest.approx(14)
 
 
+def test_first_split_is_the_best_of_all():
+    """With one feature nothing is left to chance: the root splits where impurity falls most."""
+    rng = np.random.default_rng(5)
+    for _ in range(20):
+        x, y = rng.integers(0, 12, 60).astype(float), rng.integers(0, 3, 60)
+        copies = rng.integers(1, 4, 60).astype(float)
+        root = grow_tree(x[:, None], y, copies, 1, 5, rng).iloc[0]
+
+        def impurity(part):
+            held = np.bincount(y[part], copies[part], 3)
+            return held.sum() - (held ** 2).sum() / held.sum()
+        cuts = [c for c in np.unique(x)[:-1] if min(copies[x <= c].sum(), copies[x > c].sum()) >= 5]
+        best = min(impurity(x <= c) + impurity(x > c) for c in cuts)
+        assert impurity(x <= root.threshold) + impurity(x > root.threshold) == pytest.approx(best)
+
+
+def test_trees_keep_their_limits_and_count_every_row():
+    rng = np.random.default_rng(6)
+    x, y = rng.random((500, 4)), rng.integers(0, 3, 500)
+    x[:, 3] = 1.0   # a constant feature never splits
+    nodes = grow_tree(x, y, np.ones(500), 6, 7, rng)
+    leaves = nodes[nodes["left"] < 0]
+    assert leaves[list(CLASS_COUNTS)].sum().tolist() == np.bincount(y, minlength=3).tolist()
+    assert leaves[list(CLASS_COUNTS)].sum(axis=1).min() >= 7 and 3 not in set(nodes[nodes["left"] >= 0]["feature"])
+    level = {0: 0}
+    for n in nodes[nodes["left"] >= 0].itertuples():
+        level[n.left] = level[n.right] = level[n.id] + 1
+    assert max(level.values()) <= 6 and len(level) == len(nodes)
+    assert len(grow_tree(x[:1], y[:1], np.ones(1), 6, 1, rng)) == 1
+
+
+def test_samples_of_trees_are_bounded_and_ignore_the_layout(spark):
+    rows = spark.range(4000).withColumnRenamed("id", "k")
+    for most, expected in ((10_000, 4000), (500, 500)):
+        drawn = bootstrapped(rows, "k", 6, 1, 4000, most).groupBy("tree").agg(F.sum("copies").alias("n")).collect()
+        assert len(drawn) == 6 and all(abs(r.n - expected) < 6 * expected ** 0.5 for r in drawn)
+    one, other = (bootstrapped(rows.repartition(n), "k", 6, 1, 4000) for n in (1, 7))
+    assert one.exceptAll(other).isEmpty() and other.exceptAll(one).isEmpty()
+
+
+def test_own_trees_predict_as_well_as_those_of_spark(spark, learnable):
+    """Held-out accuracy of both kinds of forest on the same rows."""
+    complete = learnable.na.fill(0.5, ["f3"]).withColumn("y", label_index(F.col("success_label")).cast("int"))
+    train, test = (complete.where(F.col("split") == side) for side in ("train", "test"))
+    nodes = grow_trees(train, "competitor_id", list(FEATURES), "y", trees=40, depth=8, min_leaf=1, seed=3,
+                       size=train.count(), tasks=2).toPandas()
+    rows = test.select(*FEATURES, "y").toPandas()
+    own = (DepthVotes(nodes, [8])(rows[list(FEATURES)].to_numpy()).argmax(axis=1) == rows["y"]).mean()
+    spark_model = ForestSuccessModel.fit(train, FEATURES, trees=40, depth=8)
+    others = evaluation.accuracy_value(spark_model.predict(test), "success_label", "predicted_label")
+    assert own > 0.9 and abs(own - others) < 0.05
+
+
 def test_classification_report_matches_brute_force(spark):
     rng = random.Random(3)
     pairs = [(rng.choice(CLASSES), rng.choice(CLASSES[:2])) for _ in range(300)]
