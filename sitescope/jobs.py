@@ -410,29 +410,32 @@ def oversample(rows: DataFrame, features: tuple[str, ...] = SMOTE_FEATURES, k: i
     return smote(rows, "competitor_id", "success_label", features, k=k, seed=seed)
 
 
+def _smote_grown_model(wh: Warehouse, name: str) -> BoostedSuccessModel:
+    """The boosted model of training rows grown to equal classes, saved under ``name``."""
+    if _model_ready(wh, name):
+        return BoostedSuccessModel.load(wh.spark, wh.model_path(name))
+    train = _labelled(wh).where(F.col("split") == TRAIN)
+    model = BoostedSuccessModel.fit(smote(train, "competitor_id", "success_label", feats.SITE9, k=5, seed=42), feats.SITE9)
+    model.save(wh.spark, wh.new_model_path(name))
+    return model
+
+
 def compare_models(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Held-out accuracy of the forests and boosted models, each with
     its own feature set, on the same test rows."""
     wh = open_warehouse(spark, raw_dir)
-    labelled = _labelled(wh)
-    train = labelled.where(F.col("split") == TRAIN)
-    test_rows = labelled.where(F.col("split") == TEST).count()
-    smote_name = "boosting_smote_site9"
-    if _model_ready(wh, smote_name):
-        smote_model = BoostedSuccessModel.load(spark, wh.model_path(smote_name))
-    else:
-        grown = smote(train, "competitor_id", "success_label", feats.SITE9, k=5, seed=42)
-        smote_model = BoostedSuccessModel.fit(grown, feats.SITE9)
-        smote_model.save(spark, wh.new_model_path(smote_name))
+    test_rows = _labelled(wh).where(F.col("split") == TEST).count()
     models = [
-        ("forest_review10", "review10", _forest(wh, "forest_review10", feats.REVIEW10)),
-        ("forest_site7", "site7", _forest(wh, "forest_site7", feats.SITE7)),
-        ("forest_tuned_site7", "site7", _tuned_forest(wh)),
-        ("boosting_site9", "site9", success_model(wh)),
-        (smote_name, "site9", smote_model),
+        ("boosting_smote_site9", "site9", lambda: _smote_grown_model(wh, "boosting_smote_site9")),
+        ("boosting_site9", "site9", lambda: success_model(wh)),
+        ("forest_review10", "review10", lambda: _forest(wh, "forest_review10", feats.REVIEW10)),
+        ("forest_site7", "site7", lambda: _forest(wh, "forest_site7", feats.SITE7)),
+        ("forest_tuned_site7", "site7", lambda: _tuned_forest(wh)),
     ]
+    with ThreadPoolExecutor(len(models)) as pool:   # boosted models are fitted in one task each
+        fitted = list(pool.map(lambda m: m[2](), models))
     rows = []
-    for name, feature_set, model in models:
+    for (name, feature_set, _), model in zip(models, fitted):
         acc = evaluation.accuracy_value(_test_predictions(wh, model), "success_label",
                                         "predicted_label")
         rows.append((name, feature_set, test_rows, acc))

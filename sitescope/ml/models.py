@@ -287,7 +287,7 @@ def tune_forest(train: DataFrame, features: Sequence[str], label: str = "success
         nodes = grow_trees(data.where(F.col("fold") != fold), key, names, LABEL_INDEX, trees=added, depth=depths[-1],
                            min_leaf=leaf, seed=seed + count, size=sum(sizes.values()) - sizes.get(fold, 0),
                            tasks=min(added, spark.sparkContext.defaultParallelism))
-        voters = spark.sparkContext.broadcast(DepthVotes(nodes.toPandas(), depths))
+        voters = spark.sparkContext.broadcast(DepthVotes(nodes.toArrow().to_pandas(), depths))
 
         @F.pandas_udf("array<double>")
         def vote(inputs: pd.DataFrame) -> pd.Series:
