@@ -432,13 +432,14 @@ def compare_models(spark: SparkSession, raw_dir: str) -> DataFrame:
         ("forest_site7", "site7", lambda: _forest(wh, "forest_site7", feats.SITE7)),
         ("forest_tuned_site7", "site7", lambda: _tuned_forest(wh)),
     ]
+
+    def row(entry: tuple) -> tuple:
+        name, feature_set, fitted = entry
+        return name, feature_set, test_rows, evaluation.accuracy_value(
+            _test_predictions(wh, fitted()), "success_label", "predicted_label")
+
     with ThreadPoolExecutor(len(models)) as pool:   # boosted models are fitted in one task each
-        fitted = list(pool.map(lambda m: m[2](), models))
-    rows = []
-    for (name, feature_set, _), model in zip(models, fitted):
-        acc = evaluation.accuracy_value(_test_predictions(wh, model), "success_label",
-                                        "predicted_label")
-        rows.append((name, feature_set, test_rows, acc))
+        rows = list(pool.map(row, models))
     return spark.createDataFrame(rows, "model string, feature_set string, test_rows bigint, "
                                        "accuracy double")
 
