@@ -1,31 +1,26 @@
 """Joins by distance on the globe.
 
-Places are put into cubic cells of a space grid around the globe, so there are no
-special cases at poles or the date line. Cells form levels, each 4 or 8 times as wide
-as the one below, and carry the totals of their places and the box these lie in.
-A search goes down level by level and follows only cells that can matter:
-
-* :func:`totals_within` adds up whole cells inside the radius and looks at single
-  places only in the small cells on its rim, so a crowded spot costs no more than its
-  rim, however many places it holds.
-* :func:`nearest_km` keeps, for each search point, the cells that can hold a place
-  nearer than the farthest corner of the best cell, from the whole globe down.
+Places have coordinates in a space around the globe, so there are no special cases at
+poles or the date line.
+
+* :func:`totals_within` and :func:`nearest_km` search the leaves of :mod:`~sitescope.operators.leaves`,
+  so a crowded spot costs little more than the places on the rim of a search.
 * :func:`pairs_within` puts rows beside the few centres around them.
 * :func:`linked_within` finds which places are near each other without listing all pairs:
-  cells so small that all their places are near each other are linked as wholes.
+  cubic cells so small that all their places are near each other are linked as wholes.
 
-Every step is a join on cell numbers. Final distances are great-circle distances.
+Every step is a join on cell or leaf numbers.
 """
 
 from __future__ import annotations
 
 import math
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitescope.operators.joins import sized_broadcast
+from sitescope.operators.leaves import Leaves
 
 EARTH_KM = 6371.0
 AXES = ("x", "y", "z")
@@ -52,16 +47,6 @@ def _cell(width: float, at: dict[str, Column]) -> Column:
     return (x * (1 << 21) + y) * (1 << 21) + z
 
 
-def _cells(points: DataFrame, width: float, wider: float | None) -> DataFrame:
-    """Totals and box of the places of each group and cell, with the ``wider`` cell around it."""
-    box = [f(a).alias(f"{n}_{a}") for a in AXES for n, f in (("lo", F.min), ("hi", F.max))]
-    at = {a: F.col(f"lo_{a}") for a in AXES}
-    own = {a: F.col(a) for a in AXES}
-    cells = (points.groupBy("group", _cell(width, own).alias("cell"))
-             .agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("total"), *box))
-    return cells.withColumn("around", _cell(wider, at) if wider else F.lit(0).cast("long"))
-
-
 def _touched(df: DataFrame, width: float, reach: float) -> DataFrame:
     """Copy each point to all cells ``around`` it that hold a place up to ``reach`` away
     along every axis; cells must be wider than twice the reach."""
@@ -73,78 +58,29 @@ def _touched(df: DataFrame, width: float, reach: float) -> DataFrame:
     return df.select(*columns, _cell(width, {a: F.col(f"at_{a}") for a in AXES}).alias("around"))
 
 
-def _nearest2() -> Column:
-    """Square of the distance from a search point to the nearest point of a cell's box."""
-    gaps = [F.greatest(F.col(f"lo_{a}") - F.col(a), F.col(a) - F.col(f"hi_{a}"), F.lit(0.0)) for a in AXES]
-    return sum((g * g for g in gaps[1:]), gaps[0] * gaps[0])
-
-
-def _farthest2() -> Column:
-    """Square of the distance to the farthest corner of a cell's box."""
-    gaps = [F.greatest(F.col(a) - F.col(f"lo_{a}"), F.col(f"hi_{a}") - F.col(a)) for a in AXES]
-    return sum((g * g for g in gaps[1:]), gaps[0] * gaps[0])
-
-
-_POINT = ("id", "group", "latitude", "longitude", *AXES)
-
-
-def _with_places(rim: DataFrame, points: DataFrame, width: float) -> DataFrame:
-    """Each search point beside the single places in its cells, and their ``km``."""
-    own = {a: F.col(a) for a in AXES}
-    places = points.select("group", _cell(width, own).alias("around"), F.col("latitude").alias("place_latitude"),
-                           F.col("longitude").alias("place_longitude"), "value")
-    return (rim.select("id", "group", "latitude", "longitude", "around").join(places, ["group", "around"])
-            .withColumn("km", great_circle_km(F.col("latitude"), F.col("longitude"),
-                                              F.col("place_latitude"), F.col("place_longitude"))))
-
-
-def totals_within(searches: DataFrame, places: DataFrame, km: float, finest: float = 1 / 8) -> DataFrame:
+def totals_within(searches: DataFrame, places: DataFrame, km: float) -> DataFrame:
     """Return ``id``, ``n`` and ``total``: the number of places at most ``km`` away and the sum of
     their values. Search points without any have no row.
 
     ``searches`` has the columns id, group, latitude and longitude, ``places`` the columns
     group, latitude, longitude and value. Only places of the search point's group count.
-    The smallest cells are about ``finest`` times ``km`` wide.
     """
-    points = _in_space(places)
-    reach = km + SLACK   # a chord is never longer than its arc
-    inside2 = (2 * EARTH_KM * math.sin(km / (2 * EARTH_KM)) - SLACK) ** 2   # the chord of an arc of km
-    widths = [2.5 * km]   # the search circle touches two cells along each axis at most
-    while widths[-1] > km * finest * 1.01:
-        widths.append(widths[-1] / 4)
-    near = _touched(_in_space(searches).select(*_POINT), widths[0], reach)
-    found = []
-    for i, width in enumerate(widths):
-        if i == 0:
-            cells = _cells(points, width, None).drop("around").withColumn("around", F.col("cell"))
-        else:
-            cells = _cells(points, width, widths[i - 1])
-        # kept, since both the whole cells and the rim are read from it
-        hit = near.join(cells, ["group", "around"]).where(_nearest2() <= reach ** 2).checkpoint()
-        whole = _farthest2() <= inside2
-        found.append(hit.where(whole).select("id", "n", "total"))
-        near = hit.where(~whole).select(*_POINT, F.col("cell").alias("around"))
-    single = _with_places(near, points, widths[-1]).where(F.col("km") <= km)
-    found.append(single.select("id", F.lit(1).cast("long").alias("n"), F.col("value").alias("total")))
-    return reduce(DataFrame.union, found).groupBy("id").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-
-
-def nearest_km(searches: DataFrame, places: DataFrame, finest_km: float = 0.1) -> DataFrame:
+    points = _in_space(places.where(F.col("group").isNotNull())).select("group", *AXES, "value").checkpoint()
+    chord = 2 * EARTH_KM * math.sin(min(km / (2 * EARTH_KM), math.pi / 2))
+    return (Leaves(points, AXES, "value").within(_in_space(searches), chord, "value")
+            .groupBy("id").agg(F.sum("n").cast("long").alias("n"), F.sum("total").alias("total")))
+
+
+def nearest_km(searches: DataFrame, places: DataFrame) -> DataFrame:
     """Return ``id`` and ``km``, the distance to the nearest place of the search point's group,
     however far; search points of groups without places have no row. Columns as in
     :func:`totals_within`."""
-    points = _in_space(places.withColumn("value", F.lit(0)))
-    widths = [finest_km]
-    while widths[0] < 2 * EARTH_KM:
-        widths.insert(0, widths[0] * 8)
-    near = _in_space(searches).select(*_POINT, F.lit(0).cast("long").alias("around"))
-    of_point = Window.partitionBy("id")
-    for i, width in enumerate(widths):
-        hit = near.join(_cells(points, width, widths[i - 1] if i else None), ["group", "around"])
-        near = (hit.withColumns({"least": F.sqrt(_nearest2()), "most": F.sqrt(_farthest2())})
-                .withColumn("bound", F.min("most").over(of_point)).where(F.col("least") <= F.col("bound") + SLACK)
-                .select(*_POINT, F.col("cell").alias("around")).checkpoint())
-    return _with_places(near, points, widths[-1]).groupBy("id").agg(F.min("km").alias("km"))
+    spots = places.where(F.col("group").isNotNull()).select(
+        "group", F.col("latitude").alias("place_latitude"), F.col("longitude").alias("place_longitude"), "latitude", "longitude")
+    leaves = Leaves(_in_space(spots).drop("latitude", "longitude").checkpoint(), AXES)
+    away = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("place_latitude"), F.col("place_longitude"))
+    return (leaves.nearest(_in_space(searches), 1, ["place_latitude", "place_longitude"])
+            .join(searches.select("id", "latitude", "longitude"), "id").groupBy("id").agg(F.min(away).alias("km")))
 
 
 def pairs_within(places: DataFrame, centres: DataFrame, km: float) -> DataFrame:
