@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from sitescope.operators import neighbours
 from sitescope.operators.leaves import Leaves
 
 
@@ -29,3 +30,18 @@ def test_searches_meet_few_leaves_however_many_points_there_are(spark):
         # a wide circle is mostly added up from whole nodes
         rows, _, count, _ = leaves.tree.value.reached(at, x, np.full(200, 0.16), 0.16)
         assert len(rows) < 40 * 200 and count.mean() > size / 20
+
+
+def test_many_identical_points_cost_no_more_than_a_few(spark, monkeypatch):
+    searched = []
+
+    def leaves(points, *args, **kwargs):
+        searched.append(points.count())
+        return Leaves(points, *args, **kwargs)
+
+    monkeypatch.setattr(neighbours, "Leaves", leaves)
+    points = spark.range(3000).select("id", F.when(F.col("id") < 2990, 0).otherwise(F.col("id")).cast("double").alias("x"))
+    found = {r.id: [n.id for n in r.neighbours] for r in neighbours.knn_within(points, "id", ["x"], 2).collect()}
+    assert searched == [3 + 10]
+    assert found == {i: {0: [1, 2], 1: [0, 2]}.get(i, [0, 1]) for i in range(2990)} | {
+        i: [i - 1, i + 1] for i in range(2991, 2999)} | {2990: [2991, 2992], 2999: [2998, 2997]}
