@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from sitescope.functions.rules import CLASSES
-from sitescope.ml import evaluation
+from sitescope.ml import deep_forest, evaluation, models
 from sitescope.ml.forest_trees import CLASS_COUNTS, bootstrapped, grow_tree, grow_trees
 from sitescope.ml.forest_votes import DepthVotes
 from sitescope.ml.models import (PROB_COLUMNS, BoostedSuccessModel, ForestSuccessModel, assemble,
@@ -82,6 +82,27 @@ def test_forest_learns(spark, learnable, tmp_path):
         [r.successful_prob for r in model.predict(test).orderBy("competitor_id").collect()]
 
 
+def test_forest_with_parts_in_tasks_uses_all_rows(spark, learnable, tmp_path, monkeypatch):
+    """A forest too large for the driver predicts as well as Spark's, reloads exactly, and
+    its parts hold about as many drawn rows as the table."""
+    monkeypatch.setattr(deep_forest, "PART_ROWS", 100)
+    train, test = (learnable.where(F.col("split") == side) for side in ("train", "test"))
+    model = ForestSuccessModel.fit(train, FEATURES, trees=30, driver_rows=0)
+    assert model.model.getNumTrees == 30 and max(t.depth for t in model.model.trees) <= 4
+    drawn = [sum(n for n, child in zip(c, r.child) if child < 0) for r in model.parts.collect()
+             for c in (r.class_0, r.class_1, r.class_2)]
+    assert sum(drawn) / 30 == pytest.approx(train.count(), rel=0.05)
+    preds = model.predict(test).orderBy("competitor_id").collect()
+    assert [r.competitor_id for r in preds] == [r.competitor_id for r in test.orderBy("competitor_id").collect()]
+    assert all(sum(r[c] for c in PROB_COLUMNS) == pytest.approx(1.0, abs=1e-9) for r in preds)
+    assert sum(r.predicted_label == r.success_label for r in preds) / len(preds) > 0.9
+    model.save(spark, str(tmp_path / "deep"))
+    again = ForestSuccessModel.load(spark, str(tmp_path / "deep")).predict(test.repartition(5))
+    assert again.orderBy("competitor_id").select(*PROB_COLUMNS).collect() == [tuple(r[c] for c in PROB_COLUMNS) for r in preds]
+    refit = ForestSuccessModel.fit(train.repartition(5), FEATURES, trees=30, driver_rows=0).predict(test)
+    assert refit.orderBy("competitor_id").select(*PROB_COLUMNS).collect() == [tuple(r[c] for c in PROB_COLUMNS) for r in preds]
+
+
 def test_assemble_names_missing_features(spark, learnable):
     model = BoostedSuccessModel(("f1", "absent"), {"f1": 0.0, "absent": 0.0}, [], {})
     with pytest.raises(ValueError, match="absent"):
