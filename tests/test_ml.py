@@ -127,6 +127,23 @@ def test_tuning_marks_one_winner(spark, learnable):
     assert model.model.getNumTrees == [r for r in rows if r[4]][0][0]
 
 
+def test_tuning_holds_few_nodes_at_a_time(spark, learnable, monkeypatch):
+    """Trees pass through the driver in small steps, and the steps change no score."""
+    held = []
+
+    def voters(nodes, depths):
+        held.append(nodes["tree"].nunique())
+        return DepthVotes(nodes, depths)
+
+    monkeypatch.setattr(models, "DepthVotes", voters)
+    found = []
+    for nodes in (models.HELD_NODES, 1000):
+        monkeypatch.setattr(models, "HELD_NODES", nodes)
+        held.clear()
+        found.append(tune_forest(learnable, FEATURES, grid=[(4, 3, 1)], folds=2)[0])
+    assert found[0] == found[1] and held == [2] * 4
+
+
 def node_table(model, folder):
     """The nodes of a forest that Spark fitted, in the columns of the library's own trees."""
     model.write().save(folder)
