@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -10,6 +11,9 @@ import pytest
 
 from sitescope import jobs
 from sitescope.functions.rules import SPENDING_COLUMNS
+from sitescope.operators import stats
+from sitescope.operators.stats import column_stats
+from sitescope.plans import features as feats
 
 
 def _labels(v: pd.DataFrame) -> pd.Series:
@@ -42,6 +46,19 @@ def _scale(x: pd.Series) -> pd.Series:
     return (x - lo) * 0.0 if hi == lo else (x - lo) / (hi - lo)
 
 
+def test_ranges_of_features_need_no_join_by_property(spark, small_dir, monkeypatch):
+    """The passes for minima and maxima don't shuffle all competitors to their properties."""
+    plans = []
+
+    def first(df, exprs):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return column_stats(df, exprs)
+
+    monkeypatch.setattr(stats, "column_stats", first)
+    feats.competitor_features(jobs.competitor_view(spark, small_dir), jobs.raw_feed(spark, small_dir, "tract_areas"))
+    assert plans and not any(re.search(r"Join LeftOuter, \(property_id", p) for p in plans)
+
+
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_competitor_features_match_brute_force(spark, small_dir, odd_dir, which):
     raw = small_dir if which == "small" else odd_dir
