@@ -66,6 +66,12 @@ def test_exact_quantiles_without_group(spark):
     assert row.n == 4 and row.q_0 == 2.5
 
 
+def test_latest_per_key_sorts_rows_once(spark):
+    rows = spark.range(10).select(F.col("id").alias("k"), F.col("id").cast("string").alias("v"), F.current_timestamp().alias("ts"))
+    plan = latest_per_key(rows, "k", "ts")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and plan.count("Exchange ") == 1
+
+
 def test_latest_per_key_is_layout_independent(spark):
     rows = [(1, 5, "old"), (1, 9, "new"), (1, 9, "new"), (2, 3, "only"), (3, 1, "a"), (3, 7, "b")]
     df = spark.createDataFrame(rows, "k long, ts long, v string")
