@@ -368,11 +368,11 @@ FROM bins, b"""
 
 
 def _null_counts_sql() -> str:
-    from sitescope.sources.feeds import SCHEMAS
+    from sitescope.sources.feeds import FEEDS, SCHEMAS
 
     parts = []
-    for table, schema in SCHEMAS.items():
-        for field in schema.fields:
+    for table in FEEDS:
+        for field in SCHEMAS[table].fields:
             parts.append(f"SELECT '{table}' AS table_name, '{field.name}' AS column_name, "
                          f"count(*) AS rows, count(*) - count({field.name}) AS nulls FROM {table}")
     return "\nUNION ALL\n".join(parts)
