@@ -132,9 +132,10 @@ def linked_within(places: DataFrame, km: float) -> tuple[DataFrame, DataFrame]:
     sure = sum((s * s for s in spans[1:]), spans[0] * spans[0]) <= (2 * EARTH_KM * math.sin(km / (2 * EARTH_KM)) - SLACK) ** 2
     ends = ["node", "other_node"]
 
+    wide = 10 * km   # most boxes then touch one or two cells, so few copies are shuffled
     whole = _boxes(points, side, "group", "node").drop("cell").withColumns({a: F.col(f"lo_{a}") for a in AXES})
-    own = whole.withColumn("around", _cell(4 * km, {a: F.col(a) for a in AXES})).drop(*AXES)
-    pairs = (_touched(whole, 4 * km, side + km + SLACK).join(_other(own), ["group", "around"])
+    own = whole.withColumn("around", _cell(wide, {a: F.col(a) for a in AXES})).drop(*AXES)
+    pairs = (_touched(whole, wide, side + km + SLACK).join(_other(own), ["group", "around"])
              .where((F.col("node") < F.col("other_node")) & may).select(*ends, sure.alias("sure")).checkpoint())
     small = _boxes(points, side / 8, "node")
     closer = (pairs.where("not sure").select(*ends).join(small, "node").join(_other(small), "other_node")

@@ -229,3 +229,19 @@ def test_scenarios_change_only_what_they_name(spark, small_dir):
             before = base[r.property_id].suitability_rank
             assert r.rank_change == (before - r.suitability_rank if before and r.suitability_rank else None)
     assert any(r.rank_change for r in by_name["food_doubled"].values())
+
+
+def test_linking_places_makes_few_copies(spark, monkeypatch):
+    """Boxes are copied to the cells around them; wide cells need few copies."""
+    touched, copies = geo._touched, []
+
+    def counted(boxes, width, reach):
+        out = touched(boxes, width, reach)
+        copies.append(out.count() / boxes.count())
+        return out
+
+    monkeypatch.setattr(geo, "_touched", counted)
+    places = spark.range(2000).select("id", F.lit("cafe").alias("group"), (40 + F.rand(1) / 5).alias("latitude"),
+                                      (F.rand(2) / 5 - 74).alias("longitude"))
+    geo.linked_within(places, 0.1)
+    assert copies[0] < 3
