@@ -123,12 +123,17 @@ class Landmarks:
         self.own = np.diag(own)
         self.kernel = (own / np.sqrt(np.outer(self.own, self.own))) ** SHARPNESS
         self.pairs = _pair_mask(_codes(strings, LONGEST), 1)
-        self.known: dict[int, int] = {}
-        self.rows = [np.zeros(len(strings), np.float32)]
+        self._forget()
 
     def __reduce__(self):
         return Landmarks, (self.strings,)
 
+    def _forget(self) -> None:
+        """Start with no word known. ``known`` are the hashes of words in order, ``row_of``
+        their lines in ``rows``; all words without a match share the first."""
+        self.known, self.row_of = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.rows = [np.zeros(len(self.strings), np.float32)]
+
     def match(self, words: list[list[str]]) -> np.ndarray:
         """For each word, given by its forms, and each landmark, the share of the
         landmark's kernel weight that the word holds, to the power SHARPNESS. A
@@ -161,19 +166,19 @@ class Landmarks:
             words = split_words(piece)
             owner = text_of_word(words) + start
             distinct, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-            hashes, known = distinct.tolist(), self.known
-            new = [i for i, h in enumerate(hashes) if h not in known]
-            raw = words.data.tobytes()
-            spelled = [forms(raw[words.starts[i]: words.ends[i]].decode()) for i in first[new].tolist()]
+            at = np.searchsorted(self.known, distinct)
+            new = np.flatnonzero((at == len(self.known)) | (np.append(self.known, np.uint64(0))[at] != distinct))
+            row_of, raw = np.zeros(len(new), np.int32), words.data.tobytes()
             for lo in range(0, len(new), 20_000):
-                part = [(hashes[i], s) for i, s in zip(new[lo: lo + 20_000], spelled[lo: lo + 20_000])]
-                known.update((h, 0) for h, _ in part)
-                part = [(h, s) for h, s in part if s]
-                matched = self.match([s for _, s in part])
+                spelled = [forms(raw[words.starts[i]: words.ends[i]].decode()) for i in first[new[lo: lo + 20_000]].tolist()]
+                with_letters = [i for i, s in enumerate(spelled) if s]
+                matched = self.match([spelled[i] for i in with_letters])
                 for i in np.flatnonzero(matched.any(axis=1)).tolist():
-                    known[part[i][0]] = len(self.rows)
-                    self.rows.append(matched[i])
-            rows = np.array([known[h] for h in hashes], np.int64)[which] if hashes else np.zeros(0, np.int64)
+                    row_of[lo + with_letters[i]] = len(self.rows)
+                    self.rows.append(matched[i].copy())   # a view would keep the lines of all words
+            self.known = np.insert(self.known, at[new], distinct[new])
+            self.row_of = np.insert(self.row_of, at[new], row_of)
+            rows = self.row_of[np.searchsorted(self.known, distinct)][which]
             hit = np.flatnonzero(rows)
             order = hit[np.argsort(owner[hit], kind="stable")]
             for lo in range(0, len(order), 50_000):
@@ -184,9 +189,8 @@ class Landmarks:
             for at, word in spelled_out(words):
                 if spelled_word := forms(word):
                     out[owner[at]] = np.maximum(out[owner[at]], self.match([spelled_word])[0])
-            if len(known) > REMEMBERED:
-                known.clear()
-                del self.rows[1:]
+            if len(self.known) > REMEMBERED:
+                self._forget()
         return out
 
 

@@ -179,6 +179,15 @@ def test_neighbours_match_brute_force(spark):
     assert not best
 
 
+def test_a_remembered_match_keeps_only_its_own_line():
+    """Lines that are views would keep those of every word matched with them."""
+    matcher = toxicity.Landmarks(["^idiot$", "^worthless$"])
+    texts = pa.array(["an idiot and some idiots", None, "", "idiot again, worthlessly"])   # made up for the test
+    found = matcher.describe(texts)
+    assert len(matcher.rows) > 2 and all(row.base is None for row in matcher.rows)
+    assert (matcher.describe(texts) == found).all() and (found[[0, 3], 0] > 0).all() and not found[1:3].any()
+
+
 def test_altered_insults_match_whole_words():
     matcher = toxicity.Landmarks(["^idiot$", "^worthless$"])
     def best(text):
