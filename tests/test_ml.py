@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -144,6 +145,29 @@ def test_tuning_holds_few_nodes_at_a_time(spark, learnable, monkeypatch):
     assert found[0] == found[1] and held == [2] * 4
 
 
+def test_tuning_shares_out_the_nodes_of_one_step_at_a_time(spark, learnable, monkeypatch):
+    """Steps that grow side by side take turns to hold their nodes on the driver."""
+    held, most = set(), []
+    share, destroy = SparkContext.broadcast, Broadcast.destroy
+
+    def shared(context, value):
+        out = share(context, value)
+        if isinstance(value, DepthVotes):
+            held.add(id(out))
+            most.append(len(held))
+        return out
+
+    def destroyed(variable, blocking=False):
+        held.discard(id(variable))
+        destroy(variable, blocking)
+
+    monkeypatch.setattr(SparkContext, "broadcast", shared)
+    monkeypatch.setattr(Broadcast, "destroy", destroyed)
+    monkeypatch.setattr(models, "HELD_NODES", 1000)
+    tune_forest(learnable, FEATURES, grid=[(4, 3, 1)], folds=2, parallelism=2)
+    assert len(most) == 4 and max(most) == 2 and not held
+
+
 def node_table(model, folder):
     """The nodes of a forest that Spark fitted, in the columns of the library's own trees."""
     model.write().save(folder)
