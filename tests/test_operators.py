@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sitescope.operators.dedupe import latest_per_key
 from sitescope.operators.merge import upsert_newest
 from sitescope.operators.neighbours import knn_within
-from sitescope.operators.ranking import (dense_codes, exact_quantiles, top_k_per_group,
+from sitescope.operators.ranking import (among_first, dense_codes, exact_quantiles, top_k_per_group,
                                          with_group_row_number, with_row_number)
 from sitescope.operators.sampling import fill_uniform, holdout_side, uniform
 from sitescope.operators.smote import smote
@@ -191,3 +191,11 @@ def test_exact_quantiles_with_heavy_ties_and_coarse_sketch(spark):
     for accuracy in (10000, 50):
         row = exact_quantiles(df, "x", [0.25, 0.5, 0.75], accuracy=accuracy).first()
         assert [row.q_0, row.q_1, row.q_2] == pytest.approx(np.quantile(xs, [0.25, 0.5, 0.75]))
+
+
+def test_first_rows_are_found_without_numbering_all(spark):
+    rows = spark.range(500).select("id", uniform(F.col("id"), 1, "draw").alias("draw"))
+    ordered = [r["id"] for r in rows.orderBy("draw", "id").collect()]
+    for count in (0, 1, 17, 499, 500):
+        found = rows.where(among_first(rows, "draw", "id", count, bins=8)).collect()
+        assert {r["id"] for r in found} == set(ordered[:count])
