@@ -21,18 +21,21 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitescope.llm.words import mix, ngrams, pieces, split_words
+from sitescope.llm.words import PIECE_BYTES, mix, ngrams, pieces, split_words
 from sitescope.operators.components import connected_components
 
 CHUNK = 512
 COLUMNS = 4096
+ROWS = 256   # rows that a task turns into Python objects at a time
+SETS = pa.schema([("one", pa.int64()), ("two", pa.int64()), ("id", pa.int64()),
+                  ("copies", pa.int64()), ("in_one", pa.bool_()), ("grams", pa.binary())])
 
 
 def banding(similarity: float, recall: float, most: int = 128) -> tuple[int, int]:
@@ -62,6 +65,20 @@ def ngram_sets(texts: pa.Array, n: int) -> Iterator[tuple[np.ndarray, np.ndarray
         yield np.concatenate(sets), np.cumsum([0, *map(len, sets)])
 
 
+def set_batches(rows: Iterable[tuple], size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Batches of rows as in SETS, each cut once its sets have ``size`` bytes: a set that
+    goes to many tasks is never held that many times."""
+    held, total = [], 0
+    for row in rows:
+        held.append(row)
+        total += len(row[-1])
+        if total >= size:
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*held))), names=SETS.names)
+            held, total = [], 0
+    if held:
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*held))), names=SETS.names)
+
+
 def _band_hashes(grams: np.ndarray, bounds: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """One line of band hashes for every set; the sets must not be empty."""
     rng = np.random.default_rng(11)
@@ -177,12 +194,11 @@ def near_duplicate_classes(documents: DataFrame, n: int = 5, similarity: float =
             ids, copies, chunks = (batch.column(k).to_pylist() for k in ("id", "copies", "chunk"))
             places_of, start = batch.column("tasks").to_pylist(), 0
             for grams, bounds in ngram_sets(batch.column("text"), n):
-                out = [(t["one"], t["two"], ids[i], copies[i], chunks[i] == t["one"], grams[lo:hi].tobytes())
-                       for i, lo, hi in zip(range(start, start + len(bounds) - 1), bounds[:-1], bounds[1:])
-                       for t in places_of[i]]
+                yield from set_batches(
+                    (t["one"], t["two"], ids[i], copies[i], chunks[i] == t["one"], grams[lo:hi].tobytes())
+                    for i, lo, hi in zip(range(start, start + len(bounds) - 1), bounds[:-1], bounds[1:])
+                    for t in places_of[i])
                 start += len(bounds) - 1
-                if out:
-                    yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*out))), names=sets_schema.names)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def finish() -> pa.RecordBatch:
@@ -190,8 +206,8 @@ def near_duplicate_classes(documents: DataFrame, n: int = 5, similarity: float =
             return pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in found],
                                               names=["id", "links", "lowest"])
         now, held = None, ([], [], [], [])
-        for batch in batches:
-            for one, two, *row, grams in zip(*(c.to_pylist() for c in batch.columns)):
+        for part in (batch.slice(at, ROWS) for batch in batches for at in range(0, batch.num_rows, ROWS)):
+            for one, two, *row, grams in zip(*(c.to_pylist() for c in part.columns)):
                 if (one, two) != now:
                     if len(held[0]) > 1:
                         yield finish()
@@ -201,8 +217,6 @@ def near_duplicate_classes(documents: DataFrame, n: int = 5, similarity: float =
         if len(held[0]) > 1:
             yield finish()
 
-    sets_schema = pa.schema([("one", pa.int64()), ("two", pa.int64()), ("id", pa.int64()),
-                             ("copies", pa.int64()), ("in_one", pa.bool_()), ("grams", pa.binary())])
     links = (sent.mapInArrow(send, "one long, two long, id long, copies long, in_one boolean, grams binary")
              .repartition("one", "two").sortWithinPartitions("one", "two")
              .mapInArrow(verify, "id long, links long, lowest long").checkpoint())

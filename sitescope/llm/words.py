@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 1 << 22   # texts are processed in groups of about this size
+PIECE_BYTES = 1 << 20   # texts are processed in groups of about this size; arrays of their words take many times that
 HASH_BYTES = 1 << 18    # bytes hashed at a time; longer words are digested whole
 
 _IS_SPACE = np.zeros(256, bool)

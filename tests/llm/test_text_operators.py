@@ -73,6 +73,14 @@ def test_lines_match_brute_force(documents, nothing, texts):
     assert lines.drop_repeated_lines(nothing, log_cells=22).count() == 0
 
 
+def test_sets_sent_to_many_tasks_are_cut_into_small_batches():
+    grams = bytes(1000)
+    rows = [(task, task, 7, 1, True, grams) for task in range(50)]
+    batches = list(near_duplicates.set_batches(iter(rows), size=4000))
+    assert [b.num_rows for b in batches] == [4] * 12 + [2]
+    assert [r["one"] for b in batches for r in b.to_pylist()] == list(range(50))
+
+
 def test_near_duplicates_match_brute_force(spark, nothing, monkeypatch):
     monkeypatch.setattr(near_duplicates, "CHUNK", 3)   # groups span several chunks
     rng = random.Random(9)
