@@ -47,6 +47,10 @@ def test_tract_from_text(spark, text, tract):
     assert one_col(spark, [text], "string", C.tract_from_text) == [tract]
 
 
+def test_tract_text_is_parsed_once_per_row(spark):
+    assert str(C.tract_from_text("tract")).lower().count("rlike") == 1
+
+
 def test_tract_from_number(spark):
     assert one_col(spark, [6901123456, 12, None, 10 ** 11], "bigint", C.tract_from_number) == \
         ["06901123456", "00000000012", None, None]
